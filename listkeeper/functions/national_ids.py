@@ -21,7 +21,7 @@ def expected_check_digit(national_id: Column) -> Column:
     total = F.aggregate(
         positions,
         F.lit(0),
-        lambda acc, i: acc + F.substring(body, i + 1, 1).cast("int") * (i % 6 + 2),
+        lambda acc, i: acc + F.substring(body, i + 1, 1).try_cast("int") * (i % 6 + 2),
     )
     d = F.lit(11) - total % 11
     return F.when(d == 11, F.lit("0")).when(d == 10, F.lit("K")).otherwise(d.cast("string"))
