@@ -88,13 +88,15 @@ class LedgerUpdate:
             self.added.select("email", F.lit(True).alias("is_new")))
 
 
-def update_ledger(store: TableStore, ledger: str, candidates: DataFrame) -> LedgerUpdate:
+def update_ledger(store: TableStore, ledger: str, candidates: DataFrame,
+                  label: str | None = None) -> LedgerUpdate:
     """Append the candidates not yet listed; skip the write when nothing is new.
 
     The delta is computed against the ledger as committed right now and
     materialised with a reliable checkpoint before the append, so the prior
     state and the delta both stay fixed while the ledger grows. Rerunning with
-    the same input adds nothing.
+    the same input adds nothing. A ``label`` names the batch folder, so a
+    retried micro-batch rewrites its own attempt rather than adding another.
     """
     table = ledger_table(ledger)
     store.ensure(table, LEDGER_SCHEMA)
@@ -102,7 +104,7 @@ def update_ledger(store: TableStore, ledger: str, candidates: DataFrame) -> Ledg
     added = candidates.select("email").join(prior, "email", "left_anti").checkpoint()
     wrote = not added.isEmpty()
     if wrote:
-        store.append(table, added)
+        store.append(table, added, label)
     return LedgerUpdate(ledger, prior, added, wrote)
 
 

@@ -140,3 +140,34 @@ FROM ({ACTIVE_SUBSCRIBERS_SQL})""")
 
 
 RESOLVE_SEGMENTS_SQL = resolve_segments_sql()
+
+
+def newsletter_endpoints_sql(settings: JobSettings = EXTRACT_SETTINGS) -> str:
+    b = settings.banners
+    audience = " UNION ALL ".join(
+        f"""SELECT '{n.name}' AS newsletter, '{n.app_id}' AS app_id, '{n.attribute}' AS attribute, email
+FROM segments WHERE {n.flag} IS TRUE AND hardbounce IS NOT TRUE AND do_not_contact IS NOT TRUE"""
+        for n in settings.catalog)
+    return f"""
+WITH A AS ({ACTIVE_SUBSCRIBERS_SQL}), aud AS ({audience})
+SELECT newsletter, app_id, 'EMAIL' AS channel_type, email AS address, md5(email) AS md5,
+       md5('{settings.run.utc_text}' || newsletter) AS include_id, attribute AS newsletter_attribute,
+       CASE WHEN email IN (SELECT email FROM A) THEN '{b.subscriber_img}' ELSE '{b.registered_img}' END
+         AS user_type_img,
+       CASE WHEN email IN (SELECT email FROM A) THEN '{b.subscriber_url}' ELSE '{b.registered_url}' END
+         AS user_type_url
+FROM aud
+"""
+
+
+def editorial_endpoints_sql(settings: JobSettings = EXTRACT_SETTINGS) -> str:
+    e = settings.editorial
+    return f"""
+SELECT '{e.name}' AS newsletter, '{e.app_id}' AS app_id, 'EMAIL' AS channel_type, email AS address,
+       md5(email) AS md5, md5('{settings.run.utc_text}' || '{e.name}') AS include_id
+FROM ({ACTIVE_SUBSCRIBERS_SQL})
+"""
+
+
+NEWSLETTER_ENDPOINTS_SQL = newsletter_endpoints_sql()
+EDITORIAL_ENDPOINTS_SQL = editorial_endpoints_sql()

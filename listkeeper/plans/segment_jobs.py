@@ -51,6 +51,11 @@ def is_first_run(registry: DataFrame, settings: JobSettings) -> bool:
     return run_status(registry, settings.job_name, settings.run).first()["status"] == "first_run"
 
 
+def run_tag(settings: JobSettings) -> str:
+    """Identifies one run of the job: its name and local run day."""
+    return f"{settings.job_name}-{settings.run.as_of.isoformat()}"
+
+
 def key_sets(aud: Audiences, ledgers: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The named key sets the daily steps refer to."""
     return {
@@ -78,9 +83,16 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
     """Update the three ledgers, then store the refreshed segment table as a new snapshot.
 
     The prior snapshot stays readable until the new one is committed, and the
-    members audience is computed against that prior snapshot.
+    members audience is computed against that prior snapshot. The snapshot is
+    tagged with the run; a retry of the same run finds its tag and reuses that
+    snapshot instead of applying the rules a second time (rows admitted late
+    in the first pass would otherwise be re-evaluated by the earlier rules).
     """
     sink = store.for_test() if settings.test else store
+    tag = run_tag(settings)
+    latest = sink.latest_tag(SEGMENTS)
+    if latest is not None and latest[1] == tag:
+        return latest[0]
     registry = store.read_snapshot(REGISTRY) if registry is None else registry
     first_run = is_first_run(registry, settings)
     updates = update_ledgers(sink, src, settings, LEDGERS, sheet)
@@ -90,7 +102,7 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
                                  prior_segments=prior)
     if subscribers is not None:
         aud.active_subscribers = subscribers
-    return sink.write_snapshot(SEGMENTS, refreshed_segments(prior, aud, after, settings, first_run))
+    return sink.write_snapshot(SEGMENTS, refreshed_segments(prior, aud, after, settings, first_run), tag)
 
 
 def run_refresh(spark: SparkSession, tables_dir: str, settings: JobSettings = EXTRACT_SETTINGS,
@@ -239,7 +251,6 @@ FROM s5
 
 SEGMENT_REFRESH_SQL = refresh_sql()
 SEGMENT_REFRESH_ADMIT_SECONDARY_SQL = refresh_sql(admit_secondary=True)
-SEGMENT_REFRESH_FIRST_RUN_SQL = refresh_sql(first_run=True)
 
 ADMIT_NEW_KEYS_SQL = f"""
 SELECT email, nl_optin, nl_product_b, nl_members, hardbounce, do_not_contact, benefit_active,

@@ -6,15 +6,17 @@ Two kinds of table live under one root folder:
   is a new ``batch-*`` folder; only folders holding ``_SUCCESS`` are read, so
   a write that died half-way is invisible and a rerun simply appends again.
 * **snapshot** tables (segments, registry, segment definitions): each
-  replacement is a new ``v00000001``-style folder; readers take the highest
-  committed version, so a failed replacement leaves the previous one readable
-  and nothing is ever deleted before its successor exists.
+  replacement is a new ``v00000001``-style folder, optionally suffixed with
+  the tag of the run that wrote it; readers take the highest committed
+  version, so a failed replacement leaves the previous one readable and
+  nothing is ever deleted before its successor exists.
 
 In test mode every table name is redirected to a ``<name>_test`` twin.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
+_VERSION = re.compile(r"^v(\d{8})(?:\.([A-Za-z0-9_.-]+))?$")
 
 
 class TableStore:
@@ -93,28 +96,44 @@ class TableStore:
         return folder
 
     # -- snapshot tables --
-    def versions(self, name: str) -> list[int]:
+    def _snapshot_folders(self, name: str, committed: bool = True) -> dict[int, tuple[str, str | None]]:
+        """Version -> (folder name, run tag) of each snapshot folder."""
         base = self.path(name)
-        return sorted(int(c[1:]) for c in self._children(base)
-                      if c.startswith("v") and c[1:].isdigit() and self._committed(f"{base}/{c}"))
-
-    def _next_version(self, name: str) -> int:
-        taken = [int(c[1:]) for c in self._children(self.path(name))
-                 if c.startswith("v") and c[1:].isdigit()]
-        return max(taken, default=0) + 1
-
-    def write_snapshot(self, name: str, df: DataFrame) -> int:
-        """Store ``df`` as the next version; readers switch only once it is committed."""
-        version = self._next_version(name)
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/v{version:08d}")
+        found = {}
+        for c in self._children(base):
+            m = _VERSION.match(c)
+            if m and (not committed or self._committed(f"{base}/{c}")):
+                found[int(m.group(1))] = (c, m.group(2))
+        return found
+
+    def versions(self, name: str) -> list[int]:
+        return sorted(self._snapshot_folders(name))
+
+    def latest_tag(self, name: str) -> tuple[int, str | None] | None:
+        """The latest committed version and the run tag it was written with."""
+        found = self._snapshot_folders(name)
+        if not found:
+            return None
+        v = max(found)
+        return v, found[v][1]
+
+    def write_snapshot(self, name: str, df: DataFrame, tag: str | None = None) -> int:
+        """Store ``df`` as the next version; readers switch only once it is committed.
+
+        ``tag`` records which run wrote the snapshot, so a retried run can
+        tell that its own step already completed.
+        """
+        version = max(self._snapshot_folders(name, committed=False), default=0) + 1
+        suffix = f".{tag}" if tag else ""
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/v{version:08d}{suffix}")
         return version
 
     def snapshot_path(self, name: str, version: int | None = None) -> str:
-        versions = self.versions(name)
-        if not versions:
+        found = self._snapshot_folders(name)
+        if not found:
             raise FileNotFoundError(f"no committed snapshot of {self.path(name)}")
-        v = versions[-1] if version is None else version
-        return f"{self.path(name)}/v{v:08d}"
+        v = max(found) if version is None else version
+        return f"{self.path(name)}/{found[v][0]}"
 
     def read_snapshot(self, name: str, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.snapshot_path(name, version))
