@@ -3,9 +3,11 @@
 Fields bind by position after one header line. A short row is padded with
 nulls; a row with more fields than the schema fails the whole load before
 anything is returned or written. Spark's permissive reader silently drops
-surplus fields, so one spare column is read and checked instead; an empty
-field reads as an empty string (not null), so even an empty surplus field is
-caught.
+surplus fields, so one spare column is read and checked. That check cannot
+see an *empty* surplus field (``a@x.org,``), which the parser reads as null,
+so files whose records fit on one line are also checked as text: quoted
+sections are removed and the remaining delimiters counted. Records spanning
+lines (``multi_line=True``) get the spare-column check only.
 """
 
 from __future__ import annotations
@@ -23,7 +25,13 @@ class MalformedCsvError(ValueError):
     pass
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _too_many_fields(spark: SparkSession, path: str, width: int) -> bool:
+    unquoted = F.regexp_replace(F.col("value"), r'"([^"]|"")*"', "")
+    fields = F.size(F.split(unquoted, ",", -1))
+    return not spark.read.text(path).where(fields > width).isEmpty()
+
+
+def load_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read ``path`` (file, folder or glob) and cast to ``schema``; raise on overlong rows."""
     as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields]
                          + [StructField(OVERFLOW, StringType(), True)])
@@ -33,13 +41,13 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("enforceSchema", "true")
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multi_line else "false")
         .option("nullValue", _NO_NULL)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     bad = raw.where(F.col(OVERFLOW).isNotNull())
-    if not bad.isEmpty():
+    if not bad.isEmpty() or (not multi_line and _too_many_fields(spark, path, len(schema.fields))):
         raise MalformedCsvError(f"{path}: a row has more fields than the {len(schema.fields)} expected")
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
