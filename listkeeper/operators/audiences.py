@@ -95,10 +95,69 @@ def subscribers(contacts: DataFrame, partners: DataFrame, lines: DataFrame, head
     raise ValueError(f"unknown match mode {match!r}")
 
 
+FACT_COLUMNS = ("active", "active_normalized_match", "new", "secondary", "new_secondary")
+
+
+def subscriber_facts(contacts: DataFrame, partners: DataFrame, lines: DataFrame,
+                     headers: DataFrame, products: Products, yesterday: date,
+                     blocks: DataFrame, codes: Codes = Codes()) -> DataFrame:
+    """Every subscriber audience in one pass: one row per normalised address with flags.
+
+    ``active`` / ``new``: the primary product on an active confirmed contract
+    (``new``: that contract activated ``yesterday``), minus contacts whose raw
+    address is listed; ``active_normalized_match`` compares the listing on
+    normalised addresses instead. ``secondary`` / ``new_secondary``: the
+    secondary product (``new_secondary``: that line starting ``yesterday``),
+    without block lists.
+
+    Contacts, lines and contracts are each read and shuffled once for all five
+    audiences: lines are joined to their qualifying contract, folded to one
+    row of flags per partner, and joined to the usable contacts by partner.
+    """
+    is_a = F.col("product").like(products.primary)
+    is_b = F.col("product").like(products.secondary)
+    ok_headers = headers.where(confirmed_header(codes) & (F.col("status") == codes.active_status)).select(
+        F.col("id").alias("header_id"), on_day("activated_on", yesterday).alias("_act_y"))
+    held = lines.where(is_a | is_b).select(
+        "header_id", "partner_id", is_a.alias("_a"), is_b.alias("_b"),
+        (F.col("valid_from") == F.lit(yesterday)).alias("_start_y"),
+    ).join(ok_headers, "header_id")
+    per_partner = held.where(F.col("partner_id").isNotNull()).groupBy("partner_id").agg(
+        F.bool_or("_a").alias("_a"),
+        F.bool_or(F.col("_a") & F.coalesce(F.col("_act_y"), F.lit(False))).alias("_a_new"),
+        F.bool_or("_b").alias("_b"),
+        F.bool_or(F.col("_b") & F.coalesce(F.col("_start_y"), F.lit(False))).alias("_b_new"),
+    )
+    persons = distinct_keys(partners.where(is_person(codes)), "id", "partner_id")
+    usable = (contacts.where(usable_contact(codes)).select("partner_id", "email")
+              .join(persons, "partner_id", "left_semi")
+              .join(per_partner, "partner_id"))
+    raw_listed = distinct_keys(blocks, "email", "email").withColumn("_raw_listed", F.lit(True))
+    norm_listed = distinct_keys(blocks, normalize_email("email"), "_norm").withColumn(
+        "_norm_listed", F.lit(True))
+    marked = (usable.join(raw_listed, "email", "left")
+              .withColumn("_norm", normalize_email("email"))
+              .join(norm_listed, "_norm", "left"))
+    raw_ok = F.col("_raw_listed").isNull()
+    norm_ok = F.col("_norm_listed").isNull()
+    return marked.groupBy(F.col("_norm").alias("email")).agg(
+        F.bool_or(F.col("_a") & raw_ok).alias("active"),
+        F.bool_or(F.col("_a") & norm_ok).alias("active_normalized_match"),
+        F.bool_or(F.col("_a_new") & raw_ok).alias("new"),
+        F.bool_or("_b").alias("secondary"),
+        F.bool_or("_b_new").alias("new_secondary"),
+    )
+
+
 def holders(partners: DataFrame, lines: DataFrame, headers: DataFrame, pattern: str,
-            as_of: date, codes: Codes = Codes()) -> DataFrame:
-    """National ids (as stored, without '@') of persons with a live line of ``pattern``."""
-    live = distinct_keys(live_lines(lines, headers, pattern, as_of, codes), "partner_id", "id")
+            as_of: date, codes: Codes = Codes(), *, live: DataFrame | None = None) -> DataFrame:
+    """National ids (as stored, without '@') of persons with a live line of ``pattern``.
+
+    ``live`` may pass those live lines in, already computed.
+    """
+    if live is None:
+        live = live_lines(lines, headers, pattern, as_of, codes)
+    live = distinct_keys(live, "partner_id", "id")
     people = partners.where(
         is_person(codes) & F.col("national_id").isNotNull() & ~F.col("national_id").contains("@")
     )
@@ -107,13 +166,14 @@ def holders(partners: DataFrame, lines: DataFrame, headers: DataFrame, pattern:
 
 def beneficiaries(relations: DataFrame, partners: DataFrame, lines: DataFrame,
                   headers: DataFrame, pattern: str, as_of: date,
-                  codes: Codes = Codes()) -> DataFrame:
+                  codes: Codes = Codes(), *, live: DataFrame | None = None) -> DataFrame:
     """Related persons marked beneficiary of a live holder, holding no live line themselves.
 
     Holders and related parties are matched by national id as text; null ids
     in the live set are ignored.
     """
-    live = live_lines(lines, headers, pattern, as_of, codes)
+    if live is None:
+        live = live_lines(lines, headers, pattern, as_of, codes)
     live_holder = distinct_keys(live, "national_id", "holder_national_id")
     live_related = distinct_keys(live, "national_id", "related_national_id")
     person_related = distinct_keys(partners.where(is_person(codes)), "national_id",
@@ -131,12 +191,15 @@ def beneficiaries(relations: DataFrame, partners: DataFrame, lines: DataFrame,
 
 
 def payers(partners: DataFrame, lines: DataFrame, headers: DataFrame,
-           patterns: tuple[str, ...], as_of: date, codes: Codes = Codes()) -> DataFrame:
+           patterns: tuple[str, ...], as_of: date, codes: Codes = Codes(), *,
+           live: DataFrame | None = None) -> DataFrame:
     """National ids of persons paying for a contract with a live line of any pattern.
 
     The id must be present, contain no space and not carry the reserved marker.
     """
-    live_headers = distinct_keys(live_lines(lines, headers, patterns, as_of, codes), "header_id", "id")
+    if live is None:
+        live = live_lines(lines, headers, patterns, as_of, codes)
+    live_headers = distinct_keys(live, "header_id", "id")
     paying = headers.join(live_headers, "id", "left_semi")
     payer_ids = distinct_keys(paying, "payer_id", "id")
     nid = F.col("national_id")
@@ -214,18 +277,26 @@ class Audiences:
         return subscribers(self.contacts, self.partners, self.lines, self.headers, pattern,
                            self.codes, **kw)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """All subscriber audiences of the run as flags, from one pass over the tables."""
+        return subscriber_facts(self.contacts, self.partners, self.lines, self.headers,
+                                self.products, self.run.yesterday, self.blocks, self.codes)
+
+    def _flagged(self, flag: str) -> DataFrame:
+        return self.facts.where(F.col(flag)).select("email")
+
     @cached_property
     def active_subscribers(self) -> DataFrame:
-        return self._subscribers(self.products.primary, blocks=self.blocks)
+        return self._flagged("active")
 
     @cached_property
     def active_subscribers_normalized_match(self) -> DataFrame:
-        return self._subscribers(self.products.primary, blocks=self.blocks, match="normalized")
+        return self._flagged("active_normalized_match")
 
     @cached_property
     def new_subscribers(self) -> DataFrame:
-        y = self.run.yesterday
-        return self._subscribers(self.products.primary, blocks=self.blocks, activated_between=(y, y))
+        return self._flagged("new")
 
     def new_subscribers_since(self, since: date) -> DataFrame:
         return self._subscribers(self.products.primary, blocks=self.blocks,
@@ -233,26 +304,40 @@ class Audiences:
 
     @cached_property
     def secondary_subscribers(self) -> DataFrame:
-        return self._subscribers(self.products.secondary)
+        return self._flagged("secondary")
 
     def new_secondary_subscribers(self, day: date | None = None) -> DataFrame:
-        return self._subscribers(self.products.secondary,
-                                 line_starts_on=self.run.yesterday if day is None else day)
+        if day is None or day == self.run.yesterday:
+            return self._flagged("new_secondary")
+        return self._subscribers(self.products.secondary, line_starts_on=day)
+
+    @cached_property
+    def live_any(self) -> DataFrame:
+        """Lines of either product live on the run day, flagged ``_a`` for the primary one.
+
+        Holders, beneficiaries and payers all derive from this one plan, so the
+        lines and contracts are shuffled once and the exchange is reused.
+        """
+        both = (self.products.primary, self.products.secondary)
+        return live_lines(self.lines, self.headers, both, self.run.as_of, self.codes).withColumn(
+            "_a", F.col("product").like(self.products.primary))
 
     @cached_property
     def holders(self) -> DataFrame:
         return holders(self.partners, self.lines, self.headers, self.products.primary,
-                       self.run.as_of, self.codes)
+                       self.run.as_of, self.codes, live=self.live_any.where("_a"))
 
     @cached_property
     def beneficiaries(self) -> DataFrame:
         return beneficiaries(self.relations, self.partners, self.lines, self.headers,
-                             self.products.primary, self.run.as_of, self.codes)
+                             self.products.primary, self.run.as_of, self.codes,
+                             live=self.live_any.where("_a"))
 
     @cached_property
     def payers(self) -> DataFrame:
         return payers(self.partners, self.lines, self.headers,
-                      (self.products.primary, self.products.secondary), self.run.as_of, self.codes)
+                      (self.products.primary, self.products.secondary), self.run.as_of, self.codes,
+                      live=self.live_any)
 
     @cached_property
     def member_branches(self) -> DataFrame:

@@ -93,16 +93,18 @@ def update_ledger(store: TableStore, ledger: str, candidates: DataFrame,
     """Append the candidates not yet listed; skip the write when nothing is new.
 
     The delta is computed against the ledger as committed right now and
-    materialised with a reliable checkpoint before the append, so the prior
-    state and the delta both stay fixed while the ledger grows. Rerunning with
+    staged (written and counted in one job) before the append, so the prior
+    state and the delta both stay fixed while the ledger grows, and an empty
+    delta costs no write to the ledger. Rerunning with
     the same input adds nothing. A ``label`` names the batch folder, so a
     retried micro-batch rewrites its own attempt rather than adding another.
     """
     table = ledger_table(ledger)
     store.ensure(table, LEDGER_SCHEMA)
     prior = store.read_all(table, LEDGER_SCHEMA)
-    added = candidates.select("email").join(prior, "email", "left_anti").checkpoint()
-    wrote = not added.isEmpty()
+    delta = candidates.select("email").join(prior, "email", "left_anti")
+    added, rows = store.stage(table, delta)
+    wrote = rows > 0
     if wrote:
         store.append(table, added, label)
     return LedgerUpdate(ledger, prior, added, wrote)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listkeeper.config import RunContext
@@ -31,49 +31,68 @@ def latest_runs(registry: DataFrame) -> DataFrame:
     return registry.groupBy("name").agg(F.max("last_run").alias("last_run"))
 
 
-def _jobs(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame([(n,) for n in names], "job string")
+def _latest_of(registry: DataFrame, jobs: Sequence[str]) -> DataFrame:
+    """One row holding, per job, whether it has a registry row and its latest last run.
+
+    A single conditional aggregation over the registry: no join, one shuffle
+    of at most one partial row per task.
+    """
+    name = F.col("name")
+    aggs = []
+    for i, job in enumerate(jobs):
+        aggs += [F.bool_or(name == job).alias(f"_seen{i}"),
+                 F.max(F.when(name == job, F.col("last_run"))).alias(f"_last{i}")]
+    return registry.where(name.isin(*jobs)).groupBy().agg(*aggs)
+
+
+def _freshness(seen: Column, last: Column, run: RunContext) -> Column:
+    return (F.when(~F.coalesce(seen, F.lit(False)) | last.isNull(), F.lit("missing"))
+            .when(local_day(last, run.tz) == F.lit(run.as_of), F.lit("fresh"))
+            .otherwise(F.lit("stale")))
+
+
+def _status(seen: Column, last: Column, run: RunContext, test: bool) -> Column:
+    status = F.when(~F.coalesce(seen, F.lit(False)), F.lit("first_run"))
+    if not test:
+        status = status.when(local_day(last, run.tz) == F.lit(run.as_of), F.lit("done_today"))
+    return status.otherwise(F.lit("due"))
 
 
 def upstream_freshness(registry: DataFrame, jobs: Sequence[str], run: RunContext) -> DataFrame:
     """Per required job: ``missing``, ``stale`` or ``fresh`` (ran on the run's local day)."""
-    latest = latest_runs(registry).withColumnRenamed("name", "job").withColumn("_seen", F.lit(True))
-    joined = _jobs(registry.sparkSession, jobs).join(latest, "job", "left")
-    verdict = (
-        F.when(F.col("_seen").isNull() | F.col("last_run").isNull(), F.lit("missing"))
-        .when(local_day("last_run", run.tz) == F.lit(run.as_of), F.lit("fresh"))
-        .otherwise(F.lit("stale"))
-    )
-    return joined.select("job", "last_run", verdict.alias("verdict"))
+    one = _latest_of(registry, jobs)
+    rows = F.array(*[
+        F.struct(F.lit(job).alias("job"), F.col(f"_last{i}").alias("last_run"),
+                 _freshness(F.col(f"_seen{i}"), F.col(f"_last{i}"), run).alias("verdict"))
+        for i, job in enumerate(jobs)
+    ])
+    return one.select(F.inline(rows))
 
 
 def run_status(registry: DataFrame, job: str, run: RunContext, test: bool = False) -> DataFrame:
     """``first_run`` (no row), ``done_today`` or ``due``; test mode never reports ``done_today``."""
-    latest = latest_runs(registry).withColumnRenamed("name", "job").withColumn("_seen", F.lit(True))
-    joined = _jobs(registry.sparkSession, [job]).join(latest, "job", "left")
-    today = local_day("last_run", run.tz) == F.lit(run.as_of)
-    status = F.when(F.col("_seen").isNull(), F.lit("first_run"))
-    if not test:
-        status = status.when(today, F.lit("done_today"))
-    status = status.otherwise(F.lit("due"))
-    return joined.select("job", "last_run", status.alias("status"))
+    one = _latest_of(registry, [job])
+    return one.select(F.lit(job).alias("job"), F.col("_last0").alias("last_run"),
+                      _status(F.col("_seen0"), F.col("_last0"), run, test).alias("status"))
+
+
+def gate_verdict(registry: DataFrame, upstream: str, job: str, run: RunContext,
+                 test: bool = False) -> DataFrame:
+    """One row: ``proceed``, ``reason`` and this job's ``status`` (to know a first run)."""
+    one = _latest_of(registry, [upstream, job])
+    up = _freshness(F.col("_seen0"), F.col("_last0"), run)
+    status = _status(F.col("_seen1"), F.col("_last1"), run, test)
+    reason = (F.when(up == "missing", F.lit("upstream_missing"))
+              .when(up == "stale", F.lit("upstream_stale"))
+              .when(status == "done_today", F.lit("done_today"))
+              .otherwise(F.lit("ok")))
+    return one.select((reason == "ok").alias("proceed"), reason.alias("reason"), status.alias("status"))
 
 
 def run_gate(registry: DataFrame, upstream: str, job: str, run: RunContext,
              test: bool = False) -> DataFrame:
     """One row: whether today's run proceeds, and the first failing check otherwise."""
-    none = F.lit(None).cast("string")
-    fresh = upstream_freshness(registry, [upstream], run).select(
-        F.col("verdict").alias("_up"), none.alias("_st"))
-    status = run_status(registry, job, run, test).select(none.alias("_up"), F.col("status").alias("_st"))
-    both = fresh.unionByName(status).groupBy().agg(F.max("_up").alias("_up"), F.max("_st").alias("_st"))
-    reason = (
-        F.when(F.col("_up") == "missing", F.lit("upstream_missing"))
-        .when(F.col("_up") == "stale", F.lit("upstream_stale"))
-        .when(F.col("_st") == "done_today", F.lit("done_today"))
-        .otherwise(F.lit("ok"))
-    )
-    return both.select((reason == "ok").alias("proceed"), reason.alias("reason"))
+    return gate_verdict(registry, upstream, job, run, test).select("proceed", "reason")
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str] | str,

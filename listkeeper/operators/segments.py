@@ -13,11 +13,13 @@ ledgers):
   cleared.
 
 Order matters: a row admitted by a later step is untouched by earlier rules
-and keeps nulls there. Rather than one join per step, the key sets are tagged,
-unioned and aggregated into a single membership vector per address, joined
-once to the prior table; every step then compiles into ``when`` expressions
-over that join. A refresh costs one aggregation and one full outer join on
-``email`` whatever the number of steps.
+and keeps nulls there. Rather than one join per step, the key sets are tagged
+with one bit each, unioned and OR-ed into a single membership mask per
+address, joined once to the prior table; every step then compiles into
+``when`` expressions over that join. A refresh costs one aggregation and one
+full outer join on ``email`` whatever the number of steps. A key set may also
+be a boolean column of a wider per-address table (``Flag``), so several
+audiences computed together are read once.
 """
 
 from __future__ import annotations
@@ -64,6 +66,14 @@ class Latch:
 Step = Union[Admit, OptIn, Mirror, Latch]
 
 
+@dataclass(frozen=True)
+class Flag:
+    """The addresses of ``frame`` whose boolean ``column`` is true."""
+
+    frame: DataFrame
+    column: str
+
+
 def _referenced(steps: Sequence[Step]) -> list[str]:
     names: list[str] = []
     for s in steps:
@@ -81,18 +91,32 @@ def _flags_of(steps: Sequence[Step]) -> list[str]:
     return out
 
 
-def membership(key_sets: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
-    """One row per address with a boolean ``_in_<i>`` per named key set."""
-    tagged = reduce(
-        DataFrame.unionByName,
-        [key_sets[n].select(F.col(KEY), F.lit(i).alias("_set")) for i, n in enumerate(names)],
-    ).where(F.col(KEY).isNotNull())
-    return tagged.groupBy(KEY).agg(
-        *[F.bool_or(F.col("_set") == i).alias(f"_in_{i}") for i in range(len(names))]
-    )
+def membership(key_sets: Mapping[str, DataFrame | Flag], names: Sequence[str]) -> DataFrame:
+    """One row per address with ``_mask``: bit ``i`` set when it is in key set ``names[i]``.
+
+    Flags of the same frame share one branch of the union, so that frame is
+    read once; the OR aggregation combines map-side before the shuffle.
+    """
+    if len(names) > 63:
+        raise ValueError("at most 63 key sets per refresh")
+    branches: list[DataFrame] = []
+    by_frame: dict[int, tuple[DataFrame, list[tuple[int, str]]]] = {}
+    for i, name in enumerate(names):
+        ks = key_sets[name]
+        if isinstance(ks, Flag):
+            by_frame.setdefault(id(ks.frame), (ks.frame, []))[1].append((i, ks.column))
+        else:
+            branches.append(ks.select(F.col(KEY), F.lit(1 << i).cast("long").alias("_bits")))
+    for frame, flags in by_frame.values():
+        bits = reduce(lambda a, b: a + b, [
+            F.when(F.coalesce(F.col(c), F.lit(False)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+            for i, c in flags])
+        branches.append(frame.select(F.col(KEY), bits.alias("_bits")).where(F.col("_bits") != 0))
+    tagged = reduce(DataFrame.unionByName, branches).where(F.col(KEY).isNotNull())
+    return tagged.groupBy(KEY).agg(F.bit_or("_bits").alias("_mask"))
 
 
-def apply_steps(segments: DataFrame, key_sets: Mapping[str, DataFrame],
+def apply_steps(segments: DataFrame, key_sets: Mapping[str, DataFrame | Flag],
                 steps: Sequence[Step]) -> DataFrame:
     """Run ``steps`` in order over ``segments``; returns one row per present address."""
     names = _referenced(steps)
@@ -109,7 +133,8 @@ def apply_steps(segments: DataFrame, key_sets: Mapping[str, DataFrame],
         membership(key_sets, names), KEY, "full_outer")
 
     def member(name: str) -> Column:
-        return F.coalesce(F.col(f"_in_{names.index(name)}"), F.lit(False))
+        bit = F.lit(1 << names.index(name)).cast("long")
+        return F.coalesce(F.col("_mask").bitwiseAND(bit) != 0, F.lit(False))
 
     present = F.coalesce(F.col("_prior"), F.lit(False))
     values: dict[str, Column] = {c: F.col(c) for c in columns if c != KEY}

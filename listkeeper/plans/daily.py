@@ -1,11 +1,12 @@
 """The daily newsletter job, end to end.
 
-Order is part of the contract: gate; grow the ledgers; snapshot the active
-subscribers; store the refreshed segment table; publish endpoint batches;
+Order is part of the contract: gate; snapshot the subscriber audiences; grow
+the ledgers; store the refreshed segment table; publish endpoint batches;
 repoint the campaign segments; record the run. The registry is written last,
 so a run that fails anywhere is not marked done and simply runs again: the
-ledgers add nothing twice, the segment rules are stable on rerun, and
-republishing a batch replaces it.
+ledgers add nothing twice, a segment snapshot already stored for this run
+day is reused rather than refreshed a second time, and republishing a batch
+replaces it.
 
 In test mode the gate's once-a-day check is skipped and every write goes to a
 ``_test`` twin seeded from the live state; the live tables and the registry
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from listkeeper.config import EXTRACT_SETTINGS, JobSettings, RunContext
 from listkeeper.operators.audiences import Audiences
 from listkeeper.operators.ledgers import LEDGERS, stored_ledger
-from listkeeper.operators.registry import record_run, run_gate
+from listkeeper.operators.registry import gate_verdict, record_run
 from listkeeper.plans.export_jobs import publish
 from listkeeper.plans.segment_jobs import refresh_and_store
 from listkeeper.plans.state import (
@@ -55,17 +56,20 @@ def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
     """Run the whole daily job against ``store``; returns what happened."""
     started = time.monotonic()
     registry = store.read_snapshot(REGISTRY)
-    gate = run_gate(registry, settings.upstream_job, settings.job_name, settings.run,
-                    settings.test).first()
+    gate = gate_verdict(registry, settings.upstream_job, settings.job_name, settings.run,
+                        settings.test).first()
     if not gate["proceed"]:
         return DailyRun(False, gate["reason"])
     sink = store.for_test() if settings.test else store
 
-    fresh = Audiences.from_sources(src, settings.run, settings.codes, settings.products)
-    v_sub = sink.write_snapshot(SUBSCRIBERS, fresh.active_subscribers)
-    subscribers = sink.read_snapshot(SUBSCRIBERS, v_sub)
+    # The subscriber audiences are written once and reused by the refresh and the exports.
+    audiences = Audiences.from_sources(src, settings.run, settings.codes, settings.products)
+    v_facts = sink.write_snapshot(SUBSCRIBERS, audiences.facts)
+    facts = sink.read_snapshot(SUBSCRIBERS, v_facts)
+    subscribers = facts.where("active").select("email")
 
-    version = refresh_and_store(store, src, settings, registry, sheet, subscribers)
+    version = refresh_and_store(store, src, settings, registry, sheet, facts,
+                                first_run=gate["status"] == "first_run")
     publish(store, sink.read_snapshot(SEGMENTS, version), subscribers, settings)
 
     if not settings.test:

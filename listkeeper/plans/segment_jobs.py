@@ -15,6 +15,7 @@ from listkeeper.operators.ledgers import DNC, HARDBOUNCE, LEDGERS, UNSUBSCRIBE
 from listkeeper.operators.registry import run_status
 from listkeeper.operators.segments import (
     Admit,
+    Flag,
     OptIn,
     apply_steps,
     apply_suppression,
@@ -56,12 +57,12 @@ def run_tag(settings: JobSettings) -> str:
     return f"{settings.job_name}-{settings.run.as_of.isoformat()}"
 
 
-def key_sets(aud: Audiences, ledgers: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def key_sets(aud: Audiences, ledgers: Mapping[str, DataFrame]) -> dict[str, DataFrame | Flag]:
     """The named key sets the daily steps refer to."""
     return {
-        "active_subscribers": aud.active_subscribers,
-        "new_subscribers": aud.new_subscribers,
-        "secondary_subscribers": aud.secondary_subscribers,
+        "active_subscribers": Flag(aud.facts, "active"),
+        "new_subscribers": Flag(aud.facts, "new"),
+        "secondary_subscribers": Flag(aud.facts, "secondary"),
         "members": aud.members,
         "hardbounce_ledger": ledgers[HARDBOUNCE].select("email"),
         "dnc_ledger": ledgers[DNC].select("email"),
@@ -79,7 +80,7 @@ def refreshed_segments(prior: DataFrame, aud: Audiences, ledgers: Mapping[str, D
 
 def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSettings,
                       registry: DataFrame | None = None, sheet: DataFrame | None = None,
-                      subscribers: DataFrame | None = None) -> int:
+                      facts: DataFrame | None = None, first_run: bool | None = None) -> int:
     """Update the three ledgers, then store the refreshed segment table as a new snapshot.
 
     The prior snapshot stays readable until the new one is committed, and the
@@ -93,15 +94,16 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
     latest = sink.latest_tag(SEGMENTS)
     if latest is not None and latest[1] == tag:
         return latest[0]
-    registry = store.read_snapshot(REGISTRY) if registry is None else registry
-    first_run = is_first_run(registry, settings)
+    if first_run is None:
+        registry = store.read_snapshot(REGISTRY) if registry is None else registry
+        first_run = is_first_run(registry, settings)
     updates = update_ledgers(sink, src, settings, LEDGERS, sheet)
     after = {name: u.result for name, u in updates.items()}
     prior = sink.read_snapshot(SEGMENTS)
     aud = Audiences.from_sources(src, settings.run, settings.codes, settings.products,
                                  prior_segments=prior)
-    if subscribers is not None:
-        aud.active_subscribers = subscribers
+    if facts is not None:
+        aud.facts = facts
     return sink.write_snapshot(SEGMENTS, refreshed_segments(prior, aud, after, settings, first_run), tag)
 
 

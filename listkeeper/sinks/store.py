@@ -20,7 +20,8 @@ import re
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
@@ -95,6 +96,17 @@ class TableStore:
         df.write.mode("overwrite").parquet(folder)
         return folder
 
+    def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Materialise ``df`` in this store's staging area; returns it read back, and its rows.
+
+        The row count is observed while writing, so staging costs one job.
+        """
+        obs = Observation(f"stage_{name}")
+        folder = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        rows = int(obs.get["rows"])
+        return self.spark.read.schema(df.schema).parquet(folder), rows
+
     # -- snapshot tables --
     def _snapshot_folders(self, name: str, committed: bool = True) -> dict[int, tuple[str, str | None]]:
         """Version -> (folder name, run tag) of each snapshot folder."""
