@@ -25,7 +25,7 @@ from listkeeper.config import (
     Newsletter,
     RunContext,
 )
-from listkeeper.functions.emails import batch_id, email_md5
+from listkeeper.functions.emails import batch_id, email_md5, segment_name
 from listkeeper.operators.predicates import mark_membership
 
 # Export header of each endpoint column, in file order.
@@ -103,11 +103,10 @@ def segment_definitions(spark: SparkSession, catalog: Sequence[Newsletter], edit
     rows = [(n.app_id, n.segment_id, n.name, n.name) for n in catalog]
     rows.append((editorial.app_id, editorial.segment_id, editorial.name, EDITORIAL_SEGMENT_NAME))
     df = spark.createDataFrame(rows, "app_id string, segment_id string, batch string, title string")
-    prefix = TEST_SEGMENT_PREFIX if test else ""
     return df.select(
         "app_id", "segment_id",
         batch_id(run.utc_text, F.col("batch")).alias("include_id"),
-        F.concat(F.lit(f"{prefix}{run.utc_date_text} "), F.col("title")).alias("name"),
+        segment_name(run.utc_date_text, F.col("title"), test, TEST_SEGMENT_PREFIX).alias("name"),
     )
 
 

@@ -157,3 +157,13 @@ def test_refresh_is_the_same_whatever_the_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     many = sorted(map(tuple, refreshed_extract(spark, folder).collect()), key=str)
     assert few == many
+
+
+def test_null_suppression_flags_do_not_suppress(spark):
+    from listkeeper.config import DEFAULT_CATALOG
+    from listkeeper.operators.exports import newsletter_audience
+    segs = df(spark, "segments", [segment("a@x.org", optin=True), segment("b@x.org", optin=True, hb=True),
+                                  segment("c@x.org", optin=None, members=True, dnc=False),
+                                  segment("d@x.org", optin=True, dnc=True)])
+    got = sorted((r.newsletter, r.email) for r in newsletter_audience(segs, DEFAULT_CATALOG).collect())
+    assert got == [("Daily Digest", "a@x.org"), ("Members Club", "c@x.org")]
