@@ -135,6 +135,7 @@ class JobSettings:
     trim_ledgers: bool = False
     admit_secondary: bool = False
     unsubscribes_suppress: bool = False
+    suppress_editorial: bool = False
 
     def with_run(self, run: RunContext) -> "JobSettings":
         return replace(self, run=run)

@@ -81,8 +81,17 @@ def newsletter_endpoints(segments: DataFrame, subscribers: DataFrame,
     )
 
 
-def editorial_endpoints(subscribers: DataFrame, run: RunContext, editorial: Newsletter) -> DataFrame:
-    """Every active subscriber, regardless of segment flags, in the editorial batch."""
+def editorial_endpoints(subscribers: DataFrame, run: RunContext, editorial: Newsletter,
+                        segments: DataFrame | None = None) -> DataFrame:
+    """Every active subscriber in the editorial batch.
+
+    Segment flags are ignored unless ``segments`` is given: then addresses
+    flagged hard-bounced or do-not-contact there are left out.
+    """
+    if segments is not None:
+        flagged = segments.where(F.col("hardbounce").eqNullSafe(True)
+                                 | F.col("do_not_contact").eqNullSafe(True)).select("email").distinct()
+        subscribers = subscribers.join(flagged, "email", "left_anti")
     return subscribers.select(
         F.lit(editorial.name).alias("newsletter"),
         F.lit(editorial.app_id).alias("app_id"),

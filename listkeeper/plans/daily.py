@@ -28,7 +28,7 @@ from listkeeper.operators.audiences import Audiences
 from listkeeper.operators.ledgers import LEDGERS, stored_ledger
 from listkeeper.operators.registry import gate_verdict, record_run
 from listkeeper.plans.export_jobs import publish
-from listkeeper.plans.segment_jobs import refresh_and_store
+from listkeeper.plans.segment_jobs import refresh_and_store, replay_sql
 from listkeeper.plans.state import (
     DEFINITIONS,
     ENDPOINTS,
@@ -156,3 +156,6 @@ def multi_day_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     bootstrap(store, src)
     versions = replay_days(store, src, EXTRACT_SETTINGS, date(2024, 1, 25), date(2024, 1, 31))
     return store.read_snapshot(SEGMENTS, versions[-1])
+
+
+MULTI_DAY_REPLAY_SQL = replay_sql(date(2024, 1, 25), date(2024, 1, 31))

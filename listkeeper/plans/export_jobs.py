@@ -52,7 +52,8 @@ def publish(store: TableStore, segments: DataFrame, subscribers: DataFrame,
     """
     sink = store.for_test() if settings.test else store
     rows = newsletter_endpoints(segments, subscribers, settings.catalog, settings.run, settings.banners)
-    editorial = editorial_endpoints(subscribers, settings.run, settings.editorial)
+    editorial = editorial_endpoints(subscribers, settings.run, settings.editorial,
+                                    segments if settings.suppress_editorial else None)
     publish_endpoints(rows, editorial, sink.path(ENDPOINTS))
     spark = segments.sparkSession
     fresh = segment_definitions(spark, settings.catalog, settings.editorial, settings.run, settings.test)

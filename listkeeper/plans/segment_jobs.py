@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
+from datetime import date, timedelta
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -251,6 +253,30 @@ FROM s5
 """
 
 
+def refresh_sql_on(day: date, prior: str) -> str:
+    """``refresh_sql()`` for run day ``day`` over the prior table ``prior``.
+
+    Bounces after ``day`` are not yet known on that day.
+    """
+    sql = refresh_sql()
+    sql = sql.replace("DATE '2024-01-31'", f"DATE '{day.isoformat()}'")
+    sql = sql.replace("DATE '2024-01-30'", f"DATE '{(day - timedelta(days=1)).isoformat()}'")
+    sql = sql.replace("AND event_ts >= TIMESTAMP '2024-01-20 00:00:00'",
+                      "AND event_ts >= TIMESTAMP '2024-01-20 00:00:00' "
+                      f"AND event_ts < TIMESTAMP '{(day + timedelta(days=1)).isoformat()} 00:00:00'")
+    return re.sub(r"\bsegments\b", prior, sql)
+
+
+def replay_sql(first: date, last: date) -> str:
+    """Daily refreshes from ``first`` to ``last``, each over the previous day's result."""
+    parts, prior, day = [], "segments", first
+    while day <= last:
+        name = f"day_{day.strftime('%Y%m%d')}"
+        parts.append(f"{name} AS MATERIALIZED ({refresh_sql_on(day, prior)})")
+        prior, day = name, day + timedelta(days=1)
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {prior}"
+
+
 SEGMENT_REFRESH_SQL = refresh_sql()
 SEGMENT_REFRESH_ADMIT_SECONDARY_SQL = refresh_sql(admit_secondary=True)
 

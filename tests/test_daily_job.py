@@ -104,3 +104,14 @@ def test_replay_never_loses_addresses_or_clears_latches(spark):
     for name in LEDGERS:
         led = stored_ledger(store, name)
         assert led.count() == led.distinct().count()
+
+
+def test_editorial_suppression_option(spark):
+    from listkeeper.operators.exports import editorial_endpoints
+    subs = spark.createDataFrame([("a@x.org",), ("b@x.org",), ("c@x.org",)], "email string")
+    segs = spark.createDataFrame([("a@x.org", True, None), ("b@x.org", None, None)],
+                                 "email string, hardbounce boolean, do_not_contact boolean")
+    run, ed = EXTRACT_SETTINGS.run, EXTRACT_SETTINGS.editorial
+    assert editorial_endpoints(subs, run, ed).count() == 3
+    kept = sorted(r.address for r in editorial_endpoints(subs, run, ed, segs).collect())
+    assert kept == ["b@x.org", "c@x.org"]

@@ -44,6 +44,7 @@ CASES = {
     "segment_refresh_admit_secondary": (S.segment_refresh_admit_secondary,
                                         S.SEGMENT_REFRESH_ADMIT_SECONDARY_SQL),
     "segment_refresh_test_mode": (D.segment_refresh_test_mode, S.SEGMENT_REFRESH_SQL),
+    "multi_day_replay": (D.multi_day_replay, D.MULTI_DAY_REPLAY_SQL),
     "admit_new_keys": (S.admit_new_keys, S.ADMIT_NEW_KEYS_SQL),
     "optin_rule": (S.optin_rule, S.OPTIN_RULE_SQL),
     "mirror_rule": (S.mirror_rule_job, S.MIRROR_RULE_SQL),
