@@ -37,9 +37,37 @@ COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Declared schemas of the extract's tables (names and types as documented).
+# Declaring them binds columns by name and skips reading every file footer
+# on the Spark driver to infer a schema. The segment table is inferred so
+# that newsletter flag columns added later pass through untouched.
+SCHEMAS: dict[str, str] = {
+    "partners": "id bigint, national_id string, person_type string",
+    "contacts": ("contact_id bigint, partner_id bigint, national_id string, email string, "
+                 "active string, is_default string, contact_type string"),
+    "sub_headers": ("id bigint, document_no string, payer_id bigint, state string, status string, "
+                    "sub_type string, activated_on timestamp_ntz"),
+    "sub_lines": ("line_id bigint, header_id bigint, document_no string, partner_id bigint, "
+                  "national_id string, product string, valid_from date, valid_to date"),
+    "relations": "holder_national_id string, related_national_id string, is_beneficiary string",
+    "address_blocks": "email string, list_name string, added_on date",
+    "unsubscribe_events": ("event_id bigint, destination string, event_ts timestamp_ntz, "
+                           "loaded_at timestamp, app_id string, method string"),
+    "hardbounce_events": ("event_id bigint, destination string, event_ts timestamp_ntz, "
+                          "loaded_at timestamp, app_id string, bounce_code string, diagnostic string"),
+    "dnc_sheet": "correo string, requested_by string, requested_on date, note string",
+    "suppression_ledgers": "ledger string, email string",
+    "job_registry": ("name string, language string, last_run timestamp, elapsed string, "
+                     "frequency string, next_run timestamp"),
+}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the extract under ``root`` (``<root>/<name>.parquet``)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if name in SCHEMAS:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass
