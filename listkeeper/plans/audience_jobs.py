@@ -1,4 +1,4 @@
-"""Audience jobs over an extract folder, with reference SQL for each.
+"""Audience jobs over an extract folder, each with a plain-SQL restatement.
 
 Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame. The SQL
 constants restate the same audience in plain join-and-subquery form over views
@@ -137,7 +137,7 @@ def audience_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted
 
 
-# --- Reference SQL (DuckDB dialect; views named after the tables) ---------
+# --- The same audiences restated in plain SQL (DuckDB; views named after the tables) ---
 
 _SUBSCRIBER_SQL = """
 SELECT DISTINCT lower(trim(c.email, ' ')) AS email

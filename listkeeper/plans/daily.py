@@ -1,6 +1,6 @@
 """The daily newsletter job, end to end.
 
-Order is part of the contract: gate; snapshot the subscriber audiences; grow
+Order matters: gate; snapshot the subscriber audiences; grow
 the ledgers; store the refreshed segment table; publish endpoint batches;
 repoint the campaign segments; record the run. The registry is written last,
 so a run that fails anywhere is not marked done and simply runs again: the

@@ -102,7 +102,7 @@ def suppressed_in_editorial(spark: SparkSession, tables_dir: str) -> DataFrame:
     return editorial.select(F.col("address").alias("email")).join(flagged.distinct(), "email", "left_semi")
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results restated in plain SQL (DuckDB) -------------------------
 
 _AUDIENCE = """
 SELECT '{name}' AS newsletter, '{app}' AS app_id, email FROM segments

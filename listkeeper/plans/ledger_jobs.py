@@ -115,7 +115,7 @@ def dnc_sheet_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SourceTables(spark, tables_dir).dnc_sheet.select("correo")
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results restated in plain SQL (DuckDB) -------------------------
 
 _GROWN_SQL = """
 WITH prior AS (SELECT email FROM suppression_ledgers WHERE ledger = '{ledger}'),

@@ -77,7 +77,7 @@ def top_bounce_destinations_job(spark: SparkSession, tables_dir: str, k: int = 2
     return top_bounce_destinations(_src(spark, tables_dir).hardbounce_events, k)
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results restated in plain SQL (DuckDB) -------------------------
 
 _PROBLEM = r"""
 CASE WHEN email IS NULL THEN 'null'

@@ -84,7 +84,7 @@ def local_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select("name", local_day("last_run", EXTRACT_SETTINGS.run.tz).alias("local_date"))
 
 
-# --- Reference SQL (DuckDB, session time zone UTC) ---------------------------
+# --- The same checks restated in plain SQL (DuckDB, session time zone UTC) ---
 
 _LOCAL = "CAST(timezone('America/Santiago', {c}) AS DATE)"
 

@@ -50,7 +50,7 @@ from listkeeper.sources.tables import SourceTables
 
 
 def is_first_run(registry: DataFrame, settings: JobSettings) -> bool:
-    """True when the registry has no row for this job (a one-row driver-side decision)."""
+    """True when the registry has no row for this job (one row, decided on the Spark driver)."""
     return run_status(registry, settings.job_name, settings.run).first()["status"] == "first_run"
 
 
@@ -219,8 +219,8 @@ def email_md5_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.select("email", email_md5("email").alias("md5"))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
-# The refresh restated step by step over the audiences' reference SQL.
+# --- The same results restated in plain SQL (DuckDB) -------------------------
+# The refresh restated step by step over the audiences' SQL.
 
 _NULLS = ("NULL::BOOLEAN AS nl_optin, NULL::BOOLEAN AS nl_product_b, NULL::BOOLEAN AS nl_members, "
           "NULL::BOOLEAN AS hardbounce, NULL::BOOLEAN AS do_not_contact, "
