@@ -83,7 +83,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name):
+def test_matches_sql_restatement(spark, name):
     job, sql = CASES[name]
     folder = tables_dir("sf0.01")
     assert_same_rows(job(spark, folder), folder, sql)
@@ -92,7 +92,7 @@ def test_matches_reference_sql(spark, name):
 @pytest.mark.parametrize("name", ["segment_refresh", "members", "hardbounce_ledger_update",
                                   "newsletter_endpoints", "contact_email_quality",
                                   "national_id_quality", "late_events", "top_bounce_destinations"])
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_sql_restatement_on_odd_rows(spark, name):
     """The odd copy of the tables has nulls, repeated rows and repeated keys."""
     job, sql = CASES[name]
     folder = tables_dir("odd")
