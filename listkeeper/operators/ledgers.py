@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from typing import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,13 +120,19 @@ def ensure_ledgers(store: TableStore, ledgers: tuple[str, ...] = LEDGERS) -> dic
     return {name: store.ensure(ledger_table(name), LEDGER_SCHEMA) for name in ledgers}
 
 
+def seed_tasks(store: TableStore, ledgers: DataFrame) -> dict[str, Callable[[], object]]:
+    """One write per ledger that the store lacks, importing it from a ``(ledger, email)`` extract."""
+    return {
+        name: (lambda n=name: store.append(ledger_table(n),
+                                           ledgers.where(F.col("ledger") == n).select("email")))
+        for name in LEDGERS if not store.batches(ledger_table(name))
+    }
+
+
 def seed_ledgers(store: TableStore, ledgers: DataFrame) -> None:
     """Import an existing ``(ledger, email)`` extract into empty ledgers of the store."""
-    for name in LEDGERS:
-        if store.batches(ledger_table(name)):
-            continue
-        rows = ledgers.where(F.col("ledger") == name).select("email")
-        store.append(ledger_table(name), rows)
+    for task in seed_tasks(store, ledgers).values():
+        task()
 
 
 def ledger_counts(results: dict[str, DataFrame]) -> DataFrame:

@@ -27,6 +27,7 @@ from listkeeper.operators.ledgers import (
     unsubscribe_candidates,
     update_ledger,
 )
+from listkeeper.plans.concurrency import run_together
 from listkeeper.plans.state import new_store
 from listkeeper.session import use_utc
 from listkeeper.sinks.store import TableStore
@@ -52,9 +53,9 @@ def candidates(src: SourceTables, settings: JobSettings, sheet: DataFrame | None
 def update_ledgers(store: TableStore, src: SourceTables, settings: JobSettings,
                    ledgers: tuple[str, ...] = LEDGERS,
                    sheet: DataFrame | None = None) -> dict[str, LedgerUpdate]:
-    """Update the named ledgers in order; each one commits before the next starts."""
+    """Update the named ledgers; each is its own table, so the updates run side by side."""
     found = candidates(src, settings, sheet, ledgers)
-    return {name: update_ledger(store, name, found[name]) for name in ledgers}
+    return run_together({name: (lambda n=name: update_ledger(store, n, found[n])) for name in ledgers})
 
 
 def grown_ledgers(src: SourceTables, settings: JobSettings,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from listkeeper.operators.ledgers import LEDGERS, ledger_table, seed_ledgers
+from listkeeper.operators.ledgers import LEDGERS, ledger_table, seed_tasks
+from listkeeper.plans.concurrency import run_together
 from listkeeper.session import fresh_run_dir
 from listkeeper.sinks.store import TableStore
 from listkeeper.sources.tables import COLUMNS, SourceTables
@@ -28,11 +29,13 @@ def bootstrap(store: TableStore, src: SourceTables, twins: bool = False) -> None
     are seeded from the live ones, so a test run starts from live state while
     leaving it untouched.
     """
-    seed_ledgers(store, src.suppression_ledgers)
+    tasks = seed_tasks(store, src.suppression_ledgers)
     if not store.has_snapshot(SEGMENTS):
-        store.write_snapshot(SEGMENTS, src.segments)
+        tasks["segments"] = lambda: store.write_snapshot(SEGMENTS, src.segments)
     if not store.has_snapshot(REGISTRY):
-        store.write_snapshot(REGISTRY, src.job_registry.select(*COLUMNS["job_registry"]))
+        tasks["registry"] = lambda: store.write_snapshot(
+            REGISTRY, src.job_registry.select(*COLUMNS["job_registry"]))
+    run_together(tasks)
     if twins:
         test = store.for_test()
         for name in LEDGERS:
