@@ -27,6 +27,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-ts", default=None, help="the run's instant, ISO 8601 (default: now)")
     parser.add_argument("--tz", default="America/Santiago")
     parser.add_argument("--test", action="store_true", help="write only to _test twins")
+    parser.add_argument("--incremental", action="store_true",
+                        help="read only events that arrived since the last run into the ledgers")
     args = parser.parse_args(argv)
 
     spark = build_session("listkeeper")
@@ -40,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         run = RunContext.at(args.run_ts, args.tz)
     else:
         run = RunContext(datetime.now(timezone.utc), args.tz)
-    settings = replace(EXTRACT_SETTINGS, run=run, test=args.test)
+    settings = replace(EXTRACT_SETTINGS, run=run, test=args.test, incremental_ledgers=args.incremental)
     result = run_daily(store, src, settings)
     run_summary(store, result, settings).show(truncate=False)
     return 0 if result.proceed else 1

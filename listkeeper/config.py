@@ -136,6 +136,7 @@ class JobSettings:
     admit_secondary: bool = False
     unsubscribes_suppress: bool = False
     suppress_editorial: bool = False
+    incremental_ledgers: bool = False
 
     def with_run(self, run: RunContext) -> "JobSettings":
         return replace(self, run=run)

@@ -15,7 +15,7 @@ drops empty results) so padded addresses can match the audiences.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from typing import Callable
 
@@ -111,6 +111,42 @@ def update_ledger(store: TableStore, ledger: str, candidates: DataFrame,
     return LedgerUpdate(ledger, prior, added, wrote)
 
 
+def watermark_table(ledger: str) -> str:
+    return f"arrivals_{ledger}"
+
+
+def read_watermark(store: TableStore, ledger: str) -> datetime | None:
+    """The latest arrival time already folded into ``ledger`` (None before the first run)."""
+    if not store.has_snapshot(watermark_table(ledger)):
+        return None
+    return store.read_snapshot(watermark_table(ledger)).first()["loaded_at"]
+
+
+def update_ledger_incremental(store: TableStore, ledger: str, events: DataFrame,
+                              candidates: Callable[[DataFrame], DataFrame],
+                              margin: timedelta = timedelta(days=1),
+                              arrival: str = "loaded_at") -> LedgerUpdate:
+    """Grow ``ledger`` from the events that arrived since the last run only.
+
+    Events with ``arrival`` later than the stored watermark minus ``margin``
+    are read (Parquet statistics let the scan skip older row groups or
+    partitions), folded in like a full update, and the watermark advances to
+    the latest arrival seen before the update started. The margin re-reads a
+    slice that a late-committed load could have landed in; the anti-join makes
+    re-reading harmless. The watermark is written after the ledger, so a stop
+    between the two only re-reads that slice.
+    """
+    mark = read_watermark(store, ledger)
+    fresh = events if mark is None else events.where(F.col(arrival) > F.lit(mark - margin))
+    latest = fresh.agg(F.max(arrival)).first()[0]
+    update = update_ledger(store, ledger, candidates(fresh))
+    if latest is not None and (mark is None or latest > mark):
+        schema = f"{arrival} timestamp" if arrival == "loaded_at" else "loaded_at timestamp"
+        store.write_snapshot(watermark_table(ledger),
+                             store.spark.createDataFrame([(latest,)], schema))
+    return update
+
+
 def stored_ledger(store: TableStore, ledger: str) -> DataFrame:
     return store.read_all(ledger_table(ledger), LEDGER_SCHEMA)
 

@@ -26,6 +26,7 @@ from listkeeper.operators.ledgers import (
     seed_ledgers,
     unsubscribe_candidates,
     update_ledger,
+    update_ledger_incremental,
 )
 from listkeeper.plans.concurrency import run_together
 from listkeeper.plans.state import new_store
@@ -53,7 +54,31 @@ def candidates(src: SourceTables, settings: JobSettings, sheet: DataFrame | None
 def update_ledgers(store: TableStore, src: SourceTables, settings: JobSettings,
                    ledgers: tuple[str, ...] = LEDGERS,
                    sheet: DataFrame | None = None) -> dict[str, LedgerUpdate]:
-    """Update the named ledgers; each is its own table, so the updates run side by side."""
+    """Update the named ledgers; each is its own table, so the updates run side by side.
+
+    With ``settings.incremental_ledgers`` the two event ledgers read only the
+    events that arrived since their last update (the sheet is always read
+    whole). That mode is for forward daily runs; backfills that cap event
+    times must read the logs in full.
+    """
+    if settings.incremental_ledgers:
+        if settings.hardbounce_until or settings.unsubscribe_until:
+            raise ValueError("incremental ledgers cannot cap event times")
+        trim = settings.trim_ledgers
+        by_arrival = {
+            UNSUBSCRIBE: (src.unsubscribe_events, lambda e: unsubscribe_candidates(e, trim=trim)),
+            HARDBOUNCE: (src.hardbounce_events,
+                         lambda e: hardbounce_candidates(e, settings.hardbounce_since, trim=trim)),
+        }
+        tasks = {}
+        for name in ledgers:
+            if name in by_arrival:
+                events, pick = by_arrival[name]
+                tasks[name] = (lambda n=name, e=events, p=pick: update_ledger_incremental(store, n, e, p))
+            else:
+                found = candidates(src, settings, sheet, (name,))[name]
+                tasks[name] = (lambda n=name, f=found: update_ledger(store, n, f))
+        return run_together(tasks)
     found = candidates(src, settings, sheet, ledgers)
     return run_together({name: (lambda n=name: update_ledger(store, n, found[n])) for name in ledgers})
 

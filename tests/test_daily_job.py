@@ -115,3 +115,14 @@ def test_editorial_suppression_option(spark):
     assert editorial_endpoints(subs, run, ed).count() == 3
     kept = sorted(r.address for r in editorial_endpoints(subs, run, ed, segs).collect())
     assert kept == ["b@x.org", "c@x.org"]
+
+
+def test_incremental_ledgers_give_the_same_segments(spark):
+    src, full = fresh(spark)
+    _, inc = fresh(spark)
+    a = run_daily(full, src, EXTRACT_SETTINGS)
+    b = run_daily(inc, src, replace(EXTRACT_SETTINGS, incremental_ledgers=True))
+    left = full.read_snapshot(SEGMENTS, a.segments_version)
+    right = inc.read_snapshot(SEGMENTS, b.segments_version)
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+    assert inc.has_snapshot("arrivals_hardbounce") and inc.has_snapshot("arrivals_unsubscribe")
