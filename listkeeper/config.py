@@ -6,7 +6,7 @@ different subscription system only needs a different ``Codes``/``Products``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -92,11 +92,6 @@ class RunContext:
             ts = ts.replace(tzinfo=timezone.utc)
         return cls(ts.astimezone(timezone.utc), tz)
 
-    @classmethod
-    def for_day(cls, day: date, hour_utc: int = 8, minute: int = 20,
-                tz: str = "America/Santiago") -> "RunContext":
-        return cls(datetime(day.year, day.month, day.day, hour_utc, minute, tzinfo=timezone.utc), tz)
-
     @property
     def as_of(self) -> date:
         return self.run_ts.astimezone(ZoneInfo(self.tz)).date()
@@ -138,9 +133,6 @@ class JobSettings:
     suppress_editorial: bool = False
     incremental_ledgers: bool = False
 
-    def with_run(self, run: RunContext) -> "JobSettings":
-        return replace(self, run=run)
-
 
 # The run described by the bundled extract: 2024-01-31 at 05:20 in Santiago.
 EXTRACT_RUN = RunContext.at("2024-01-31T08:20:00Z")

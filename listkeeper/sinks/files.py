@@ -10,7 +10,6 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
     "header": "true",
@@ -22,11 +21,6 @@ CSV_OPTIONS = {
 }
 
 
-def with_headers(df: DataFrame, headers: Sequence[tuple[str, str]]) -> DataFrame:
-    """Select and rename columns to their export headers (dotted names allowed)."""
-    return df.select(*[F.col(c).alias(h) for c, h in headers])
-
-
 def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                mode: str = "overwrite") -> None:
     """Write headed CSV; with ``partition_by`` each partition is replaced on its own."""
