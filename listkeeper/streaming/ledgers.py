@@ -74,27 +74,34 @@ def ledger_with_news(store: TableStore, ledger: str, prior: DataFrame) -> DataFr
         "email", F.col("_old").isNull().alias("is_new"))
 
 
-def latch_sink(store: TableStore, since: datetime) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function: grow the hard-bounce ledger, then latch the segment flag.
+def latched_segments(store: TableStore) -> DataFrame:
+    """The segment table now: the latest snapshot with every hard-bounce ledger entry latched.
 
-    The latch uses the micro-batch's own addresses, not only the ones new to
-    the ledger, so a batch replayed after a stop between the two writes still
-    latches. A new segment snapshot is written only when some not-yet-flagged
-    row is hit.
+    Latching is idempotent, so applying the whole ledger on read is always
+    right; compaction only bounds how much of it a read has to join.
+    """
+    return apply_steps(store.read_snapshot(SEGMENTS), {"hb": stored_ledger(store, HARDBOUNCE)},
+                       [Latch("hardbounce", ("hb",))])
+
+
+def latch_sink(store: TableStore, since: datetime,
+               compact_every: int = 10) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function: grow the hard-bounce ledger; now and then fold it into segments.
+
+    A micro-batch costs one small append; every ``compact_every`` micro-batches
+    the latched table is written as a new snapshot. A replayed micro-batch
+    appends nothing twice and a replayed compaction writes the same rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        found = hardbounce_candidates(batch, since).checkpoint()
-        update_ledger(store, HARDBOUNCE, found, label=f"stream-{batch_id:012d}")
-        current = store.read_snapshot(SEGMENTS)
-        hits = current.where(~F.col("hardbounce").eqNullSafe(True)).join(found, "email", "left_semi")
-        if not hits.isEmpty():
-            store.write_snapshot(SEGMENTS, apply_steps(current, {"hb": found},
-                                                       [Latch("hardbounce", ("hb",))]))
+        update_ledger(store, HARDBOUNCE, hardbounce_candidates(batch, since),
+                      label=f"stream-{batch_id:012d}")
+        if (batch_id + 1) % compact_every == 0:
+            store.write_snapshot(SEGMENTS, latched_segments(store))
     return handle
 
 
 def start_latch_stream(events: DataFrame, store: TableStore, since: datetime,
-                       checkpoint: str) -> StreamingQuery:
+                       checkpoint: str, compact_every: int = 10) -> StreamingQuery:
     store.ensure(ledger_table(HARDBOUNCE), LEDGER_SCHEMA)
-    return (events.writeStream.foreachBatch(latch_sink(store, since))
+    return (events.writeStream.foreachBatch(latch_sink(store, since, compact_every))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
