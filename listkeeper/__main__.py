@@ -11,11 +11,14 @@ import argparse
 from dataclasses import replace
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from listkeeper.config import EXTRACT_SETTINGS, RunContext
 from listkeeper.plans.daily import run_daily, run_summary
 from listkeeper.plans.state import bootstrap
 from listkeeper.session import build_session, use_utc
 from listkeeper.sinks.store import TableStore
+from listkeeper.sources.sheets import scan_sheets
 from listkeeper.sources.tables import SourceTables
 
 
@@ -27,6 +30,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-ts", default=None, help="the run's instant, ISO 8601 (default: now)")
     parser.add_argument("--tz", default="America/Santiago")
     parser.add_argument("--test", action="store_true", help="write only to _test twins")
+    parser.add_argument("--sheets", default=None,
+                        help="folder of .xlsx workbooks holding the do-not-contact sheet")
+    parser.add_argument("--sheet-name", default="Correos")
+    parser.add_argument("--sheet-column", default="Correo")
     parser.add_argument("--incremental", action="store_true",
                         help="read only events that arrived since the last run into the ledgers")
     args = parser.parse_args(argv)
@@ -43,7 +50,11 @@ def main(argv: list[str] | None = None) -> int:
     else:
         run = RunContext(datetime.now(timezone.utc), args.tz)
     settings = replace(EXTRACT_SETTINGS, run=run, test=args.test, incremental_ledgers=args.incremental)
-    result = run_daily(store, src, settings)
+    sheet = None
+    if args.sheets:
+        sheet = scan_sheets(spark, args.sheets, args.sheet_name, [args.sheet_column]).select(
+            F.col(f"`{args.sheet_column}`").alias("correo"))
+    result = run_daily(store, src, settings, sheet)
     run_summary(store, result, settings).show(truncate=False)
     return 0 if result.proceed else 1
 
