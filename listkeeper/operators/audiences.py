@@ -95,9 +95,6 @@ def subscribers(contacts: DataFrame, partners: DataFrame, lines: DataFrame, head
     raise ValueError(f"unknown match mode {match!r}")
 
 
-FACT_COLUMNS = ("active", "active_normalized_match", "new", "secondary", "new_secondary")
-
-
 def subscriber_facts(contacts: DataFrame, partners: DataFrame, lines: DataFrame,
                      headers: DataFrame, products: Products, yesterday: date,
                      blocks: DataFrame, codes: Codes = Codes()) -> DataFrame:
