@@ -106,6 +106,10 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
                                  prior_segments=prior)
     if facts is not None:
         aud.facts = facts
+    # Holders, beneficiaries and payers each read the live lines; writing them
+    # once (a narrow table) saves rescanning and reshuffling lines and contracts.
+    aud.live_any = sink.stage("live_lines", aud.live_any.select(
+        "header_id", "partner_id", "national_id", "_a"))[0]
     return sink.write_snapshot(SEGMENTS, refreshed_segments(prior, aud, after, settings, first_run), tag)
 
 
