@@ -101,8 +101,9 @@ class TableStore:
 
         The row count is observed while writing, so staging costs one job.
         """
-        obs = Observation(f"stage_{name}")
-        folder = f"{self.path('_staging')}/{name}-{uuid.uuid4().hex[:12]}"
+        token = uuid.uuid4().hex[:12]
+        obs = Observation(f"stage_{name}_{token}")
+        folder = f"{self.path('_staging')}/{name}-{token}"
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
         rows = int(obs.get["rows"])
         return self.spark.read.schema(df.schema).parquet(folder), rows
