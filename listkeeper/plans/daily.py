@@ -74,8 +74,9 @@ def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
 
     if not settings.test:
         finished = settings.run.run_ts + timedelta(seconds=time.monotonic() - started)
-        updated = record_run(registry, settings.job_name, settings.run.run_ts, finished,
-                             settings.run.tz, settings.next_run_hour)
+        # Re-read the registry: other jobs may have recorded their runs meanwhile.
+        updated = record_run(store.read_snapshot(REGISTRY), settings.job_name, settings.run.run_ts,
+                             finished, settings.run.tz, settings.next_run_hour)
         store.write_snapshot(REGISTRY, updated)
     return DailyRun(True, gate["reason"], version)
 
