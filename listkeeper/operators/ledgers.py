@@ -156,18 +156,19 @@ def ensure_ledgers(store: TableStore, ledgers: tuple[str, ...] = LEDGERS) -> dic
     return {name: store.ensure(ledger_table(name), LEDGER_SCHEMA) for name in ledgers}
 
 
-def seed_tasks(store: TableStore, ledgers: DataFrame) -> dict[str, Callable[[], object]]:
+def seed_tasks(store: TableStore, ledgers: DataFrame,
+               names: tuple[str, ...] = LEDGERS) -> dict[str, Callable[[], object]]:
     """One write per ledger that the store lacks, importing it from a ``(ledger, email)`` extract."""
     return {
         name: (lambda n=name: store.append(ledger_table(n),
                                            ledgers.where(F.col("ledger") == n).select("email")))
-        for name in LEDGERS if not store.batches(ledger_table(name))
+        for name in names if not store.batches(ledger_table(name))
     }
 
 
-def seed_ledgers(store: TableStore, ledgers: DataFrame) -> None:
+def seed_ledgers(store: TableStore, ledgers: DataFrame, names: tuple[str, ...] = LEDGERS) -> None:
     """Import an existing ``(ledger, email)`` extract into empty ledgers of the store."""
-    for task in seed_tasks(store, ledgers).values():
+    for task in seed_tasks(store, ledgers, names).values():
         task()
 
 

@@ -94,7 +94,7 @@ def _single(spark: SparkSession, tables_dir: str, ledger: str) -> DataFrame:
     use_utc(spark)
     src = SourceTables(spark, tables_dir)
     store = new_store(spark, f"{ledger}-ledger")
-    seed_ledgers(store, src.suppression_ledgers)
+    seed_ledgers(store, src.suppression_ledgers, (ledger,))
     return update_ledgers(store, src, EXTRACT_SETTINGS, (ledger,))[ledger].result
 
 
