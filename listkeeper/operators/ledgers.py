@@ -30,6 +30,7 @@ UNSUBSCRIBE = "unsubscribe"
 HARDBOUNCE = "hardbounce"
 DNC = "dnc"
 LEDGERS = (UNSUBSCRIBE, HARDBOUNCE, DNC)
+ROWS_PER_FILE = 2_000_000
 
 
 def ledger_table(ledger: str) -> str:
@@ -107,7 +108,9 @@ def update_ledger(store: TableStore, ledger: str, candidates: DataFrame,
     added, rows = store.stage(table, delta)
     wrote = rows > 0
     if wrote:
-        store.append(table, added, label)
+        # One file per ROWS_PER_FILE addresses: a day's delta is small, so do not
+        # spread it over every shuffle partition as a crowd of tiny files.
+        store.append(table, added.coalesce(rows // ROWS_PER_FILE + 1), label)
     return LedgerUpdate(ledger, prior, added, wrote)
 
 
