@@ -53,8 +53,16 @@ class TableStore:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
-    def _committed(self, folder: str) -> bool:
-        return self._exists(f"{folder}/{SUCCESS}")
+    def _committed_children(self, base: str, prefix: str) -> list[str]:
+        """Names of ``base``'s sub-folders starting with ``prefix`` that hold a commit marker.
+
+        One glob listing, however many folders there are.
+        """
+        fs, pattern = self._fs_path(f"{base}/{prefix}*/{SUCCESS}")
+        found = fs.globStatus(pattern)
+        if found is None:
+            return []
+        return sorted(s.getPath().getParent().getName() for s in found)
 
     # -- naming --
     def path(self, name: str) -> str:
@@ -66,8 +74,7 @@ class TableStore:
     # -- append-only tables --
     def batches(self, name: str) -> list[str]:
         base = self.path(name)
-        return [f"{base}/{c}" for c in self._children(base)
-                if c.startswith("batch-") and self._committed(f"{base}/{c}")]
+        return [f"{base}/{c}" for c in self._committed_children(base, "batch-")]
 
     def ensure(self, name: str, schema: StructType | str) -> bool:
         """Create an empty append-only table if absent; True when it was created."""
@@ -112,10 +119,11 @@ class TableStore:
     def _snapshot_folders(self, name: str, committed: bool = True) -> dict[int, tuple[str, str | None]]:
         """Version -> (folder name, run tag) of each snapshot folder."""
         base = self.path(name)
+        names = self._committed_children(base, "v") if committed else self._children(base)
         found = {}
-        for c in self._children(base):
+        for c in names:
             m = _VERSION.match(c)
-            if m and (not committed or self._committed(f"{base}/{c}")):
+            if m:
                 found[int(m.group(1))] = (c, m.group(2))
         return found
 
