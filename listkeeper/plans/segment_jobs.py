@@ -8,7 +8,6 @@ from datetime import date, timedelta
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listkeeper.config import EXTRACT_SETTINGS, JobSettings
 from listkeeper.functions.emails import email_md5
