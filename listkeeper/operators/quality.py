@@ -140,3 +140,31 @@ def top_bounce_destinations(events: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.col("bounces").desc(), F.col("destination").asc()).limit(k)
     order = Window.orderBy(F.col("bounces").desc(), F.col("destination").asc())
     return top.select("destination", "bounces", F.row_number().over(order).alias("rank"))
+
+
+def bounce_codes_by_day(events: DataFrame) -> DataFrame:
+    """Per event day and bounce code: events (copies once) and distinct normalised destinations."""
+    one = events.dropDuplicates(["event_id"])
+    return (one.groupBy(F.to_date("event_ts").alias("event_date"), "bounce_code")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.countDistinct(normalize_email("destination")).alias("destinations")))
+
+
+def suppression_overlap(segments: DataFrame, catalog: Sequence[Newsletter],
+                        ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    """Per newsletter and ledger: addresses with the newsletter flag set that the ledger lists.
+
+    Shows how much of each audience a ledger suppresses, or would suppress if
+    applied; every (newsletter, ledger) pair is reported, zero included.
+    """
+    entries = F.array(*[F.when(F.col(n.flag).eqNullSafe(True), F.lit(n.name)) for n in catalog])
+    flagged = segments.select("email", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("newsletter"))
+    listed = reduce(DataFrame.unionByName, [
+        df.select("email").where(F.col("email").isNotNull()).distinct().withColumn("ledger", F.lit(name))
+        for name, df in ledgers.items()])
+    counts = flagged.join(listed, "email").groupBy("newsletter", "ledger").agg(
+        F.countDistinct("email").alias("addresses"))
+    pairs = segments.sparkSession.createDataFrame(
+        [(n.name, name) for n in catalog for name in ledgers], "newsletter string, ledger string")
+    return pairs.join(counts, ["newsletter", "ledger"], "left").select(
+        "newsletter", "ledger", F.coalesce(F.col("addresses"), F.lit(0)).cast("bigint").alias("addresses"))

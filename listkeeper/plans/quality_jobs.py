@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from listkeeper.config import EXTRACT_SETTINGS
 from listkeeper.operators.quality import (
     approx_audience_sizes,
+    bounce_codes_by_day,
     approx_bounce_destinations_by_day,
     contact_email_quality,
     contact_quarantine,
     event_duplicates,
     late_events,
     national_id_quality,
+    suppression_overlap,
     top_bounce_destinations,
 )
+from listkeeper.plans.ledger_jobs import (
+    DNC_LEDGER_UPDATE_SQL,
+    HARDBOUNCE_LEDGER_UPDATE_SQL,
+    UNSUBSCRIBE_LEDGER_UPDATE_SQL,
+    grown_ledgers,
+)
 from listkeeper.plans.state import new_store
 from listkeeper.session import use_utc
 from listkeeper.sources.tables import SourceTables
@@ -77,6 +85,18 @@ def top_bounce_destinations_job(spark: SparkSession, tables_dir: str, k: int = 2
     return top_bounce_destinations(_src(spark, tables_dir).hardbounce_events, k)
 
 
+def bounce_codes_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard bounces per event day and bounce code, with distinct destinations."""
+    return bounce_codes_by_day(_src(spark, tables_dir).hardbounce_events)
+
+
+def suppression_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many flagged addresses of each newsletter each updated ledger lists."""
+    src = _src(spark, tables_dir)
+    ledgers = grown_ledgers(src, EXTRACT_SETTINGS)
+    return suppression_overlap(src.segments, EXTRACT_SETTINGS.catalog, ledgers)
+
+
 # --- The same results restated in plain SQL (DuckDB) -------------------------
 
 _PROBLEM = r"""
@@ -147,3 +167,26 @@ FROM (SELECT lower(trim(destination, ' ')) AS destination, count(*) AS bounces
       FROM (SELECT DISTINCT * FROM hardbounce_events) WHERE destination IS NOT NULL GROUP BY 1)
 ORDER BY bounces DESC, destination LIMIT 20
 """
+
+BOUNCE_CODES_BY_DAY_SQL = """
+SELECT CAST(event_ts AS DATE) AS event_date, bounce_code, count(*) AS events,
+       count(DISTINCT lower(trim(destination, ' '))) AS destinations
+FROM (SELECT DISTINCT * FROM hardbounce_events) GROUP BY 1, 2
+"""
+
+_FLAGGED = " UNION ALL ".join(
+    f"SELECT email, '{n.name}' AS newsletter FROM segments WHERE {n.flag} IS TRUE"
+    for n in EXTRACT_SETTINGS.catalog)
+
+SUPPRESSION_OVERLAP_SQL = f"""
+WITH f AS ({_FLAGGED}),
+l AS (SELECT DISTINCT 'unsubscribe' AS ledger, email FROM ({UNSUBSCRIBE_LEDGER_UPDATE_SQL})
+      UNION SELECT DISTINCT 'hardbounce', email FROM ({HARDBOUNCE_LEDGER_UPDATE_SQL})
+      UNION SELECT DISTINCT 'dnc', email FROM ({DNC_LEDGER_UPDATE_SQL})),
+pairs(newsletter, ledger) AS (VALUES {", ".join(
+    f"('{n.name}', '{g}')" for n in EXTRACT_SETTINGS.catalog for g in ("unsubscribe", "hardbounce", "dnc"))})
+SELECT p.newsletter, p.ledger, count(DISTINCT f.email) AS addresses
+FROM pairs p LEFT JOIN l ON l.ledger = p.ledger
+LEFT JOIN f ON f.newsletter = p.newsletter AND f.email = l.email
+GROUP BY 1, 2
+"""

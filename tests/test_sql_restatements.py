@@ -79,6 +79,8 @@ CASES = {
     "late_events": (Q.late_events_job, Q.LATE_EVENTS_SQL),
     "national_id_quality": (Q.national_id_quality_job, Q.NATIONAL_ID_QUALITY_SQL),
     "top_bounce_destinations": (Q.top_bounce_destinations_job, Q.TOP_BOUNCE_DESTINATIONS_SQL),
+    "bounce_codes_by_day": (Q.bounce_codes_by_day_job, Q.BOUNCE_CODES_BY_DAY_SQL),
+    "suppression_overlap": (Q.suppression_overlap_job, Q.SUPPRESSION_OVERLAP_SQL),
 }
 
 
@@ -91,7 +93,8 @@ def test_matches_sql_restatement(spark, name):
 
 @pytest.mark.parametrize("name", ["segment_refresh", "members", "hardbounce_ledger_update",
                                   "newsletter_endpoints", "contact_email_quality",
-                                  "national_id_quality", "late_events", "top_bounce_destinations"])
+                                  "national_id_quality", "late_events", "top_bounce_destinations",
+                                  "bounce_codes_by_day", "suppression_overlap"])
 def test_matches_sql_restatement_on_odd_rows(spark, name):
     """The odd copy of the tables has nulls, repeated rows and repeated keys."""
     job, sql = CASES[name]
