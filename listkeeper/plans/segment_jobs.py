@@ -40,6 +40,7 @@ from listkeeper.plans.ledger_jobs import (
     grown_ledgers,
     update_ledgers,
 )
+from listkeeper.plans.concurrency import run_together
 from listkeeper.plans.state import REGISTRY, SEGMENTS, bootstrap, new_store
 from listkeeper.session import fresh_run_dir, use_utc
 from listkeeper.sinks.files import export_csv
@@ -98,8 +99,6 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
     if first_run is None:
         registry = store.read_snapshot(REGISTRY) if registry is None else registry
         first_run = is_first_run(registry, settings)
-    updates = update_ledgers(sink, src, settings, LEDGERS, sheet)
-    after = {name: u.result for name, u in updates.items()}
     prior = sink.read_snapshot(SEGMENTS)
     aud = Audiences.from_sources(src, settings.run, settings.codes, settings.products,
                                  prior_segments=prior)
@@ -107,8 +106,14 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
         aud.facts = facts
     # Holders, beneficiaries and payers each read the live lines; writing them
     # once (a narrow table) saves rescanning and reshuffling lines and contracts.
-    aud.live_any = sink.stage("live_lines", aud.live_any.select(
-        "header_id", "partner_id", "national_id", "_a"))[0]
+    # That write and the ledger updates are independent, so they run side by side.
+    done = run_together({
+        "ledgers": lambda: update_ledgers(sink, src, settings, LEDGERS, sheet),
+        "live": lambda: sink.stage("live_lines", aud.live_any.select(
+            "header_id", "partner_id", "national_id", "_a"))[0],
+    })
+    after = {name: u.result for name, u in done["ledgers"].items()}
+    aud.live_any = done["live"]
     return sink.write_snapshot(SEGMENTS, refreshed_segments(prior, aud, after, settings, first_run), tag)
 
 
