@@ -25,6 +25,10 @@ def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                mode: str = "overwrite") -> None:
     """Write headed CSV; with ``partition_by`` each partition is replaced on its own."""
     writer = df.write.options(**CSV_OPTIONS).mode(mode)
+    if len(df.columns) == 1:
+        # A one-field line of spaces would read back as a blank line, which CSV
+        # readers skip; quoting every field keeps such a value.
+        writer = writer.option("quoteAll", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -7,6 +7,8 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql.types import StringType, StructField, StructType
 
 from listkeeper.operators.ledgers import (
@@ -142,3 +144,18 @@ def test_incremental_update_equals_a_full_update(spark):
     assert not again.wrote
     want = grown_ledger(src.prior_ledger("unsubscribe"), unsubscribe_candidates(events))
     assert emails(stored_ledger(store, "unsubscribe")) == emails(want)
+
+
+text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00\r"),
+               max_size=12)
+
+
+@settings(max_examples=10, deadline=None)
+@given(values=st.lists(text, min_size=1, max_size=8))
+def test_csv_round_trip_property(spark, values):
+    one_line = [v.replace("\n", " ") for v in values]
+    for rows, multi in ((one_line, False), (values, True)):
+        folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t")
+        export_csv(spark.createDataFrame([(v,) for v in rows], "email string"), folder)
+        got = sorted(r.email for r in load_csv(spark, folder, SCHEMA, multi_line=multi).collect())
+        assert got == sorted(rows)
