@@ -159,3 +159,20 @@ def test_csv_round_trip_property(spark, values):
         export_csv(spark.createDataFrame([(v,) for v in rows], "email string"), folder)
         got = sorted(r.email for r in load_csv(spark, folder, SCHEMA, multi_line=multi).collect())
         assert got == sorted(rows)
+
+
+address = st.sampled_from(["a@x.org", "A@x.org", " a@x.org", "b@x.org", "", "c@y.org"])
+
+
+@settings(max_examples=8, deadline=None)
+@given(prior=st.sets(address), new=st.lists(address, max_size=8))
+def test_ledger_update_property(spark, prior, new):
+    store = fresh_store(spark)
+    store.append(ledger_table("dnc"), spark.createDataFrame([(e,) for e in sorted(prior)], "email string"))
+    cands = spark.createDataFrame([(e,) for e in new], "email string").distinct()
+    first = update_ledger(store, "dnc", cands)
+    second = update_ledger(store, "dnc", cands)
+    stored = [r.email for r in stored_ledger(store, "dnc").collect()]
+    assert sorted(stored) == sorted(set(prior) | set(new))          # grows by exactly the new values
+    assert first.wrote == bool(set(new) - set(prior)) and not second.wrote
+    assert sorted(e for e, n in first.result.collect() if n) == sorted(set(new) - set(prior))
