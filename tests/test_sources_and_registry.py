@@ -139,3 +139,21 @@ def test_upsert_by_key(spark):
     updates = spark.createDataFrame([("b", 20, "yy"), ("c", 30, "zz")], "k string, v int, w string")
     got = sorted(map(tuple, upsert_by_key(target, updates, "k", ["v"]).collect()))
     assert got == [("a", 1, "x"), ("b", 20, "y"), ("c", 30, "zz")]
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    import pytest
+    from listkeeper.sources.warehouse import read_query
+    with pytest.raises(ValueError):
+        read_query(spark, "jdbc:none://nowhere", "SELECT 1", partition_column="id", num_partitions=4)
+
+
+def test_run_together_returns_by_name_and_reraises():
+    import pytest
+    from listkeeper.plans.concurrency import run_together
+    assert run_together({"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
+
+    def boom():
+        raise RuntimeError("write failed")
+    with pytest.raises(RuntimeError):
+        run_together({"ok": lambda: 1, "bad": boom})
