@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--store", required=True, help="folder holding the job's state")
     parser.add_argument("--run-ts", default=None, help="the run's instant, ISO 8601 (default: now)")
     parser.add_argument("--tz", default="America/Santiago")
-    parser.add_argument("--test", action="store_true", help="write only to _test twins")
+    parser.add_argument("--test", action="store_true", help="daily: write only to the _test twins; bootstrap: also seed those twins")
     parser.add_argument("--sheets", default=None,
                         help="folder of .xlsx workbooks holding the do-not-contact sheet")
     parser.add_argument("--sheet-name", default="Correos")

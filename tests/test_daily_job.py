@@ -126,3 +126,14 @@ def test_incremental_ledgers_give_the_same_segments(spark):
     right = inc.read_snapshot(SEGMENTS, b.segments_version)
     assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
     assert inc.has_snapshot("arrivals_hardbounce") and inc.has_snapshot("arrivals_unsubscribe")
+
+
+def test_command_line_runs_once_a_day(spark):
+    from listkeeper.__main__ import main
+    store = tempfile.mkdtemp(prefix="cli-")
+    tables = tables_dir("sf0.001")
+    assert main(["bootstrap", "--tables", tables, "--store", store, "--test"]) == 0
+    run = ["daily", "--tables", tables, "--store", store, "--run-ts", "2024-01-31T08:20:00Z"]
+    assert main(run) == 0
+    assert main(run) == 1          # already done today: the gate refuses
+    assert main(run + ["--test"]) == 0
