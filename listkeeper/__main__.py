@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from listkeeper.config import EXTRACT_SETTINGS, RunContext
+from listkeeper.config import EXTRACT_SETTINGS, RunContext, only_newsletters, with_file
 from listkeeper.plans.daily import run_daily, run_summary
 from listkeeper.plans.state import bootstrap
 from listkeeper.session import build_session, use_utc
@@ -29,13 +29,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--store", required=True, help="folder holding the job's state")
     parser.add_argument("--run-ts", default=None, help="the run's instant, ISO 8601 (default: now)")
     parser.add_argument("--tz", default="America/Santiago")
-    parser.add_argument("--test", action="store_true", help="daily: write only to the _test twins; bootstrap: also seed those twins")
+    parser.add_argument("--test", action="store_true", help="write only to _test twins, copied from the live tables first")
     parser.add_argument("--sheets", default=None,
                         help="folder of .xlsx workbooks holding the do-not-contact sheet")
     parser.add_argument("--sheet-name", default="Correos")
     parser.add_argument("--sheet-column", default="Correo")
-    parser.add_argument("--incremental", action="store_true",
-                        help="read only events that arrived since the last run into the ledgers")
+    parser.add_argument("--settings", default=None, help="JSON file with the job's own settings, see the README")
+    parser.add_argument("--newsletters", default=None, help="comma-separated names: send only these")
+    parser.add_argument("--unsubscribes-suppress", action="store_true",
+                        help="leave out everyone on the unsubscribe ledger")
     args = parser.parse_args(argv)
 
     spark = build_session("listkeeper")
@@ -43,13 +45,19 @@ def main(argv: list[str] | None = None) -> int:
     src = SourceTables(spark, args.tables)
     store = TableStore(spark, args.store)
     if args.command == "bootstrap":
-        bootstrap(store, src, twins=args.test)
+        bootstrap(store, src)
         return 0
     if args.run_ts:
         run = RunContext.at(args.run_ts, args.tz)
     else:
         run = RunContext(datetime.now(timezone.utc), args.tz)
-    settings = replace(EXTRACT_SETTINGS, run=run, test=args.test, incremental_ledgers=args.incremental)
+    settings = replace(EXTRACT_SETTINGS, run=run, test=args.test)
+    if args.settings:
+        settings = with_file(settings, args.settings)
+    if args.unsubscribes_suppress:
+        settings = replace(settings, unsubscribes_suppress=True)
+    if args.newsletters:
+        settings = only_newsletters(settings, args.newsletters.split(","))
     sheet = None
     if args.sheets:
         sheet = scan_sheets(spark, args.sheets, args.sheet_name, [args.sheet_column]).select(

@@ -6,7 +6,9 @@ different subscription system only needs a different ``Codes``/``Products``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -131,9 +133,35 @@ class JobSettings:
     admit_secondary: bool = False
     unsubscribes_suppress: bool = False
     suppress_editorial: bool = False
-    incremental_ledgers: bool = False
 
 
 # The run described by the bundled extract: 2024-01-31 at 05:20 in Santiago.
 EXTRACT_RUN = RunContext.at("2024-01-31T08:20:00Z")
 EXTRACT_SETTINGS = JobSettings(run=EXTRACT_RUN)
+
+
+def with_file(settings: JobSettings, path: str) -> JobSettings:
+    """``settings`` with what a JSON file states.
+
+    Keys: ``catalog`` (a list of newsletters), ``products`` and ``codes`` (only
+    the values that differ), ``hardbounce_since`` (a wall-clock time) and any
+    true-or-false setting. An unknown key is an error.
+    """
+    with open(path, encoding="utf-8") as file:
+        given = json.load(file)
+    if "catalog" in given:
+        given["catalog"] = tuple(Newsletter(**item) for item in given["catalog"])
+    for name in ("products", "codes"):
+        if name in given:
+            given[name] = replace(getattr(settings, name), **given[name])
+    if "hardbounce_since" in given:
+        given["hardbounce_since"] = datetime.fromisoformat(given["hardbounce_since"])
+    return replace(settings, **given)
+
+
+def only_newsletters(settings: JobSettings, names: Sequence[str]) -> JobSettings:
+    """``settings`` with the catalog cut down to the named newsletters."""
+    known = {n.name: n for n in settings.catalog}
+    if missing := [n for n in names if n not in known]:
+        raise ValueError(f"not in the catalog: {', '.join(missing)}")
+    return replace(settings, catalog=tuple(known[n] for n in names))

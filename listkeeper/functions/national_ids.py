@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Body of 1-9 digits, a dash, then a digit or upper-case K.
-NATIONAL_ID_PATTERN = r"^[0-9]{1,9}-[0-9K]$"
+NATIONAL_ID_PATTERN = r"^[0-9]{1,9}-[0-9K]\z"
 
 
 def expected_check_digit(national_id: Column) -> Column:

@@ -6,6 +6,8 @@ session time zone, so a job computes the same days wherever it runs.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +56,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (floor)."""
     micros = F.unix_micros(_c(end)) - F.unix_micros(_c(start))
     return F.floor(micros / 1_000_000)
+
+
+def wall_clock(moment: datetime) -> Column:
+    """A time without zone as a literal that no machine or session zone shifts."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -122,10 +122,9 @@ def segment_definitions(spark: SparkSession, catalog: Sequence[Newsletter], edit
 def resolve_segments(endpoints: DataFrame, definitions: DataFrame) -> DataFrame:
     """Members of each segment: the app's endpoints carrying the segment's current batch id.
 
-    Definitions hold one row per configured newsletter, so they are broadcast;
-    endpoints of earlier batches simply find no definition.
+    Endpoints of earlier batches simply find no definition.
     """
-    defs = F.broadcast(definitions.select("app_id", "segment_id", "include_id"))
+    defs = definitions.select("app_id", "segment_id", "include_id")
     return endpoints.join(defs, ["app_id", "include_id"], "inner").select(
         "app_id", "segment_id", F.col("address").alias("Address"))
 

@@ -15,7 +15,7 @@ drops empty results) so padded addresses can match the audiences.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 from typing import Callable
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listkeeper.functions.emails import lower_email, normalize_email
+from listkeeper.functions.times import wall_clock
 from listkeeper.sinks.store import TableStore
 
 LEDGER_SCHEMA = "email string"
@@ -49,16 +50,16 @@ def unsubscribe_candidates(events: DataFrame, trim: bool = False,
                            until: datetime | None = None) -> DataFrame:
     """Distinct lower-cased destinations of unsubscribe events (optionally before ``until``)."""
     if until is not None:
-        events = events.where(F.col("event_ts") < F.lit(until))
+        events = events.where(F.col("event_ts") < wall_clock(until))
     return _addresses(events, "destination", trim)
 
 
 def hardbounce_candidates(events: DataFrame, since: datetime, trim: bool = False,
                           until: datetime | None = None) -> DataFrame:
     """Distinct lower-cased destinations that bounced at or after ``since`` (wall clock)."""
-    cond = F.col("event_ts") >= F.lit(since)
+    cond = F.col("event_ts") >= wall_clock(since)
     if until is not None:
-        cond = cond & (F.col("event_ts") < F.lit(until))
+        cond = cond & (F.col("event_ts") < wall_clock(until))
     return _addresses(events.where(cond), "destination", trim)
 
 
@@ -90,16 +91,14 @@ class LedgerUpdate:
             self.added.select("email", F.lit(True).alias("is_new")))
 
 
-def update_ledger(store: TableStore, ledger: str, candidates: DataFrame,
-                  label: str | None = None) -> LedgerUpdate:
+def update_ledger(store: TableStore, ledger: str, candidates: DataFrame) -> LedgerUpdate:
     """Append the candidates not yet listed; skip the write when nothing is new.
 
     The delta is computed against the ledger as committed right now and
     staged (written and counted in one job) before the append, so the prior
     state and the delta both stay fixed while the ledger grows, and an empty
     delta costs no write to the ledger. Rerunning with
-    the same input adds nothing. A ``label`` names the batch folder, so a
-    retried micro-batch rewrites its own attempt rather than adding another.
+    the same input adds nothing.
     """
     table = ledger_table(ledger)
     store.ensure(table, LEDGER_SCHEMA)
@@ -110,46 +109,10 @@ def update_ledger(store: TableStore, ledger: str, candidates: DataFrame,
     if wrote:
         # One file per ROWS_PER_FILE addresses: a day's delta is small, so do not
         # spread it over every shuffle partition as a crowd of tiny files.
-        store.append(table, added.coalesce(rows // ROWS_PER_FILE + 1), label)
+        store.append(table, added.coalesce(rows // ROWS_PER_FILE + 1))
     return LedgerUpdate(ledger, prior, added, wrote)
 
 
-def watermark_table(ledger: str) -> str:
-    return f"arrivals_{ledger}"
-
-
-def read_watermark(store: TableStore, ledger: str) -> datetime | None:
-    """The latest arrival time already folded into ``ledger`` (None before the first run)."""
-    if not store.has_snapshot(watermark_table(ledger)):
-        return None
-    return store.read_snapshot(watermark_table(ledger)).first()["loaded_at"]
-
-
-def update_ledger_incremental(store: TableStore, ledger: str, events: DataFrame,
-                              candidates: Callable[[DataFrame], DataFrame],
-                              margin: timedelta = timedelta(days=1),
-                              arrival: str = "loaded_at") -> LedgerUpdate:
-    """Grow ``ledger`` from the events that arrived since the last run only.
-
-    Events with ``arrival`` later than the stored watermark minus ``margin``
-    are read (Parquet statistics let the scan skip older row groups or
-    partitions), folded in like a full update, and the watermark advances to
-    the latest arrival seen before the update started. The margin re-reads a
-    slice that a late-committed load could have landed in; the anti-join makes
-    re-reading harmless. The watermark is written after the ledger, so a stop
-    between the two only re-reads that slice.
-    """
-    mark = read_watermark(store, ledger)
-    fresh = events if mark is None else events.where(F.col(arrival) > F.lit(mark - margin))
-    latest = fresh.agg(F.max(arrival)).first()[0]
-    update = update_ledger(store, ledger, candidates(fresh))
-    if latest is not None and (mark is None or latest > mark):
-        schema = f"{arrival} timestamp" if arrival == "loaded_at" else "loaded_at timestamp"
-        store.write_snapshot(watermark_table(ledger),
-                             store.spark.createDataFrame([(latest,)], schema))
-    return update
-
-
 def stored_ledger(store: TableStore, ledger: str) -> DataFrame:
     return store.read_all(ledger_table(ledger), LEDGER_SCHEMA)
 

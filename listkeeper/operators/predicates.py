@@ -102,7 +102,7 @@ def exclude_keys(df: DataFrame, key: str, keys: DataFrame, keys_col: str = "emai
     a shuffled anti-join, never a broadcast of an unbounded key set.
     """
     nonnull = distinct_keys(keys, keys_col, key)
-    kept = df.join(nonnull, key, "left_anti")
+    kept = df.join(nonnull, key, "left_anti").select(df.columns)
     if not null_aware:
         return kept
     if not keys.where(F.col(keys_col).isNull()).isEmpty():

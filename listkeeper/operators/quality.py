@@ -32,7 +32,7 @@ APPROX_RSD = 0.02
 def email_problem(email: Column) -> Column:
     """First defect of an address: null, empty, no_at, multiple_at, comma,
     inner_space, padded, case, else ok (spaces and tabs count as padding)."""
-    stripped = F.regexp_replace(email, r"^[ \t]+|[ \t]+$", "")
+    stripped = F.regexp_replace(email, r"^[ \t]+|[ \t]+\z", "")
     at_count = F.length(email) - F.length(F.regexp_replace(email, "@", ""))
     return (
         F.when(email.isNull(), F.lit("null"))
@@ -92,15 +92,15 @@ def late_events(logs: Mapping[str, DataFrame], threshold_hours: float = 24.0) ->
     """
     parts = []
     for name, df in logs.items():
-        one = df.dropDuplicates(["event_id"])
         delay = (F.unix_micros(F.col("loaded_at"))
                  - F.unix_micros(F.col("event_ts").cast("timestamp"))) / F.lit(3_600_000_000.0)
-        parts.append(one.select(F.lit(name).alias("source"),
-                                F.to_date("loaded_at").alias("arrival_date"),
-                                delay.alias("delay_hours")))
+        # Copies of an event are identical, so the few late ones are picked before copies are.
+        late = df.where(delay > threshold_hours).dropDuplicates(["event_id"])
+        parts.append(late.select(F.lit(name).alias("source"),
+                                 F.to_date("loaded_at").alias("arrival_date"),
+                                 delay.alias("delay_hours")))
     rows = reduce(DataFrame.unionByName, parts)
-    return (rows.where(F.col("delay_hours") > threshold_hours)
-            .groupBy("source", "arrival_date")
+    return (rows.groupBy("source", "arrival_date")
             .agg(F.count(F.lit(1)).alias("late_rows"), F.max("delay_hours").alias("max_delay_hours")))
 
 

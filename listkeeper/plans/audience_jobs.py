@@ -139,41 +139,9 @@ def audience_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- The same audiences restated in plain SQL (DuckDB; views named after the tables) ---
 
-_SUBSCRIBER_SQL = """
-SELECT DISTINCT lower(trim(c.email, ' ')) AS email
-FROM contacts c
-JOIN partners p ON c.partner_id = p.id
-JOIN sub_lines l ON c.partner_id = l.partner_id
-JOIN sub_headers h ON l.header_id = h.id
-WHERE c.email <> '' AND c.email LIKE '%@%'
-  AND c.active = 'Y' AND c.is_default = 'Y' AND c.contact_type = '03'
-  AND p.person_type IN ('N', 'M')
-  AND l.product LIKE '{product}'
-  AND h.state = 'CO' AND h.status = 'ACTIVE' AND h.sub_type <> 'EXCLUDED'
-  {extra}
-"""
 
 _RAW_BLOCK = "AND c.email NOT IN (SELECT email FROM address_blocks WHERE email IS NOT NULL)"
 
-ACTIVE_SUBSCRIBERS_SQL = _SUBSCRIBER_SQL.format(product="%DIGITAL%", extra=_RAW_BLOCK)
-
-ACTIVE_SUBSCRIBERS_NORMALIZED_MATCH_SQL = _SUBSCRIBER_SQL.format(
-    product="%DIGITAL%",
-    extra="AND lower(trim(c.email, ' ')) NOT IN (SELECT lower(trim(email, ' ')) FROM address_blocks"
-          " WHERE email IS NOT NULL)")
-
-NEW_SUBSCRIBERS_SQL = _SUBSCRIBER_SQL.format(
-    product="%DIGITAL%", extra="AND CAST(h.activated_on AS DATE) = DATE '2024-01-30' " + _RAW_BLOCK)
-
-NEW_SUBSCRIBERS_SINCE_SQL = _SUBSCRIBER_SQL.format(
-    product="%DIGITAL%",
-    extra="AND CAST(h.activated_on AS DATE) BETWEEN DATE '2024-01-25' AND DATE '2024-01-30' "
-          + _RAW_BLOCK)
-
-SECONDARY_SUBSCRIBERS_SQL = _SUBSCRIBER_SQL.format(product="%PRINT%", extra="")
-
-NEW_SECONDARY_SUBSCRIBERS_SQL = _SUBSCRIBER_SQL.format(
-    product="%PRINT%", extra="AND l.valid_from = DATE '2024-01-30'")
 
 _LIVE_SQL = """
 SELECT l.* FROM sub_lines l JOIN sub_headers h ON l.header_id = h.id
@@ -213,17 +181,6 @@ WHERE p.person_type IN ('N', 'M') AND p.national_id IS NOT NULL
 
 MEMBER_IDS_SQL = f"({HOLDERS_SQL}) UNION ({BENEFICIARIES_SQL}) UNION ({PAYERS_SQL})"
 
-MEMBERS_SQL = f"""
-SELECT DISTINCT lower(trim(c.email, ' ')) AS email
-FROM contacts c
-WHERE c.active = 'Y' AND c.is_default = 'Y' AND c.contact_type = '03'
-  AND c.email LIKE '%@%' AND c.email NOT LIKE '% %' AND c.email NOT LIKE '%,%'
-  AND c.national_id IN ({MEMBER_IDS_SQL})
-  AND lower(trim(c.email, ' ')) NOT IN (
-      SELECT email FROM address_blocks WHERE email IS NOT NULL
-      UNION
-      SELECT email FROM segments WHERE benefit_active = false AND benefit_date IS NOT NULL)
-"""
 
 MEMBER_BRANCHES_SQL = f"""
 WITH h AS ({HOLDERS_SQL}), b AS ({BENEFICIARIES_SQL}), p AS ({PAYERS_SQL}),
@@ -247,19 +204,3 @@ NULL_AWARE_EXCLUSION_SQL = """
 SELECT contact_id, email FROM contacts
 WHERE email IS NOT NULL AND email NOT IN (SELECT email FROM address_blocks)
 """
-
-BLOCKED_IN_SUBSCRIBERS_SQL = f"""
-SELECT email FROM ({ACTIVE_SUBSCRIBERS_SQL})
-WHERE email IN (SELECT lower(trim(email, ' ')) FROM address_blocks WHERE email IS NOT NULL)
-"""
-
-AUDIENCE_SIZES_SQL = f"""
-SELECT 'active_subscribers' AS audience, count(*) AS size FROM ({ACTIVE_SUBSCRIBERS_SQL})
-UNION ALL SELECT 'new_subscribers', count(*) FROM ({NEW_SUBSCRIBERS_SQL})
-UNION ALL SELECT 'secondary_subscribers', count(*) FROM ({SECONDARY_SUBSCRIBERS_SQL})
-UNION ALL SELECT 'new_secondary_subscribers', count(*) FROM ({NEW_SECONDARY_SUBSCRIBERS_SQL})
-UNION ALL SELECT 'holders', count(*) FROM ({HOLDERS_SQL})
-UNION ALL SELECT 'beneficiaries', count(*) FROM ({BENEFICIARIES_SQL})
-UNION ALL SELECT 'payers', count(*) FROM ({PAYERS_SQL})
-UNION ALL SELECT 'members', count(*) FROM ({MEMBERS_SQL})
-"""

@@ -5,11 +5,11 @@ the ledgers; store the refreshed segment table; publish endpoint batches;
 repoint the campaign segments; record the run. The registry is written last,
 so a run that fails anywhere is not marked done and simply runs again: the
 ledgers add nothing twice, a segment snapshot already stored for this run
-day is reused rather than refreshed a second time, and republishing a batch
-replaces it.
+day only gains suppressions listed since, and republishing a batch replaces
+it.
 
 In test mode the gate's once-a-day check is skipped and every write goes to a
-``_test`` twin seeded from the live state; the live tables and the registry
+``_test`` twin copied from the live state; the live tables and the registry
 are not touched.
 """
 
@@ -28,7 +28,7 @@ from listkeeper.operators.audiences import Audiences
 from listkeeper.operators.ledgers import LEDGERS, stored_ledger
 from listkeeper.operators.registry import gate_verdict, record_run
 from listkeeper.plans.export_jobs import publish
-from listkeeper.plans.segment_jobs import refresh_and_store, replay_sql
+from listkeeper.plans.segment_jobs import refresh_and_store
 from listkeeper.plans.state import (
     DEFINITIONS,
     ENDPOINTS,
@@ -95,7 +95,7 @@ def run_summary(store: TableStore, result: DailyRun, settings: JobSettings) -> D
             F.lit("segments").alias("step"), F.lit("rows").alias("item"), F.col("count").alias("rows")))
         endpoints = read_endpoints(spark, sink.path(ENDPOINTS))
         defs = sink.read_snapshot(DEFINITIONS).select("app_id", F.col("include_id").alias("batch"))
-        parts.append(endpoints.join(F.broadcast(defs), ["app_id", "batch"]).groupBy("app_id").count()
+        parts.append(endpoints.join(defs, ["app_id", "batch"]).groupBy("app_id").count()
                      .select(F.lit("export").alias("step"), F.col("app_id").alias("item"),
                              F.col("count").alias("rows")))
         parts.append(store.read_snapshot(REGISTRY).where(F.col("name") == settings.job_name)
@@ -120,7 +120,7 @@ def segment_refresh_test_mode(spark: SparkSession, tables_dir: str) -> DataFrame
     settings = replace(EXTRACT_SETTINGS, test=True)
     src = SourceTables(spark, tables_dir)
     store = new_store(spark, "daily-test")
-    bootstrap(store, src, twins=True)
+    bootstrap(store, src)
     result = run_daily(store, src, settings)
     return store.for_test().read_snapshot(SEGMENTS, result.segments_version)
 
@@ -157,6 +157,3 @@ def multi_day_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     bootstrap(store, src)
     versions = replay_days(store, src, EXTRACT_SETTINGS, date(2024, 1, 25), date(2024, 1, 31))
     return store.read_snapshot(SEGMENTS, versions[-1])
-
-
-MULTI_DAY_REPLAY_SQL = replay_sql(date(2024, 1, 25), date(2024, 1, 31))

@@ -16,7 +16,7 @@ from listkeeper.operators.exports import (
 )
 from listkeeper.operators.ledgers import UNSUBSCRIBE
 from listkeeper.operators.registry import upsert_by_key
-from listkeeper.plans.audience_jobs import ACTIVE_SUBSCRIBERS_SQL, audiences_for
+from listkeeper.plans.audience_jobs import audiences_for
 from listkeeper.plans.ledger_jobs import UNSUBSCRIBE_LEDGER_UPDATE_SQL, grown_ledgers
 from listkeeper.plans.state import DEFINITIONS, ENDPOINTS, new_store
 from listkeeper.sinks.endpoints import publish_endpoints, read_endpoints
@@ -80,7 +80,8 @@ def resolve_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def newsletter_export_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows exported per newsletter batch and for the editorial list."""
     s = EXTRACT_SETTINGS
-    rows = endpoints_job(spark, tables_dir).select("newsletter").unionByName(
+    src = SourceTables(spark, tables_dir)
+    rows = newsletter_audience(src.segments, s.catalog).select("newsletter").unionByName(
         editorial_job(spark, tables_dir).select("newsletter"))
     return export_sizes(rows, [n.name for n in s.catalog] + [s.editorial.name])
 
@@ -112,63 +113,8 @@ WHERE {flag} IS TRUE AND hardbounce IS NOT TRUE AND do_not_contact IS NOT TRUE
 NEWSLETTER_AUDIENCE_SQL = " UNION ALL ".join(
     _AUDIENCE.format(name=n.name, app=n.app_id, flag=n.flag) for n in EXTRACT_SETTINGS.catalog)
 
-NEWSLETTER_EXPORT_SIZES_SQL = f"""
-WITH a AS ({NEWSLETTER_AUDIENCE_SQL})
-SELECT n.batch, count(a.email) AS rows
-FROM (VALUES {", ".join(f"('{n.name}')" for n in EXTRACT_SETTINGS.catalog)}) n(batch)
-LEFT JOIN a ON a.newsletter = n.batch GROUP BY n.batch
-UNION ALL
-SELECT 'base', count(*) FROM ({ACTIVE_SUBSCRIBERS_SQL})
-"""
 
 UNSUBSCRIBED_IN_AUDIENCE_SQL = f"""
 SELECT newsletter, email FROM ({NEWSLETTER_AUDIENCE_SQL})
 WHERE email IN (SELECT email FROM ({UNSUBSCRIBE_LEDGER_UPDATE_SQL}))
 """
-
-SUPPRESSED_IN_EDITORIAL_SQL = f"""
-SELECT email FROM ({ACTIVE_SUBSCRIBERS_SQL})
-WHERE email IN (SELECT email FROM segments WHERE hardbounce IS TRUE OR do_not_contact IS TRUE)
-"""
-
-def resolve_segments_sql(settings: JobSettings = EXTRACT_SETTINGS) -> str:
-    parts = [f"""SELECT '{n.app_id}' AS app_id, '{n.segment_id}' AS segment_id, email AS "Address"
-FROM segments WHERE {n.flag} IS TRUE AND hardbounce IS NOT TRUE AND do_not_contact IS NOT TRUE"""
-             for n in settings.catalog]
-    parts.append(f"""SELECT '{settings.editorial.app_id}', '{settings.editorial.segment_id}', email
-FROM ({ACTIVE_SUBSCRIBERS_SQL})""")
-    return " UNION ALL ".join(parts)
-
-
-RESOLVE_SEGMENTS_SQL = resolve_segments_sql()
-
-
-def newsletter_endpoints_sql(settings: JobSettings = EXTRACT_SETTINGS) -> str:
-    b = settings.banners
-    audience = " UNION ALL ".join(
-        f"""SELECT '{n.name}' AS newsletter, '{n.app_id}' AS app_id, '{n.attribute}' AS attribute, email
-FROM segments WHERE {n.flag} IS TRUE AND hardbounce IS NOT TRUE AND do_not_contact IS NOT TRUE"""
-        for n in settings.catalog)
-    return f"""
-WITH A AS ({ACTIVE_SUBSCRIBERS_SQL}), aud AS ({audience})
-SELECT newsletter, app_id, 'EMAIL' AS channel_type, email AS address, md5(email) AS md5,
-       md5('{settings.run.utc_text}' || newsletter) AS include_id, attribute AS newsletter_attribute,
-       CASE WHEN email IN (SELECT email FROM A) THEN '{b.subscriber_img}' ELSE '{b.registered_img}' END
-         AS user_type_img,
-       CASE WHEN email IN (SELECT email FROM A) THEN '{b.subscriber_url}' ELSE '{b.registered_url}' END
-         AS user_type_url
-FROM aud
-"""
-
-
-def editorial_endpoints_sql(settings: JobSettings = EXTRACT_SETTINGS) -> str:
-    e = settings.editorial
-    return f"""
-SELECT '{e.name}' AS newsletter, '{e.app_id}' AS app_id, 'EMAIL' AS channel_type, email AS address,
-       md5(email) AS md5, md5('{settings.run.utc_text}' || '{e.name}') AS include_id
-FROM ({ACTIVE_SUBSCRIBERS_SQL})
-"""
-
-
-NEWSLETTER_ENDPOINTS_SQL = newsletter_endpoints_sql()
-EDITORIAL_ENDPOINTS_SQL = editorial_endpoints_sql()

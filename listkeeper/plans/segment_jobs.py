@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +26,6 @@ from listkeeper.operators.segments import (
     flags_to_int,
     mirror_rule,
 )
-from listkeeper.plans.audience_jobs import (
-    ACTIVE_SUBSCRIBERS_SQL,
-    MEMBERS_SQL,
-    NEW_SUBSCRIBERS_SQL,
-    SECONDARY_SUBSCRIBERS_SQL,
-)
 from listkeeper.plans.ledger_jobs import (
     DNC_LEDGER_UPDATE_SQL,
     HARDBOUNCE_LEDGER_UPDATE_SQL,
@@ -41,7 +34,7 @@ from listkeeper.plans.ledger_jobs import (
     update_ledgers,
 )
 from listkeeper.plans.concurrency import run_together
-from listkeeper.plans.state import REGISTRY, SEGMENTS, bootstrap, new_store
+from listkeeper.plans.state import REGISTRY, SEGMENTS, bootstrap, copy_live_to_twins, new_store
 from listkeeper.session import fresh_run_dir, use_utc
 from listkeeper.sinks.files import export_csv
 from listkeeper.sinks.store import TableStore
@@ -87,15 +80,21 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
 
     The prior snapshot stays readable until the new one is committed, and the
     members audience is computed against that prior snapshot. The snapshot is
-    tagged with the run; a retry of the same run finds its tag and reuses that
-    snapshot instead of applying the rules a second time (rows admitted late
-    in the first pass would otherwise be re-evaluated by the earlier rules).
+    tagged with the run. A retry of the same run finds its tag and does not
+    apply the rules a second time (rows admitted late in the first pass would
+    be re-evaluated by the earlier rules); it still grows the ledgers and
+    latches what they list by now. A test run starts from a fresh copy of the
+    live tables and always applies the rules.
     """
     sink = store.for_test() if settings.test else store
     tag = run_tag(settings)
-    latest = sink.latest_tag(SEGMENTS)
-    if latest is not None and latest[1] == tag:
-        return latest[0]
+    if settings.test:
+        copy_live_to_twins(store)
+    elif (latest := sink.latest_tag(SEGMENTS)) is not None and latest[1] == tag:
+        listed = {n: u.result for n, u in update_ledgers(sink, src, settings, LEDGERS, sheet).items()}
+        latched = apply_suppression(sink.read_snapshot(SEGMENTS, latest[0]), listed[HARDBOUNCE], listed[DNC],
+                                    listed[UNSUBSCRIBE] if settings.unsubscribes_suppress else None)
+        return sink.write_snapshot(SEGMENTS, latched, tag)
     if first_run is None:
         registry = store.read_snapshot(REGISTRY) if registry is None else registry
         first_run = is_first_run(registry, settings)
@@ -123,7 +122,7 @@ def run_refresh(spark: SparkSession, tables_dir: str, settings: JobSettings = EX
     use_utc(spark)
     src = SourceTables(spark, tables_dir, settings.codes)
     store = new_store(spark, "segment-refresh")
-    bootstrap(store, src, twins=settings.test)
+    bootstrap(store, src)
     version = refresh_and_store(store, src, settings, registry)
     sink = store.for_test() if settings.test else store
     return sink.read_snapshot(SEGMENTS, version)
@@ -192,7 +191,7 @@ def apply_suppression_with_unsubscribes(spark: SparkSession, tables_dir: str) ->
 
 def segment_csv_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refreshed table staged as headed CSV with flags as 1, 0 or empty, read back."""
-    encoded = flags_to_int(refreshed_extract(spark, tables_dir))
+    encoded = flags_to_int(run_refresh(spark, tables_dir))
     path = f"{fresh_run_dir(spark, 'segment-csv')}/segments"
     export_csv(encoded, path)
     return load_csv(spark, path, encoded.schema)
@@ -201,14 +200,20 @@ def segment_csv_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_flag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many addresses joined, left or kept each flag in today's refresh."""
     src = SourceTables(spark, tables_dir)
-    return flag_changes(src.segments, refreshed_extract(spark, tables_dir))
+    return flag_changes(src.segments, run_refresh(spark, tables_dir))
 
 
 def secondary_missing_from_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit: print subscribers with no row in the refreshed segment table."""
-    _, aud = _pure(spark, tables_dir)
-    after = refreshed_extract(spark, tables_dir).select("email")
-    return aud.secondary_subscribers.join(after, "email", "left_anti")
+    """Audit: print subscribers with no row in the refreshed segment table.
+
+    The refresh keeps every row and admits active subscribers and members, so
+    these three decide; events and ledgers never add or remove a row.
+    """
+    src, aud = _pure(spark, tables_dir)
+    missing = aud.secondary_subscribers
+    for present in (src.segments, aud.active_subscribers, aud.members):
+        missing = missing.join(present.select("email"), "email", "left_anti")
+    return missing
 
 
 def segment_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,82 +240,6 @@ _NULLS = ("NULL::BOOLEAN AS nl_optin, NULL::BOOLEAN AS nl_product_b, NULL::BOOLE
           "NULL::BOOLEAN AS benefit_active, NULL::DATE AS benefit_date")
 
 
-def refresh_sql(first_run: bool = False, admit_secondary: bool = False,
-                unsubscribes: bool = False) -> str:
-    optin_on = "TRUE" if first_run else "email IN (SELECT email FROM N)"
-    admit_b = (f"SELECT * FROM s2 UNION ALL SELECT email, {_NULLS} FROM B "
-               "WHERE email NOT IN (SELECT email FROM s2)") if admit_secondary else "SELECT * FROM s2"
-    dnc_sources = "SELECT email FROM D" + (" UNION SELECT email FROM U" if unsubscribes else "")
-    return f"""
-WITH A AS ({ACTIVE_SUBSCRIBERS_SQL}), N AS ({NEW_SUBSCRIBERS_SQL}), B AS ({SECONDARY_SUBSCRIBERS_SQL}),
-M AS ({MEMBERS_SQL}), H AS ({HARDBOUNCE_LEDGER_UPDATE_SQL}), D AS ({DNC_LEDGER_UPDATE_SQL}),
-U AS ({UNSUBSCRIBE_LEDGER_UPDATE_SQL}),
-s1 AS (SELECT email, nl_optin, nl_product_b, nl_members, hardbounce, do_not_contact,
-              benefit_active, benefit_date FROM segments
-       UNION ALL SELECT email, {_NULLS} FROM A WHERE email NOT IN (SELECT email FROM segments)),
-s2 AS (SELECT * REPLACE (CASE WHEN email NOT IN (SELECT email FROM A) THEN FALSE
-                              WHEN {optin_on} THEN TRUE ELSE nl_optin END AS nl_optin) FROM s1),
-s2b AS ({admit_b}),
-s3 AS (SELECT * REPLACE (email IN (SELECT email FROM B) AS nl_product_b) FROM s2b),
-s4 AS (SELECT * FROM s3 UNION ALL SELECT email, {_NULLS} FROM M WHERE email NOT IN (SELECT email FROM s3)),
-s5 AS (SELECT * REPLACE (email IN (SELECT email FROM M) AS nl_members) FROM s4)
-SELECT * REPLACE (
-  CASE WHEN email IN (SELECT email FROM H) THEN TRUE ELSE hardbounce END AS hardbounce,
-  CASE WHEN email IN ({dnc_sources}) THEN TRUE ELSE do_not_contact END AS do_not_contact)
-FROM s5
-"""
-
-
-def refresh_sql_on(day: date, prior: str) -> str:
-    """``refresh_sql()`` for run day ``day`` over the prior table ``prior``.
-
-    Bounces after ``day`` are not yet known on that day.
-    """
-    sql = refresh_sql()
-    sql = sql.replace("DATE '2024-01-31'", f"DATE '{day.isoformat()}'")
-    sql = sql.replace("DATE '2024-01-30'", f"DATE '{(day - timedelta(days=1)).isoformat()}'")
-    sql = sql.replace("AND event_ts >= TIMESTAMP '2024-01-20 00:00:00'",
-                      "AND event_ts >= TIMESTAMP '2024-01-20 00:00:00' "
-                      f"AND event_ts < TIMESTAMP '{(day + timedelta(days=1)).isoformat()} 00:00:00'")
-    return re.sub(r"\bsegments\b", prior, sql)
-
-
-def replay_sql(first: date, last: date) -> str:
-    """Daily refreshes from ``first`` to ``last``, each over the previous day's result."""
-    parts, prior, day = [], "segments", first
-    while day <= last:
-        name = f"day_{day.strftime('%Y%m%d')}"
-        parts.append(f"{name} AS MATERIALIZED ({refresh_sql_on(day, prior)})")
-        prior, day = name, day + timedelta(days=1)
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {prior}"
-
-
-SEGMENT_REFRESH_SQL = refresh_sql()
-SEGMENT_REFRESH_ADMIT_SECONDARY_SQL = refresh_sql(admit_secondary=True)
-
-ADMIT_NEW_KEYS_SQL = f"""
-SELECT email, nl_optin, nl_product_b, nl_members, hardbounce, do_not_contact, benefit_active,
-       benefit_date FROM segments
-UNION ALL
-SELECT email, {_NULLS} FROM ({ACTIVE_SUBSCRIBERS_SQL}) a
-WHERE email NOT IN (SELECT email FROM segments)
-"""
-
-OPTIN_RULE_SQL = f"""
-WITH A AS ({ACTIVE_SUBSCRIBERS_SQL}), N AS ({NEW_SUBSCRIBERS_SQL})
-SELECT * REPLACE (CASE WHEN email NOT IN (SELECT email FROM A) THEN FALSE
-                       WHEN email IN (SELECT email FROM N)
-                         OR NOT EXISTS (SELECT 1 FROM job_registry WHERE name = 'newsletters') THEN TRUE
-                       ELSE nl_optin END AS nl_optin)
-FROM ({ADMIT_NEW_KEYS_SQL})
-"""
-
-MIRROR_RULE_SQL = f"""
-SELECT * REPLACE (email IN (SELECT email FROM ({SECONDARY_SUBSCRIBERS_SQL})) AS nl_product_b)
-FROM segments
-"""
-
-
 def _suppression_sql(unsubscribes: bool) -> str:
     dnc = f"SELECT email FROM ({DNC_LEDGER_UPDATE_SQL})"
     if unsubscribes:
@@ -327,25 +256,6 @@ FROM segments
 APPLY_SUPPRESSION_SQL = _suppression_sql(False)
 APPLY_SUPPRESSION_WITH_UNSUBSCRIBES_SQL = _suppression_sql(True)
 
-SEGMENT_CSV_ENCODING_SQL = f"""
-SELECT email, nl_optin::INT AS nl_optin, nl_product_b::INT AS nl_product_b,
-       nl_members::INT AS nl_members, hardbounce::INT AS hardbounce,
-       do_not_contact::INT AS do_not_contact, benefit_active::INT AS benefit_active, benefit_date
-FROM ({SEGMENT_REFRESH_SQL})
-"""
-
-SEGMENT_FLAG_CHANGES_SQL = " UNION ALL ".join(
-    f"""SELECT '{f}' AS flag,
-  count(*) FILTER (WHERE a.{f} IS TRUE AND b.{f} IS NOT TRUE) AS joined,
-  count(*) FILTER (WHERE b.{f} IS TRUE AND a.{f} IS NOT TRUE) AS "left",
-  count(*) FILTER (WHERE b.{f} IS TRUE AND a.{f} IS TRUE) AS kept
-FROM segments b FULL OUTER JOIN ({SEGMENT_REFRESH_SQL}) a ON a.email = b.email"""
-    for f in ("nl_optin", "nl_product_b", "nl_members", "hardbounce", "do_not_contact"))
-
-SECONDARY_MISSING_FROM_SEGMENTS_SQL = f"""
-SELECT email FROM ({SECONDARY_SUBSCRIBERS_SQL})
-WHERE email NOT IN (SELECT email FROM ({SEGMENT_REFRESH_SQL}))
-"""
 
 SEGMENT_DUPLICATES_SQL = """
 SELECT lower(trim(email, ' ')) AS email_key, count(*) AS copies FROM segments

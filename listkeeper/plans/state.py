@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from listkeeper.operators.ledgers import LEDGERS, ledger_table, seed_tasks
+from listkeeper.operators.ledgers import LEDGER_SCHEMA, LEDGERS, ledger_table, seed_tasks, update_ledger
 from listkeeper.plans.concurrency import run_together
 from listkeeper.session import fresh_run_dir
 from listkeeper.sinks.store import TableStore
@@ -22,13 +22,8 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, fresh_run_dir(spark, label))
 
 
-def bootstrap(store: TableStore, src: SourceTables, twins: bool = False) -> None:
-    """Import the extract's ledgers, segment table and registry where the store has none.
-
-    With ``twins`` the ``_test`` copies of the ledgers and the segment table
-    are seeded from the live ones, so a test run starts from live state while
-    leaving it untouched.
-    """
+def bootstrap(store: TableStore, src: SourceTables) -> None:
+    """Import the extract's ledgers, segment table and registry where the store has none."""
     tasks = seed_tasks(store, src.suppression_ledgers)
     if not store.has_snapshot(SEGMENTS):
         tasks["segments"] = lambda: store.write_snapshot(SEGMENTS, src.segments)
@@ -36,11 +31,15 @@ def bootstrap(store: TableStore, src: SourceTables, twins: bool = False) -> None
         tasks["registry"] = lambda: store.write_snapshot(
             REGISTRY, src.job_registry.select(*COLUMNS["job_registry"]))
     run_together(tasks)
-    if twins:
-        test = store.for_test()
-        for name in LEDGERS:
-            table = ledger_table(name)
-            if not test.batches(table):
-                test.append(table, store.read_all(table, "email string"))
-        if not test.has_snapshot(SEGMENTS):
-            test.write_snapshot(SEGMENTS, store.read_snapshot(SEGMENTS))
+
+
+def copy_live_to_twins(store: TableStore) -> None:
+    """Bring the ``_test`` twins up to date with the live ledgers and segment table.
+
+    The twin of the segment table becomes a copy of the live one, whatever an
+    earlier test left there; the ledgers' twins gain the addresses they lack.
+    """
+    test = store.for_test()
+    for name in LEDGERS:
+        update_ledger(test, name, store.read_all(ledger_table(name), LEDGER_SCHEMA))
+    test.write_snapshot(SEGMENTS, store.read_snapshot(SEGMENTS))

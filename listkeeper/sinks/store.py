@@ -91,16 +91,16 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*dirs)
 
-    def append(self, name: str, df: DataFrame, label: str | None = None) -> str:
+    def append(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as one new committed batch and return its folder.
 
-        A ``label`` makes the folder name deterministic, so a retried write of
-        the same batch replaces its own earlier attempt instead of adding one.
+        Every append has a folder of its own, so no writer can replace what
+        another one committed. An attempt that fails leaves no commit marker
+        and is never read.
         """
         stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
-        tag = label or f"{stamp}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path(name)}/batch-{tag}"
-        df.write.mode("overwrite").parquet(folder)
+        folder = f"{self.path(name)}/batch-{stamp}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
         return folder
 
     def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:

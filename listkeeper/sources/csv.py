@@ -6,7 +6,8 @@ anything is returned or written. Spark's permissive reader silently drops
 surplus fields, so one spare column is read and checked. That check cannot
 see an *empty* surplus field (``a@x.org,``), which the parser reads as null,
 so files whose records fit on one line are also checked as text: quoted
-sections are removed and the remaining delimiters counted. Records spanning
+sections are removed and the remaining delimiters counted; a quote that stays
+open fails the load. Records spanning
 lines (``multi_line=True``) get the spare-column check only.
 """
 
@@ -25,10 +26,14 @@ class MalformedCsvError(ValueError):
     pass
 
 
-def _too_many_fields(spark: SparkSession, path: str, width: int) -> bool:
-    unquoted = F.regexp_replace(F.col("value"), r'"([^"]|"")*"', "")
-    fields = F.size(F.split(unquoted, ",", -1))
-    return not spark.read.text(path).where(fields > width).isEmpty()
+def _check_lines(spark: SparkSession, path: str, width: int) -> None:
+    """Raise on a line with surplus fields, or with a quote that is left open."""
+    bare = spark.read.text(path).select(F.regexp_replace("value", '"[^"]*"', "").alias("bare"))
+    faults = bare.where(F.contains("bare", F.lit('"')) | (F.size(F.split("bare", ",", -1)) > width)).take(1)
+    if faults and '"' in faults[0]["bare"]:
+        raise MalformedCsvError(f"{path}: a quoted field runs over the end of a line; load it with multi_line=True")
+    if faults:
+        raise MalformedCsvError(f"{path}: a row has more fields than the {width} expected")
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
@@ -47,7 +52,8 @@ def load_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-    bad = raw.where(F.col(OVERFLOW).isNotNull())
-    if not bad.isEmpty() or (not multi_line and _too_many_fields(spark, path, len(schema.fields))):
+    if not multi_line:
+        _check_lines(spark, path, len(schema.fields))
+    if not raw.where(F.col(OVERFLOW).isNotNull()).isEmpty():
         raise MalformedCsvError(f"{path}: a row has more fields than the {len(schema.fields)} expected")
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -100,9 +100,14 @@ def scan_sheets(spark: SparkSession, path: str, sheet: str, columns: Sequence[st
     each of ``columns`` as strings, bound by the header row's names (missing
     headers read as null). Workbooks without that sheet contribute no rows.
     """
-    cols = list(columns)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    return sheet_rows(files, sheet, columns)
+
+
+def sheet_rows(files: DataFrame, sheet: str, columns: Sequence[str]) -> DataFrame:
+    """As ``scan_sheets``, over workbooks given as rows of ``path`` and ``content``."""
+    cols = list(columns)
     out_schema = ", ".join(["source string", "row int"] + [f"`{c}` string" for c in cols])
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

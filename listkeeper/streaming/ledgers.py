@@ -2,14 +2,14 @@
 
 Each micro-batch is handled by ``foreachBatch``: its candidate addresses are
 de-duplicated, anti-joined against the ledger as committed so far and
-appended as a batch folder named after the micro-batch id. No watermark is
+appended as a batch folder of their own. No watermark is
 used: a suppression is never dropped for arriving late, and the ledger itself
 is the durable state, so the stream keeps no growing state of its own.
 
 Restarts are exactly-once in effect: Spark replays an uncommitted micro-batch
 with the same id; its addresses that were already appended are filtered out
 by the anti-join, and a half-written attempt has no commit marker, is not
-read, and is replaced by the retry.
+read.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def ledger_sink(store: TableStore, ledger: str,
                 candidates: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that grows one ledger from a micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update_ledger(store, ledger, candidates(batch), label=f"stream-{batch_id:012d}")
+        update_ledger(store, ledger, candidates(batch))
     return handle
 
 
@@ -93,10 +93,10 @@ def latch_sink(store: TableStore, since: datetime,
     appends nothing twice and a replayed compaction writes the same rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update_ledger(store, HARDBOUNCE, hardbounce_candidates(batch, since),
-                      label=f"stream-{batch_id:012d}")
+        update_ledger(store, HARDBOUNCE, hardbounce_candidates(batch, since))
         if (batch_id + 1) % compact_every == 0:
-            store.write_snapshot(SEGMENTS, latched_segments(store))
+            version, tag = store.latest_tag(SEGMENTS)
+            store.write_snapshot(SEGMENTS, latched_segments(store), tag)
     return handle
 
 

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_rows import tables_dir
 from listkeeper.config import EXTRACT_SETTINGS, RunContext
 from listkeeper.operators.ledgers import LEDGERS, stored_ledger
 from listkeeper.plans.daily import replay_days, run_daily
@@ -22,7 +22,7 @@ from listkeeper.sources.tables import SourceTables
 def fresh(spark, scale="sf0.001"):
     src = SourceTables(spark, tables_dir(scale))
     store = TableStore(spark, tempfile.mkdtemp(prefix="daily-"))
-    bootstrap(store, src, twins=True)
+    bootstrap(store, src)
     return src, store
 
 
@@ -117,22 +117,11 @@ def test_editorial_suppression_option(spark):
     assert kept == ["b@x.org", "c@x.org"]
 
 
-def test_incremental_ledgers_give_the_same_segments(spark):
-    src, full = fresh(spark)
-    _, inc = fresh(spark)
-    a = run_daily(full, src, EXTRACT_SETTINGS)
-    b = run_daily(inc, src, replace(EXTRACT_SETTINGS, incremental_ledgers=True))
-    left = full.read_snapshot(SEGMENTS, a.segments_version)
-    right = inc.read_snapshot(SEGMENTS, b.segments_version)
-    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
-    assert inc.has_snapshot("arrivals_hardbounce") and inc.has_snapshot("arrivals_unsubscribe")
-
-
 def test_command_line_runs_once_a_day(spark):
     from listkeeper.__main__ import main
     store = tempfile.mkdtemp(prefix="cli-")
     tables = tables_dir("sf0.001")
-    assert main(["bootstrap", "--tables", tables, "--store", store, "--test"]) == 0
+    assert main(["bootstrap", "--tables", tables, "--store", store]) == 0
     run = ["daily", "--tables", tables, "--store", store, "--run-ts", "2024-01-31T08:20:00Z"]
     assert main(run) == 0
     assert main(run) == 1          # already done today: the gate refuses

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_rows import tables_dir
 from listkeeper.plans import audience_jobs as A, ledger_jobs as L, quality_jobs as Q
 
 

@@ -126,26 +126,6 @@ def test_short_row_is_padded_and_long_row_fails(spark):
         load_csv(spark, write_text("email\na@x.org,\n"), SCHEMA)
 
 
-def test_incremental_update_equals_a_full_update(spark):
-    from conftest import tables_dir
-    from listkeeper.operators.ledgers import (grown_ledger, read_watermark, seed_ledgers,
-                                              unsubscribe_candidates, update_ledger_incremental)
-    from listkeeper.sources.tables import SourceTables
-    src = SourceTables(spark, tables_dir("sf0.01"))
-    events = src.unsubscribe_events
-    store = fresh_store(spark)
-    seed_ledgers(store, src.suppression_ledgers)
-    cut = events.selectExpr("percentile_approx(loaded_at, 0.5) AS t").first()["t"]
-    early = events.where(events["loaded_at"] <= cut)
-    update_ledger_incremental(store, "unsubscribe", early, unsubscribe_candidates)
-    assert read_watermark(store, "unsubscribe") == early.agg({"loaded_at": "max"}).first()[0]
-    update_ledger_incremental(store, "unsubscribe", events, unsubscribe_candidates)
-    again = update_ledger_incremental(store, "unsubscribe", events, unsubscribe_candidates)
-    assert not again.wrote
-    want = grown_ledger(src.prior_ledger("unsubscribe"), unsubscribe_candidates(events))
-    assert emails(stored_ledger(store, "unsubscribe")) == emails(want)
-
-
 text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00\r"),
                max_size=12)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_rows import tables_dir
 from listkeeper.config import DEFAULT_CATALOG, EXTRACT_SETTINGS
 from listkeeper.functions.emails import normalize_email
 from listkeeper.operators.audiences import Audiences, subscribers

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import tables_dir
+from table_rows import tables_dir
 from listkeeper.config import EXTRACT_SETTINGS
 from listkeeper.operators.ledgers import hardbounce_candidates
 from listkeeper.plans import audience_jobs as A, export_jobs as E, quality_jobs as Q

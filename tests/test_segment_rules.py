@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from builders import df, segment
-from conftest import tables_dir
+from table_rows import tables_dir
 from listkeeper.operators.segments import (
     Admit,
     Latch,

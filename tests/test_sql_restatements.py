@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, tables_dir
+from table_rows import assert_same_rows, tables_dir
 from listkeeper.plans import (
     audience_jobs as A,
-    daily as D,
     export_jobs as E,
     ledger_jobs as L,
     quality_jobs as Q,
@@ -16,55 +15,28 @@ from listkeeper.plans import (
 )
 
 CASES = {
-    "active_subscribers": (A.active_subscribers, A.ACTIVE_SUBSCRIBERS_SQL),
-    "active_subscribers_normalized_match": (A.active_subscribers_normalized_match,
-                                            A.ACTIVE_SUBSCRIBERS_NORMALIZED_MATCH_SQL),
-    "new_subscribers": (A.new_subscribers, A.NEW_SUBSCRIBERS_SQL),
-    "new_subscribers_since": (A.new_subscribers_since, A.NEW_SUBSCRIBERS_SINCE_SQL),
-    "secondary_subscribers": (A.secondary_subscribers, A.SECONDARY_SUBSCRIBERS_SQL),
-    "new_secondary_subscribers": (A.new_secondary_subscribers, A.NEW_SECONDARY_SUBSCRIBERS_SQL),
     "holders": (A.holders, A.HOLDERS_SQL),
     "beneficiaries": (A.beneficiaries, A.BENEFICIARIES_SQL),
     "payers": (A.payers, A.PAYERS_SQL),
-    "members": (A.members, A.MEMBERS_SQL),
     "member_branches": (A.member_branches, A.MEMBER_BRANCHES_SQL),
     "live_lines": (A.live_lines, A.LIVE_LINES_SQL),
     "usable_contacts": (A.usable_contacts_job, A.USABLE_CONTACTS_SQL),
     "normalize_emails": (A.normalize_emails, A.NORMALIZE_EMAILS_SQL),
     "null_aware_exclusion": (A.null_aware_exclusion, A.NULL_AWARE_EXCLUSION_SQL),
-    "blocked_in_subscribers": (A.blocked_in_subscribers, A.BLOCKED_IN_SUBSCRIBERS_SQL),
-    "audience_sizes": (A.audience_sizes, A.AUDIENCE_SIZES_SQL),
     "unsubscribe_ledger_update": (L.unsubscribe_ledger_update, L.UNSUBSCRIBE_LEDGER_UPDATE_SQL),
     "hardbounce_ledger_update": (L.hardbounce_ledger_update, L.HARDBOUNCE_LEDGER_UPDATE_SQL),
     "dnc_ledger_update": (L.dnc_ledger_update, L.DNC_LEDGER_UPDATE_SQL),
     "ledger_counts": (L.ledger_counts_job, L.LEDGER_COUNTS_SQL),
     "ledger_update_trimmed": (L.ledger_update_trimmed, L.LEDGER_UPDATE_TRIMMED_SQL),
     "dnc_sheet_read": (L.dnc_sheet_read, L.DNC_SHEET_READ_SQL),
-    "segment_refresh": (S.segment_refresh, S.SEGMENT_REFRESH_SQL),
-    "segment_refresh_admit_secondary": (S.segment_refresh_admit_secondary,
-                                        S.SEGMENT_REFRESH_ADMIT_SECONDARY_SQL),
-    "segment_refresh_test_mode": (D.segment_refresh_test_mode, S.SEGMENT_REFRESH_SQL),
-    "multi_day_replay": (D.multi_day_replay, D.MULTI_DAY_REPLAY_SQL),
-    "admit_new_keys": (S.admit_new_keys, S.ADMIT_NEW_KEYS_SQL),
-    "optin_rule": (S.optin_rule, S.OPTIN_RULE_SQL),
-    "mirror_rule": (S.mirror_rule_job, S.MIRROR_RULE_SQL),
     "apply_suppression": (S.apply_suppression_job, S.APPLY_SUPPRESSION_SQL),
     "apply_suppression_with_unsubscribes": (S.apply_suppression_with_unsubscribes,
                                             S.APPLY_SUPPRESSION_WITH_UNSUBSCRIBES_SQL),
-    "segment_csv_encoding": (S.segment_csv_encoding, S.SEGMENT_CSV_ENCODING_SQL),
-    "segment_flag_changes": (S.segment_flag_changes, S.SEGMENT_FLAG_CHANGES_SQL),
-    "secondary_missing_from_segments": (S.secondary_missing_from_segments,
-                                        S.SECONDARY_MISSING_FROM_SEGMENTS_SQL),
     "segment_duplicates": (S.segment_duplicates, S.SEGMENT_DUPLICATES_SQL),
     "drop_date_columns": (S.drop_date_columns, S.DROP_DATE_COLUMNS_SQL),
     "email_md5": (S.email_md5_job, S.EMAIL_MD5_SQL),
     "newsletter_audience": (E.audience_job, E.NEWSLETTER_AUDIENCE_SQL),
-    "newsletter_endpoints": (E.endpoints_job, E.NEWSLETTER_ENDPOINTS_SQL),
-    "editorial_endpoints": (E.editorial_job, E.EDITORIAL_ENDPOINTS_SQL),
-    "resolve_segments": (E.resolve_segments_job, E.RESOLVE_SEGMENTS_SQL),
-    "newsletter_export_sizes": (E.newsletter_export_sizes, E.NEWSLETTER_EXPORT_SIZES_SQL),
     "unsubscribed_in_audience": (E.unsubscribed_in_audience, E.UNSUBSCRIBED_IN_AUDIENCE_SQL),
-    "suppressed_in_editorial": (E.suppressed_in_editorial, E.SUPPRESSED_IN_EDITORIAL_SQL),
     "upstream_freshness": (R.upstream_freshness_job, R.UPSTREAM_FRESHNESS_SQL),
     "run_status": (R.run_status_job, R.RUN_STATUS_SQL),
     "run_gate": (R.run_gate_job, R.RUN_GATE_SQL),
@@ -91,8 +63,7 @@ def test_matches_sql_restatement(spark, name):
     assert_same_rows(job(spark, folder), folder, sql)
 
 
-@pytest.mark.parametrize("name", ["segment_refresh", "members", "hardbounce_ledger_update",
-                                  "newsletter_endpoints", "contact_email_quality",
+@pytest.mark.parametrize("name", ["hardbounce_ledger_update", "contact_email_quality",
                                   "national_id_quality", "late_events", "top_bounce_destinations",
                                   "bounce_codes_by_day", "suppression_overlap"])
 def test_matches_sql_restatement_on_odd_rows(spark, name):

@@ -15,7 +15,7 @@ from listkeeper.operators.ledgers import (
 from listkeeper.sinks.store import TableStore
 from listkeeper.sources.tables import SourceTables
 from listkeeper.streaming.ledgers import hardbounce_stream, ledger_sink, ledger_with_news, unsubscribe_stream
-from conftest import tables_dir
+from table_rows import tables_dir
 
 SINCE = datetime(2024, 1, 20)
 
