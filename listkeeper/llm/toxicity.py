@@ -14,6 +14,8 @@ toxic document, the word that the machine finds worst.
 
 from __future__ import annotations
 
+import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,6 +37,7 @@ _LENGTH_POWER = 0.3
 #: How many of its worst words speak for a text.
 _WORST = 4
 _ROWS_AT_ONCE = 256
+_BLANK = re.compile(r"[ \t-\r]+")
 #: Places of the second and third character after the first, within five places.
 _SPREADS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 
@@ -124,20 +127,14 @@ class ToxicityModel:
 
 def _fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str]) -> tuple[np.ndarray, float]:
     """Squared-hinge support vector machine on the landmark approximation of the kernel."""
-    marks = np.zeros((len(landmarks), _CLASSES**3), np.float32)
-    _fill(marks, landmarks)
-    used = np.flatnonzero(marks.any(axis=0))
-    marks = np.ascontiguousarray(marks[:, used])
+    used = np.unique(np.concatenate([c for c, *_ in _Words.of(pa.array(landmarks, pa.large_string())).triples()]))
+    column_of = np.full(_CLASSES**3, -1)
+    column_of[used] = np.arange(len(used))
+    marks = _table(landmarks, column_of)
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     strong = values > 1e-4 * values.max()
     root = vectors[:, strong] / np.sqrt(values[strong])
-    column_of = np.full(_CLASSES**3, -1)
-    column_of[used] = np.arange(len(used))
-    rows = []
-    for at in range(0, len(words), 2000):
-        block = np.zeros((len(words[at : at + 2000]), len(used)), np.float32)
-        _fill(block, words[at : at + 2000], column_of)
-        rows.append((block @ marks.T) @ root)
+    rows = [(_table(words[at : at + 500], column_of) @ marks.T) @ root for at in range(0, len(words), 500)]
     x = np.column_stack([np.concatenate(rows), np.ones(len(words))])
     y = np.where(toxic, 1.0, -1.0)
     cost = np.where(toxic, len(y) / max(1, toxic.sum()), len(y) / max(1, (~toxic).sum()))
@@ -156,17 +153,19 @@ def _fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str]) -> t
     return weights, float(w[-1])
 
 
-def _fill(table: np.ndarray, words: list[str], column_of: np.ndarray | None = None) -> None:
+def _table(words: list[str], column_of: np.ndarray) -> np.ndarray:
+    """One row a word: the normalised weight of each triple that has a column."""
     index = _Words.of(pa.array(words, pa.large_string()))
+    table = np.zeros((len(words), int(column_of.max()) + 1), np.float32)
     for codes, owners, decay in index.triples():
-        places = codes if column_of is None else column_of[codes]
+        places = column_of[codes]
         known = places >= 0
         np.add.at(table, (owners[known], places[known]), decay)
-    table /= index.norms[:, None]
+    return table / index.norms[:, None].astype(np.float32)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_chars: int = 8000,
-                 landmarks: int = 400, rounds: int = 5) -> ToxicityModel:
+                 landmarks: int = 400, rounds: int = 6) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``per_label``
@@ -175,9 +174,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_
     """
     sample = labelled_sample(id_and_text(docs), labels.select("doc_id", F.col("toxic").cast("int").alias("label")),
                              per_label, max_chars)
-    rows = sample.select("label", F.array_distinct(F.split(F.lower("text"), r"[ \t-\r]+")).alias("words")).collect()
-    kinds = np.array([r["label"] == 1 for r in rows], bool)
-    texts = [[w for w in r["words"] if w] for r in rows]
+    kinds, texts = [], []
+    for row in sample.select("label", F.lower("text").alias("text")).collect():
+        kinds.append(row["label"] == 1)
+        texts.append([sys.intern(w) for w in dict.fromkeys(_BLANK.split(row["text"])) if w])
+    kinds = np.array(kinds, bool)
     if not kinds.any() or kinds.all():
         return ToxicityModel(np.zeros(_CLASSES**3), -1.0, np.zeros(_WORST), -30.0)
     return _fit_texts(texts, kinds, landmarks, rounds)
@@ -196,7 +197,7 @@ def _fit_texts(texts: list[list[str]], kinds: np.ndarray, landmarks: int, rounds
         bad, good = sorted(chosen), sorted(others)
         marks = [*rng.permutation(bad)[: landmarks // 2], *rng.permutation(good)[: landmarks // 2]]
         weights, bias = _fit_machine(bad + good, np.arange(len(bad) + len(good)) < len(bad), marks)
-        others |= {common[i] for i in np.argsort(-_word_scores(common, weights))[:2000]}
+        others |= {common[i] for i in np.argsort(-_word_scores(common, weights))[:3000]}
         margins = dict(zip(fresh, _word_scores(fresh, weights) + bias, strict=True))
         chosen = _worst_words(toxic_texts, margins) or chosen
     model = ToxicityModel(weights, bias, np.zeros(_WORST), 0.0)
