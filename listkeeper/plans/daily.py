@@ -16,7 +16,7 @@ are not touched.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
@@ -49,6 +49,8 @@ class DailyRun:
     proceed: bool
     reason: str
     segments_version: int | None = None
+    #: Each live ledger as it was when the run began; a test run is compared with these too.
+    ledgers_before: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
@@ -61,6 +63,7 @@ def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
     if not gate["proceed"]:
         return DailyRun(False, gate["reason"])
     sink = store.for_test() if settings.test else store
+    before = {name: stored_ledger(store, name) for name in LEDGERS}
 
     # The subscriber audiences are written once and reused by the refresh and the exports.
     audiences = Audiences.from_sources(src, settings.run, settings.codes, settings.products)
@@ -78,7 +81,18 @@ def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
         updated = record_run(store.read_snapshot(REGISTRY), settings.job_name, settings.run.run_ts,
                              finished, settings.run.tz, settings.next_run_hour)
         store.write_snapshot(REGISTRY, updated)
-    return DailyRun(True, gate["reason"], version)
+    return DailyRun(True, gate["reason"], version, before)
+
+
+def _ledger_growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Summary rows of one ledger: its size before the run, what was added, and its size now."""
+    sizes = before.select(F.lit(1).alias("old"), F.lit(0).alias("now")).unionByName(
+        after.select(F.lit(0).alias("old"), F.lit(1).alias("now"))).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("old", "now")])
+    steps = {"ledger_before": F.col("old"), "ledger_added": F.col("now") - F.col("old"), "ledger": F.col("now")}
+    return sizes.select(F.inline(F.array(*[
+        F.struct(F.lit(step).alias("step"), F.lit(name).alias("item"), rows.alias("rows"))
+        for step, rows in steps.items()])))
 
 
 def run_summary(store: TableStore, result: DailyRun, settings: JobSettings) -> DataFrame:
@@ -88,9 +102,8 @@ def run_summary(store: TableStore, result: DailyRun, settings: JobSettings) -> D
     parts = [spark.createDataFrame([("gate", result.reason, 1 if result.proceed else 0)],
                                    "step string, item string, rows bigint")]
     if result.proceed:
-        for name in LEDGERS:
-            parts.append(stored_ledger(sink, name).groupBy().count().select(
-                F.lit("ledger").alias("step"), F.lit(name).alias("item"), F.col("count").alias("rows")))
+        for name, before in result.ledgers_before.items():
+            parts.append(_ledger_growth(name, before, stored_ledger(sink, name)))
         parts.append(sink.read_snapshot(SEGMENTS).groupBy().count().select(
             F.lit("segments").alias("step"), F.lit("rows").alias("item"), F.col("count").alias("rows")))
         endpoints = read_endpoints(spark, sink.path(ENDPOINTS))

@@ -7,12 +7,13 @@ import tempfile
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from table_rows import tables_dir
 from listkeeper.config import EXTRACT_SETTINGS, RunContext
 from listkeeper.operators.ledgers import LEDGERS, stored_ledger
-from listkeeper.plans.daily import replay_days, run_daily
+from listkeeper.plans.daily import replay_days, run_daily, run_summary
 from listkeeper.plans.export_jobs import publish, resolved
 from listkeeper.plans.state import DEFINITIONS, ENDPOINTS, REGISTRY, SEGMENTS, bootstrap
 from listkeeper.sinks.store import TableStore
@@ -49,6 +50,21 @@ def test_second_run_the_same_day_is_refused(spark):
     assert row.next_run.replace(tzinfo=timezone.utc) == datetime(2024, 2, 1, 6, 0, tzinfo=timezone.utc)
 
 
+@pytest.mark.parametrize("test", [False, True])
+def test_summary_tells_how_each_ledger_grew(spark, test):
+    src, store = fresh(spark)
+    settings = replace(EXTRACT_SETTINGS, test=test)
+    before = {name: stored_ledger(store, name).count() for name in LEDGERS}
+    result = run_daily(store, src, settings)
+    rows = {(r["step"], r["item"]): r["rows"] for r in run_summary(store, result, settings).collect()}
+    sink = store.for_test() if test else store
+    for name in LEDGERS:
+        after = stored_ledger(sink, name).count()
+        assert after > before[name]
+        assert [rows[step, name] for step in ("ledger_before", "ledger_added", "ledger")] == [
+            before[name], after - before[name], after]
+
+
 def test_test_mode_leaves_live_state_untouched(spark):
     src, store = fresh(spark)
     live = [p for p in listing(store) if "_test" not in p.split(os.sep)[0]]
