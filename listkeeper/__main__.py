@@ -2,7 +2,7 @@
 
 ``bootstrap`` imports an extract's ledgers, segment table and registry into a
 new store; ``daily`` runs the whole daily job against a store and prints its
-summary. Submit it with ``spark-submit`` on a cluster.
+summary; ``compact`` merges each ledger's many small batches into one. Submit it with ``spark-submit`` on a cluster.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from listkeeper.config import EXTRACT_SETTINGS, RunContext, only_newsletters, with_file
+from listkeeper.operators.ledgers import LEDGERS, compact_ledger
 from listkeeper.plans.daily import run_daily, run_summary
 from listkeeper.plans.state import bootstrap
 from listkeeper.session import build_session, use_utc
@@ -24,7 +25,7 @@ from listkeeper.sources.tables import SourceTables
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="listkeeper")
-    parser.add_argument("command", choices=["bootstrap", "daily"])
+    parser.add_argument("command", choices=["bootstrap", "daily", "compact"])
     parser.add_argument("--tables", required=True, help="folder with one <table>.parquet per entity")
     parser.add_argument("--store", required=True, help="folder holding the job's state")
     parser.add_argument("--run-ts", default=None, help="the run's instant, ISO 8601 (default: now)")
@@ -47,13 +48,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "bootstrap":
         bootstrap(store, src)
         return 0
+    if args.command == "compact":
+        for ledger in LEDGERS:
+            compact_ledger(store, ledger)
+        return 0
     if args.run_ts:
         run = RunContext.at(args.run_ts, args.tz)
     else:
         run = RunContext(datetime.now(timezone.utc), args.tz)
     settings = replace(EXTRACT_SETTINGS, run=run, test=args.test)
     if args.settings:
-        settings = with_file(settings, args.settings)
+        settings = with_file(spark, settings, args.settings)
     if args.unsubscribes_suppress:
         settings = replace(settings, unsubscribes_suppress=True)
     if args.newsletters:

@@ -12,6 +12,8 @@ from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
+from pyspark.sql import SparkSession
+
 
 @dataclass(frozen=True)
 class Codes:
@@ -40,13 +42,18 @@ class Products:
 
 @dataclass(frozen=True)
 class Newsletter:
-    """One newsletter: its segment-table flag and where its endpoints go."""
+    """One newsletter: its segment-table flag and where its endpoints go.
+
+    A newsletter that is not ``enabled`` is not sent: its endpoints and its
+    campaign segment stay as they are, while its flag is still refreshed.
+    """
 
     name: str
     flag: str
     app_id: str
     segment_id: str
     attribute: str
+    enabled: bool = True
 
 
 @dataclass(frozen=True)
@@ -134,21 +141,25 @@ class JobSettings:
     unsubscribes_suppress: bool = False
     suppress_editorial: bool = False
 
+    @property
+    def sent(self) -> tuple[Newsletter, ...]:
+        """The newsletters this run exports."""
+        return tuple(n for n in self.catalog if n.enabled)
+
 
 # The run described by the bundled extract: 2024-01-31 at 05:20 in Santiago.
 EXTRACT_RUN = RunContext.at("2024-01-31T08:20:00Z")
 EXTRACT_SETTINGS = JobSettings(run=EXTRACT_RUN)
 
 
-def with_file(settings: JobSettings, path: str) -> JobSettings:
-    """``settings`` with what a JSON file states.
+def with_file(spark: SparkSession, settings: JobSettings, path: str) -> JobSettings:
+    """``settings`` with what a JSON file states; the file may lie wherever Spark can read.
 
     Keys: ``catalog`` (a list of newsletters), ``products`` and ``codes`` (only
     the values that differ), ``hardbounce_since`` (a wall-clock time) and any
     true-or-false setting. An unknown key is an error.
     """
-    with open(path, encoding="utf-8") as file:
-        given = json.load(file)
+    given = json.loads(spark.read.text(path, wholetext=True).first()["value"])
     if "catalog" in given:
         given["catalog"] = tuple(Newsletter(**item) for item in given["catalog"])
     for name in ("products", "codes"):

@@ -53,6 +53,37 @@ def live_lines(lines: DataFrame, headers: DataFrame, patterns: str | tuple[str,
     return candidate.join(ok_headers, "header_id", "left_semi")
 
 
+def holding_persons(partners: DataFrame, lines: DataFrame, headers: DataFrame, pattern: str,
+                    codes: Codes = Codes()) -> DataFrame:
+    """``partner_id`` of every person with a line of ``pattern`` on an active contract."""
+    active = confirmed_header(codes) & (F.col("status") == codes.active_status)
+    held = lines.where(F.col("product").like(pattern)).join(
+        distinct_keys(headers.where(active), "id", "header_id"), "header_id", "left_semi")
+    return distinct_keys(partners.where(is_person(codes)), "id", "partner_id").join(
+        distinct_keys(held, "partner_id", "partner_id"), "partner_id", "left_semi")
+
+
+def unreachable_subscribers(contacts: DataFrame, partners: DataFrame, lines: DataFrame, headers: DataFrame,
+                            pattern: str, blocks: DataFrame, codes: Codes = Codes()) -> DataFrame:
+    """Subscribers that no newsletter can reach: ``partner_id`` and the first ``reason`` that applies.
+
+    ``no_contact``: no contact at all; ``no_address``: none holds an ``@``;
+    ``not_usable``: none is an active default e-mail contact; ``blocked``: every
+    usable address is listed in ``blocks`` as stored.
+    """
+    usable = F.coalesce(usable_contact(codes), F.lit(False))
+    listed = distinct_keys(blocks, "email", "email").withColumn("_listed", F.lit(True))
+    reach = (contacts.select("partner_id", "email", usable.alias("_usable"))
+             .join(listed, "email", "left").groupBy("partner_id").agg(
+                 F.bool_or(F.coalesce(F.col("email").contains("@"), F.lit(False))).alias("_address"),
+                 F.bool_or("_usable").alias("_usable"),
+                 F.bool_or(F.col("_usable") & F.col("_listed").isNull()).alias("_free")))
+    reason = (F.when(F.col("_address").isNull(), "no_contact").when(~F.col("_address"), "no_address")
+              .when(~F.col("_usable"), "not_usable").when(~F.col("_free"), "blocked"))
+    return (holding_persons(partners, lines, headers, pattern, codes).join(reach, "partner_id", "left")
+            .select("partner_id", reason.alias("reason")).where(F.col("reason").isNotNull()))
+
+
 def subscribers(contacts: DataFrame, partners: DataFrame, lines: DataFrame, headers: DataFrame,
                 pattern: str, codes: Codes = Codes(), *, blocks: DataFrame | None = None,
                 match: str = "raw", activated_between: tuple[date, date] | None = None,
@@ -342,8 +373,7 @@ class Audiences:
 
     @cached_property
     def members(self) -> DataFrame:
-        ids = self.holders.unionByName(self.beneficiaries).unionByName(self.payers)
-        return members(self.contacts, ids, self.blocks, self.prior_segments, self.codes)
+        return members(self.contacts, self.member_branches, self.blocks, self.prior_segments, self.codes)
 
     def live_lines(self, pattern: str | None = None) -> DataFrame:
         return live_lines(self.lines, self.headers, pattern or self.products.primary,

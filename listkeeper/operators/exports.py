@@ -44,8 +44,11 @@ EDITORIAL_HEADERS = ENDPOINT_HEADERS[:4]
 def newsletter_audience(segments: DataFrame, catalog: Sequence[Newsletter]) -> DataFrame:
     """``newsletter, app_id, attribute, email`` for every flag set and no suppression set.
 
-    A missing (null) suppression flag does not suppress.
+    A missing (null) suppression flag does not suppress. An empty catalog has no audience.
     """
+    if not catalog:
+        return segments.sparkSession.createDataFrame(
+            [], "newsletter string, app_id string, attribute string, email string")
     entries = F.array(*[
         F.struct(F.lit(n.name).alias("newsletter"), F.lit(n.app_id).alias("app_id"),
                  F.lit(n.attribute).alias("attribute"),

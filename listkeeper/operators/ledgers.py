@@ -117,6 +117,11 @@ def stored_ledger(store: TableStore, ledger: str) -> DataFrame:
     return store.read_all(ledger_table(ledger), LEDGER_SCHEMA)
 
 
+def compact_ledger(store: TableStore, ledger: str) -> bool:
+    """Merge the ledger's batches into one that lists every address once."""
+    return store.compact(ledger_table(ledger), LEDGER_SCHEMA, lambda listed: listed.distinct())
+
+
 def ensure_ledgers(store: TableStore, ledgers: tuple[str, ...] = LEDGERS) -> dict[str, bool]:
     """Create each missing ledger with one string column ``email``; existing ones are untouched."""
     return {name: store.ensure(ledger_table(name), LEDGER_SCHEMA) for name in ledgers}

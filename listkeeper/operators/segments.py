@@ -91,14 +91,27 @@ def _flags_of(steps: Sequence[Step]) -> list[str]:
     return out
 
 
+def _mask_bit(i: int) -> tuple[str, int]:
+    """Column and bit that stand for the ``i``-th key set; a column holds 62."""
+    return f"_mask{i // 62}", 1 << (i % 62)
+
+
+def _tagged(frame: DataFrame, hits: Mapping[int, Column], columns: Sequence[str]) -> DataFrame:
+    """The addresses of ``frame`` with the bits of the key sets each is in."""
+    masks = {c: F.lit(0).cast("long") for c in columns}
+    for i, hit in hits.items():
+        column, bit = _mask_bit(i)
+        masks[column] = masks[column].bitwiseOR(F.when(hit, F.lit(bit).cast("long")).otherwise(F.lit(0).cast("long")))
+    return frame.select(F.col(KEY), *[mask.alias(c) for c, mask in masks.items()])
+
+
 def membership(key_sets: Mapping[str, DataFrame | Flag], names: Sequence[str]) -> DataFrame:
-    """One row per address with ``_mask``: bit ``i`` set when it is in key set ``names[i]``.
+    """One row per address with mask columns: bit ``i`` is set when it is in key set ``names[i]``.
 
     Flags of the same frame share one branch of the union, so that frame is
     read once; the OR aggregation combines map-side before the shuffle.
     """
-    if len(names) > 63:
-        raise ValueError("at most 63 key sets per refresh")
+    columns = sorted({_mask_bit(i)[0] for i in range(len(names))})
     branches: list[DataFrame] = []
     by_frame: dict[int, tuple[DataFrame, list[tuple[int, str]]]] = {}
     for i, name in enumerate(names):
@@ -106,14 +119,12 @@ def membership(key_sets: Mapping[str, DataFrame | Flag], names: Sequence[str]) -
         if isinstance(ks, Flag):
             by_frame.setdefault(id(ks.frame), (ks.frame, []))[1].append((i, ks.column))
         else:
-            branches.append(ks.select(F.col(KEY), F.lit(1 << i).cast("long").alias("_bits")))
+            branches.append(_tagged(ks, {i: F.lit(True)}, columns))
     for frame, flags in by_frame.values():
-        bits = reduce(lambda a, b: a + b, [
-            F.when(F.coalesce(F.col(c), F.lit(False)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-            for i, c in flags])
-        branches.append(frame.select(F.col(KEY), bits.alias("_bits")).where(F.col("_bits") != 0))
+        hits = {i: F.coalesce(F.col(c), F.lit(False)) for i, c in flags}
+        branches.append(_tagged(frame.where(reduce(lambda a, b: a | b, hits.values())), hits, columns))
     tagged = reduce(DataFrame.unionByName, branches).where(F.col(KEY).isNotNull())
-    return tagged.groupBy(KEY).agg(F.bit_or("_bits").alias("_mask"))
+    return tagged.groupBy(KEY).agg(*[F.bit_or(c).alias(c) for c in columns])
 
 
 def apply_steps(segments: DataFrame, key_sets: Mapping[str, DataFrame | Flag],
@@ -133,8 +144,8 @@ def apply_steps(segments: DataFrame, key_sets: Mapping[str, DataFrame | Flag],
         membership(key_sets, names), KEY, "full_outer")
 
     def member(name: str) -> Column:
-        bit = F.lit(1 << names.index(name)).cast("long")
-        return F.coalesce(F.col("_mask").bitwiseAND(bit) != 0, F.lit(False))
+        column, bit = _mask_bit(names.index(name))
+        return F.coalesce(F.col(column).bitwiseAND(F.lit(bit).cast("long")) != 0, F.lit(False))
 
     present = F.coalesce(F.col("_prior"), F.lit(False))
     values: dict[str, Column] = {c: F.col(c) for c in columns if c != KEY}

@@ -8,14 +8,16 @@ named after the tables; tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listkeeper.config import EXTRACT_SETTINGS, JobSettings
 from listkeeper.functions.emails import normalize_email
-from listkeeper.operators.audiences import Audiences, usable_contacts
+from listkeeper.operators.audiences import Audiences, unreachable_subscribers, usable_contacts
 from listkeeper.operators.predicates import exclude_keys
+from listkeeper.plans.state import new_store, write_live_lines
 from listkeeper.session import use_utc
 from listkeeper.sources.tables import SourceTables
 
@@ -27,6 +29,13 @@ def audiences_for(spark: SparkSession, tables_dir: str,
     return Audiences.from_sources(src, settings.run, settings.codes, settings.products)
 
 
+def member_audiences(spark: SparkSession, tables_dir: str) -> Audiences:
+    """The audiences with their live lines written once, for jobs that need all member branches."""
+    aud = audiences_for(spark, tables_dir)
+    aud.live_any = write_live_lines(new_store(spark, "live-lines"), aud)
+    return aud
+
+
 def active_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribers of the digital product, minus raw addresses on a block list."""
     return audiences_for(spark, tables_dir).active_subscribers
@@ -75,12 +84,12 @@ def payers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member-club addresses of holders, beneficiaries and payers."""
-    return audiences_for(spark, tables_dir).members
+    return member_audiences(spark, tables_dir).members
 
 
 def member_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branches (holder, beneficiary, payer) each member national id qualifies through."""
-    return audiences_for(spark, tables_dir).member_branches
+    return member_audiences(spark, tables_dir).member_branches
 
 
 def live_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,25 +125,29 @@ def blocked_in_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aud.active_subscribers.join(listed, "email", "left_semi")
 
 
+def sizes(aud: Audiences) -> DataFrame:
+    """``audience, size`` of every derived audience; each kind is counted in one aggregation."""
+    flags = {"active_subscribers": "active", "new_subscribers": "new",
+             "secondary_subscribers": "secondary", "new_secondary_subscribers": "new_secondary"}
+    branches = {"holders": "in_holders", "beneficiaries": "in_beneficiaries", "payers": "in_payers"}
+    counted = [
+        aud.facts.agg(*[F.count_if(flag).alias(name) for name, flag in flags.items()]),
+        aud.member_branches.agg(*[F.count_if(flag).alias(name) for name, flag in branches.items()]),
+        aud.members.agg(F.count("*").alias("members")),
+    ]
+    return reduce(DataFrame.unionByName, [c.unpivot([], c.columns, "audience", "size") for c in counted])
+
+
 def audience_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of every derived audience, in one job."""
-    aud = audiences_for(spark, tables_dir)
-    parts = {
-        "active_subscribers": aud.active_subscribers,
-        "new_subscribers": aud.new_subscribers,
-        "secondary_subscribers": aud.secondary_subscribers,
-        "new_secondary_subscribers": aud.new_secondary_subscribers(),
-        "holders": aud.holders,
-        "beneficiaries": aud.beneficiaries,
-        "payers": aud.payers,
-        "members": aud.members,
-    }
-    counted = None
-    for name, df in parts.items():
-        one = df.groupBy().agg(F.count(F.lit(1)).alias("size")).select(
-            F.lit(name).alias("audience"), "size")
-        counted = one if counted is None else counted.unionByName(one)
-    return counted
+    """Row count of every derived audience."""
+    return sizes(member_audiences(spark, tables_dir))
+
+
+def unreachable_subscribers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digital subscribers whom no newsletter can reach, with the reason to mend."""
+    src = SourceTables(spark, tables_dir)
+    return unreachable_subscribers(src.contacts, src.partners, src.lines, src.headers,
+                                   EXTRACT_SETTINGS.products.primary, src.block_emails)
 
 
 # --- The same audiences restated in plain SQL (DuckDB; views named after the tables) ---
@@ -204,3 +217,20 @@ NULL_AWARE_EXCLUSION_SQL = """
 SELECT contact_id, email FROM contacts
 WHERE email IS NOT NULL AND email NOT IN (SELECT email FROM address_blocks)
 """
+
+UNREACHABLE_SUBSCRIBERS_SQL = f"""
+WITH usable AS ({USABLE_CONTACTS_SQL}),
+subs AS (SELECT id FROM partners p WHERE person_type IN ('N', 'M') AND EXISTS (
+  SELECT 1 FROM sub_lines l JOIN sub_headers h ON l.header_id = h.id
+  WHERE l.partner_id = p.id AND l.product LIKE '%DIGITAL%'
+    AND h.state = 'CO' AND h.status = 'ACTIVE' AND h.sub_type <> 'EXCLUDED'))
+SELECT id AS partner_id,
+       CASE WHEN id NOT IN (SELECT partner_id FROM contacts WHERE partner_id IS NOT NULL) THEN 'no_contact'
+            WHEN id NOT IN (SELECT partner_id FROM contacts WHERE partner_id IS NOT NULL AND contains(email, '@'))
+              THEN 'no_address'
+            WHEN id NOT IN (SELECT partner_id FROM usable WHERE partner_id IS NOT NULL) THEN 'not_usable'
+            ELSE 'blocked' END AS reason
+FROM subs WHERE id NOT IN (
+  SELECT partner_id FROM usable WHERE partner_id IS NOT NULL
+    AND email NOT IN (SELECT email FROM address_blocks WHERE email IS NOT NULL))
+"""

@@ -20,13 +20,16 @@ from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listkeeper.config import EXTRACT_SETTINGS, JobSettings, RunContext
 from listkeeper.operators.audiences import Audiences
+from listkeeper.operators.exports import export_sizes, newsletter_audience
 from listkeeper.operators.ledgers import LEDGERS, stored_ledger
 from listkeeper.operators.registry import gate_verdict, record_run
+from listkeeper.operators.segments import FLAG_COLUMNS
+from listkeeper.plans.audience_jobs import sizes
 from listkeeper.plans.export_jobs import publish
 from listkeeper.plans.segment_jobs import refresh_and_store
 from listkeeper.plans.state import (
@@ -37,6 +40,7 @@ from listkeeper.plans.state import (
     SUBSCRIBERS,
     bootstrap,
     new_store,
+    write_live_lines,
 )
 from listkeeper.session import use_utc
 from listkeeper.sinks.endpoints import read_endpoints
@@ -51,11 +55,17 @@ class DailyRun:
     segments_version: int | None = None
     #: Each live ledger as it was when the run began; a test run is compared with these too.
     ledgers_before: dict[str, DataFrame] = field(default_factory=dict)
+    #: The live segment table's version when the run began.
+    segments_before: int | None = None
 
 
 def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
               sheet: DataFrame | None = None) -> DailyRun:
-    """Run the whole daily job against ``store``; returns what happened."""
+    """Run the whole daily job against ``store``; returns what happened.
+
+    A catalog entry whose flag the segment table lacks is an error, raised
+    before anything is written.
+    """
     started = time.monotonic()
     registry = store.read_snapshot(REGISTRY)
     gate = gate_verdict(registry, settings.upstream_job, settings.job_name, settings.run,
@@ -63,7 +73,11 @@ def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
     if not gate["proceed"]:
         return DailyRun(False, gate["reason"])
     sink = store.for_test() if settings.test else store
+    known = {*store.read_snapshot(SEGMENTS).columns, *FLAG_COLUMNS}
+    if lacking := [n.name for n in settings.catalog if n.flag not in known]:
+        raise ValueError(f"the segment table has no flag for: {', '.join(lacking)}")
     before = {name: stored_ledger(store, name) for name in LEDGERS}
+    segments_before = store.versions(SEGMENTS)[-1]
 
     # The subscriber audiences are written once and reused by the refresh and the exports.
     audiences = Audiences.from_sources(src, settings.run, settings.codes, settings.products)
@@ -81,17 +95,23 @@ def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
         updated = record_run(store.read_snapshot(REGISTRY), settings.job_name, settings.run.run_ts,
                              finished, settings.run.tz, settings.next_run_hour)
         store.write_snapshot(REGISTRY, updated)
-    return DailyRun(True, gate["reason"], version, before)
+    return DailyRun(True, gate["reason"], version, before, segments_before)
 
 
-def _ledger_growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Summary rows of one ledger: its size before the run, what was added, and its size now."""
+def _growth(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: a table's ``previous`` size, the rows ``added`` and its ``total`` now."""
     sizes = before.select(F.lit(1).alias("old"), F.lit(0).alias("now")).unionByName(
         after.select(F.lit(0).alias("old"), F.lit(1).alias("now"))).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("old", "now")])
-    steps = {"ledger_before": F.col("old"), "ledger_added": F.col("now") - F.col("old"), "ledger": F.col("now")}
-    return sizes.select(F.inline(F.array(*[
-        F.struct(F.lit(step).alias("step"), F.lit(name).alias("item"), rows.alias("rows"))
+    return sizes.select(F.col("old").alias("previous"), (F.col("now") - F.col("old")).alias("added"),
+                        F.col("now").alias("total"))
+
+
+def _ledger_growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Summary rows of one ledger: its size before the run, what was added, and its size now."""
+    steps = {"ledger_before": "previous", "ledger_added": "added", "ledger": "total"}
+    return _growth(before, after).select(F.inline(F.array(*[
+        F.struct(F.lit(step).alias("step"), F.lit(name).alias("item"), F.col(rows).alias("rows"))
         for step, rows in steps.items()])))
 
 
@@ -127,6 +147,42 @@ def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_summary(store, result, EXTRACT_SETTINGS)
 
 
+def closing_report(store: TableStore, src: SourceTables, result: DailyRun, settings: JobSettings) -> DataFrame:
+    """``section, name, previous, added, total`` of a run that proceeded on the live tables.
+
+    Ledgers and the segment table are compared with their state before the
+    run; audiences and exports have a total only.
+    """
+    prior, now = (store.read_snapshot(SEGMENTS, v) for v in (result.segments_before, result.segments_version))
+    aud = Audiences.from_sources(src, settings.run, settings.codes, settings.products, prior_segments=prior)
+    aud.facts = store.read_snapshot(SUBSCRIBERS)
+    aud.live_any = write_live_lines(store, aud)
+    exports = newsletter_audience(now, settings.sent).select("newsletter").unionByName(
+        aud.active_subscribers.select(F.lit(settings.editorial.name).alias("newsletter")))
+    names = [n.name for n in settings.sent] + [settings.editorial.name]
+
+    def part(section: str, name: Column, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(section).alias("section"), name.alias("name"), *[
+            (F.col(c) if c in rows.columns else F.lit(None)).cast("bigint").alias(c)
+            for c in ("previous", "added", "total")])
+
+    parts = [part("ledger", F.lit(name), _growth(before, stored_ledger(store, name)))
+             for name, before in result.ledgers_before.items()]
+    parts += [part("audience", F.col("audience"), sizes(aud).withColumnRenamed("size", "total")),
+              part("segments", F.lit("rows"), _growth(prior, now)),
+              part("export", F.col("batch"), export_sizes(exports, names).withColumnRenamed("rows", "total"))]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def daily_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job's closing report: ledger, audience, segment and export sizes."""
+    use_utc(spark)
+    src = SourceTables(spark, tables_dir)
+    store = new_store(spark, "daily-report")
+    bootstrap(store, src)
+    return closing_report(store, src, run_daily(store, src, EXTRACT_SETTINGS), EXTRACT_SETTINGS)
+
+
 def segment_refresh_test_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily job in test mode; returns the refreshed test twin of the segment table."""
     use_utc(spark)

@@ -51,12 +51,12 @@ def publish(store: TableStore, segments: DataFrame, subscribers: DataFrame,
     endpoints are written, so a segment never points at a batch that is missing.
     """
     sink = store.for_test() if settings.test else store
-    rows = newsletter_endpoints(segments, subscribers, settings.catalog, settings.run, settings.banners)
+    rows = newsletter_endpoints(segments, subscribers, settings.sent, settings.run, settings.banners)
     editorial = editorial_endpoints(subscribers, settings.run, settings.editorial,
                                     segments if settings.suppress_editorial else None)
     publish_endpoints(rows, editorial, sink.path(ENDPOINTS))
     spark = segments.sparkSession
-    fresh = segment_definitions(spark, settings.catalog, settings.editorial, settings.run, settings.test)
+    fresh = segment_definitions(spark, settings.sent, settings.editorial, settings.run, settings.test)
     if sink.has_snapshot(DEFINITIONS):
         fresh = upsert_by_key(sink.read_snapshot(DEFINITIONS), fresh, ["app_id", "segment_id"],
                               ["include_id", "name"])
@@ -69,6 +69,17 @@ def resolved(store: TableStore, test: bool = False) -> DataFrame:
     return resolve_segments(endpoints, sink.read_snapshot(DEFINITIONS))
 
 
+def exported(store: TableStore, settings: JobSettings) -> DataFrame:
+    """What the last run published per newsletter: ``newsletter, address, attribute, md5``."""
+    sink = store.for_test() if settings.test else store
+    names = store.spark.createDataFrame([(n.app_id, n.segment_id, n.name) for n in settings.sent],
+                                        "app_id string, segment_id string, newsletter string")
+    current = sink.read_snapshot(DEFINITIONS).join(names, ["app_id", "segment_id"]).select(
+        "app_id", F.col("include_id").alias("batch"), "newsletter")
+    return read_endpoints(store.spark, sink.path(ENDPOINTS)).join(current, ["app_id", "batch"]).select(
+        "newsletter", F.col("Address").alias("address"), F.col("newsletter_attribute").alias("attribute"), "md5")
+
+
 def resolve_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the batches and definitions, then list each campaign segment's members."""
     aud = audiences_for(spark, tables_dir)

@@ -34,7 +34,7 @@ from listkeeper.plans.ledger_jobs import (
     update_ledgers,
 )
 from listkeeper.plans.concurrency import run_together
-from listkeeper.plans.state import REGISTRY, SEGMENTS, bootstrap, copy_live_to_twins, new_store
+from listkeeper.plans.state import REGISTRY, SEGMENTS, bootstrap, copy_live_to_twins, new_store, write_live_lines
 from listkeeper.session import fresh_run_dir, use_utc
 from listkeeper.sinks.files import export_csv
 from listkeeper.sinks.store import TableStore
@@ -103,13 +103,10 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
                                  prior_segments=prior)
     if facts is not None:
         aud.facts = facts
-    # Holders, beneficiaries and payers each read the live lines; writing them
-    # once (a narrow table) saves rescanning and reshuffling lines and contracts.
-    # That write and the ledger updates are independent, so they run side by side.
+    # Writing the live lines and updating the ledgers are independent, so they run side by side.
     done = run_together({
         "ledgers": lambda: update_ledgers(sink, src, settings, LEDGERS, sheet),
-        "live": lambda: sink.stage("live_lines", aud.live_any.select(
-            "header_id", "partner_id", "national_id", "_a"))[0],
+        "live": lambda: write_live_lines(sink, aud),
     })
     after = {name: u.result for name, u in done["ledgers"].items()}
     aud.live_any = done["live"]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from listkeeper.operators.audiences import Audiences
 from listkeeper.operators.ledgers import LEDGER_SCHEMA, LEDGERS, ledger_table, seed_tasks, update_ledger
 from listkeeper.plans.concurrency import run_together
 from listkeeper.session import fresh_run_dir
@@ -33,6 +34,15 @@ def bootstrap(store: TableStore, src: SourceTables) -> None:
     run_together(tasks)
 
 
+def write_live_lines(store: TableStore, aud: Audiences) -> DataFrame:
+    """The audiences' live lines as a narrow stored table.
+
+    Holders, beneficiaries and payers each read the live lines; written once,
+    lines and contracts are not rescanned and reshuffled for each of them.
+    """
+    return store.stage("live_lines", aud.live_any.select("header_id", "partner_id", "national_id", "_a"))[0]
+
+
 def copy_live_to_twins(store: TableStore) -> None:
     """Bring the ``_test`` twins up to date with the live ledgers and segment table.
 

@@ -5,6 +5,8 @@ Two kinds of table live under one root folder:
 * **append-only** tables (the suppression ledgers, side tables): each append
   is a new ``batch-*`` folder; only folders holding ``_SUCCESS`` are read, so
   a write that died half-way is invisible and a rerun simply appends again.
+  Compaction writes the merged rows as one more batch and a ``merged-*`` list
+  of the batches it stands for, which readers then leave out.
 * **snapshot** tables (segments, registry, segment definitions): each
   replacement is a new ``v00000001``-style folder, optionally suffixed with
   the tag of the run that wrote it; readers take the highest committed
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -73,8 +76,15 @@ class TableStore:
 
     # -- append-only tables --
     def batches(self, name: str) -> list[str]:
+        """Folders of the committed batches, without those that a compaction replaced."""
         base = self.path(name)
-        return [f"{base}/{c}" for c in self._committed_children(base, "batch-")]
+        committed = self._committed_children(base, "batch-")
+        lists = [c for c in self._committed_children(base, "merged-")
+                 if c.replace("merged-", "batch-", 1) in committed]
+        replaced = set()
+        if lists:
+            replaced = {r["value"] for r in self.spark.read.text([f"{base}/{c}" for c in lists]).collect()}
+        return [f"{base}/{c}" for c in committed if c not in replaced]
 
     def ensure(self, name: str, schema: StructType | str) -> bool:
         """Create an empty append-only table if absent; True when it was created."""
@@ -98,11 +108,33 @@ class TableStore:
         another one committed. An attempt that fails leaves no commit marker
         and is never read.
         """
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
-        folder = f"{self.path(name)}/batch-{stamp}-{uuid.uuid4().hex}"
+        folder = f"{self.path(name)}/batch-{self._new_token()}"
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
+    @staticmethod
+    def _new_token() -> str:
+        return f"{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex}"
+
+    def compact(self, name: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]) -> bool:
+        """Replace the table's batches by one that holds ``merge`` of their rows.
+
+        The list of replaced batches is written first and counts only once the
+        merged batch of the same name is committed, so a reader sees either the
+        old batches or the merged one. Batches committed meanwhile are not on
+        the list and stay. Two compactions at once lose nothing, but leave rows
+        twice until the next one. Returns False when there is nothing to merge.
+        """
+        folders = self.batches(name)
+        if not folders:
+            return False
+        token = self._new_token()
+        names = self.spark.createDataFrame([(f.rsplit("/", 1)[1],) for f in folders], "value string")
+        names.coalesce(1).write.mode("errorifexists").text(f"{self.path(name)}/merged-{token}")
+        merged = merge(self.spark.read.schema(schema).parquet(*folders))
+        merged.write.mode("errorifexists").parquet(f"{self.path(name)}/batch-{token}")
+        return True
+
     def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
         """Materialise ``df`` in this store's staging area; returns it read back, and its rows.
 

@@ -34,6 +34,8 @@ COLUMNS: dict[str, tuple[str, ...]] = {
     "segments": ("email", "nl_optin", "nl_product_b", "nl_members", "hardbounce",
                  "do_not_contact", "benefit_active", "benefit_date"),
     "job_registry": ("name", "language", "last_run", "elapsed", "frequency", "next_run"),
+    "ledger_batches": ("ledger", "batch", "committed_at", "email"),
+    "segment_updates": ("update_id", "app_id", "segment_id", "include_id", "name", "updated_at"),
 }
 
 
@@ -59,6 +61,9 @@ SCHEMAS: dict[str, str] = {
     "suppression_ledgers": "ledger string, email string",
     "job_registry": ("name string, language string, last_run timestamp, elapsed string, "
                      "frequency string, next_run timestamp"),
+    "ledger_batches": "ledger string, batch string, committed_at timestamp, email string",
+    "segment_updates": ("update_id bigint, app_id string, segment_id string, include_id string, "
+                        "name string, updated_at timestamp"),
 }
 
 
@@ -146,6 +151,14 @@ class SourceTables:
     def job_registry(self) -> DataFrame:
         return self.table("job_registry")
 
+    @cached_property
+    def ledger_batches(self) -> DataFrame:
+        return self.table("ledger_batches")
+
+    @cached_property
+    def segment_updates(self) -> DataFrame:
+        return self.table("segment_updates")
+
     def prior_ledger(self, ledger: str) -> DataFrame:
         """Addresses stored in one ledger of the extract's ledger table."""
         return self.suppression_ledgers.where(F.col("ledger") == ledger).select("email")
