@@ -134,17 +134,20 @@ def _fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str]) -> t
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     strong = values > 1e-4 * values.max()
     root = vectors[:, strong] / np.sqrt(values[strong])
-    rows = [(_table(words[at : at + 500], column_of) @ marks.T) @ root for at in range(0, len(words), 500)]
-    x = np.column_stack([np.concatenate(rows), np.ones(len(words))])
+    x = np.ones((len(words), root.shape[1] + 1))
+    for at in range(0, len(words), _ROWS_AT_ONCE):
+        x[at : at + _ROWS_AT_ONCE, :-1] = (_table(words[at : at + _ROWS_AT_ONCE], column_of) @ marks.T) @ root
     y = np.where(toxic, 1.0, -1.0)
-    cost = np.where(toxic, len(y) / max(1, toxic.sum()), len(y) / max(1, (~toxic).sum()))
+    # Rows are scaled by the root of their cost, so that the squared loss weighs them by it.
+    scale = np.sqrt(np.where(toxic, len(y) / max(1, toxic.sum()), len(y) / max(1, (~toxic).sum())))
+    x *= scale[:, None]
     w = np.zeros(x.shape[1])
     ridge = np.eye(len(w)) * 0.05 * len(y) / 100
     ridge[-1, -1] = 1e-6
     for _ in range(15):
-        active = y * (x @ w) < 1
-        xa = x[active] * cost[active, None]
-        new = np.linalg.solve(x[active].T @ xa + ridge, xa.T @ y[active])
+        active = y * (x @ w) < scale
+        xa = x[active]
+        new = np.linalg.solve(xa.T @ xa + ridge, xa.T @ (scale * y)[active])
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -201,7 +204,9 @@ def _fit_texts(texts: list[list[str]], kinds: np.ndarray, landmarks: int, rounds
         margins = dict(zip(fresh, _word_scores(fresh, weights) + bias, strict=True))
         chosen = _worst_words(toxic_texts, margins) or chosen
     model = ToxicityModel(weights, bias, np.zeros(_WORST), 0.0)
-    model.places, model.middle = _weigh(model.worst(pa.array(map(" ".join, texts), pa.large_string())), kinds)
+    worst = [model.worst(pa.array(map(" ".join, texts[at : at + _ROWS_AT_ONCE]), pa.large_string()))
+             for at in range(0, len(texts), _ROWS_AT_ONCE)]
+    model.places, model.middle = _weigh(np.concatenate(worst), kinds)
     return model
 
 
