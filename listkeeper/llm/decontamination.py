@@ -1,6 +1,6 @@
 """Documents that hold test items of a benchmark, word for word or edited.
 
-Rare word n-grams of the test items are looked up in every document. Where one
+Every run of four words of the test items is looked up in every document. Where one
 occurs, the surrounding passage is aligned with the item word by word
 (Smith-Waterman), so that replaced, added and missing words lower the score but
 do not hide the copy.
@@ -46,16 +46,6 @@ class _Items:
         order = np.argsort(seeds[usable], kind="stable")
         return cls(ids, words, *(x[usable][order] for x in (seeds, item, place)))
 
-    def rarest(self, uses: np.ndarray) -> _Items:
-        """Two of every three neighbouring seeds of an item: those the corpus uses least."""
-        order = np.lexsort((uses, self.place // 3, self.item))
-        group = np.stack([self.item, self.place // 3])[:, order]
-        new = np.ones(len(order), bool)
-        new[1:] = (group[:, 1:] != group[:, :-1]).any(axis=0)
-        rank = np.arange(len(order)) - np.flatnonzero(new)[np.cumsum(new) - 1]
-        keep = np.sort(order[rank < 2])
-        return _Items(self.ids, self.words, self.seeds[keep], self.item[keep], self.place[keep])
-
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Best local alignment: score as a share of the item's words, and the passage's span.
@@ -106,21 +96,6 @@ def _passes(items: DataFrame, item_id: str, text_col: str) -> Iterator[_Items]:
         yield _Items.of([r["item_id"] for r in rows], [r["text"] for r in rows])
 
 
-def _seed_uses(docs: DataFrame, items: _Items) -> np.ndarray:
-    """How often all documents use each seed."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(len(items.seeds) + 1, np.int64)
-        for batch in batches:
-            uses += np.bincount(_hits(batch.column(1), items)[4], minlength=len(uses))
-        seen = np.flatnonzero(uses)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(uses[seen], pa.int64())], ["seed", "uses"])
-
-    uses = np.zeros(len(items.seeds), np.int64)
-    for row in docs.mapInArrow(count, "seed long, uses long").groupBy("seed").agg(F.sum("uses").alias("uses")).collect():
-        uses[row["seed"]] = row["uses"]
-    return uses[np.searchsorted(items.seeds, items.seeds)] if len(uses) else uses
-
-
 def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = 0.5, id_col: str = "doc_id",
                        text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Every document that holds a test item, with the item and the passage.
@@ -134,7 +109,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = 0.5
     docs = id_and_text(docs, id_col, text_col).where("doc_id is not null and text is not null")
     found = None
     for items_block in _passes(items, item_id, item_text):
-        part = _aligned(docs, items_block.rarest(_seed_uses(docs, items_block)), min_score)
+        part = _aligned(docs, items_block, min_score)
         found = part if found is None else found.unionByName(part)
     return found
 
@@ -146,10 +121,8 @@ def without_contamination(docs: DataFrame, items: DataFrame, min_score: float =
     Rows are judged where they are read, so nothing is shuffled. Null texts stay.
     """
     place = docs.columns.index(text_col)
-    texts = id_and_text(docs, id_col, text_col)
     for block in _passes(items, item_id, item_text):
-        rare = block.rarest(_seed_uses(texts, block))
-        docs = docs.mapInArrow(_filter_with(rare, place, min_score), docs.schema)
+        docs = docs.mapInArrow(_filter_with(block, place, min_score), docs.schema)
     return docs
 
 
@@ -188,13 +161,18 @@ def _contained(column: pa.Array, items: _Items, min_score: float, known: dict) -
         while s < len(items.seeds) and items.seeds[s] == value:
             candidates.setdefault((r, int(items.item[s])), []).append(p - int(items.place[s]))
             s += 1
-    found = ((r, items.ids[i], *_best_passage(words[rows[r] : rows[r + 1]], items.words[i], i, starts, known))
+    found = ((r, items.ids[i], *_best_passage(words[rows[r] : rows[r + 1]], items.words[i], i, starts, min_score, known))
              for (r, i), starts in candidates.items())
     return [f for f in found if f[2] >= min_score]
 
 
-def _best_passage(words: np.ndarray, item: np.ndarray, number: int, starts: list[int], known: dict) -> tuple[float, int, int]:
-    """The best alignment near the places where a seed puts the item's start."""
+def _best_passage(words: np.ndarray, item: np.ndarray, number: int, starts: list[int], min_score: float,
+                  known: dict) -> tuple[float, int, int]:
+    """The best alignment near the places where a seed puts the item's start.
+
+    An alignment scores at most the share of the item's words that the passage
+    has at all, so passages with too few of them are not aligned.
+    """
     slack = max(4, len(item) // 4)
     best, covered = (0.0, 0, 0), None
     for start in sorted(set(starts)):
@@ -207,7 +185,8 @@ def _best_passage(words: np.ndarray, item: np.ndarray, number: int, starts: list
         if key not in known:
             if len(known) > _MEMORY:
                 known.clear()
-            known[key] = alignment(item, passage)
+            shared = np.isin(item, passage).mean()
+            known[key] = alignment(item, passage) if shared >= min_score else (0.0, 0, 0)
         score, first, end = known[key]
         if score > best[0]:
             best = score, low + first, low + end - 1

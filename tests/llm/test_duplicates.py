@@ -87,6 +87,18 @@ def test_benchmark_copies_are_found_even_when_edited(spark):
     assert find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_with_every_fifth_word_replaced(spark):
+    rng = random.Random(9)
+    items = [[f"{w}{i}" for i, w in enumerate(words(rng, 15))] for _ in range(4)]
+    copies = [["new" if i % 5 == 4 else w for i, w in enumerate(item)] for item in items]
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 50) + copy + words(rng, 50))) for i, copy in enumerate(copies)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = find_contamination(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(4)}
+    assert without_contamination(docs, bench).count() == 0
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     rng = random.Random(8)
     texts = [" ".join(words(rng, 300)) for _ in range(40)] + ["", None]
