@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,50 +19,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listkeeper.llm.corpus import id_and_text
-from listkeeper.llm.hashing import shingle_hashes, word_hashes
+from listkeeper.llm.hashing import mix, shingle_hashes, word_hashes
 
 SAMPLES = 128
 SHINGLE_WORDS = 2
-#: Rows of random draws; two terms share a row with this inverse probability.
-_DRAWS = 1 << 15
-_TERMS_AT_ONCE = 8192
+_TERMS_AT_ONCE = 512
 _LEVELS = 256
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: An odd multiplier for each sample.
+_KEYS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
 
 
-@lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(977)
-    shape = (_DRAWS, SAMPLES)
-    rate = rng.standard_gamma(2.0, shape, dtype=np.float32)
-    offset = rng.random(shape, dtype=np.float32)
-    scale = np.log(rng.standard_gamma(2.0, shape, dtype=np.float32))
-    return rate, offset, scale, scale - rate * (1 - offset)
-
-
-def _arrivals(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Log arrival times, one row a term; a weight of one is the tabled case."""
-    rate, offset, scale, single = _draws()
-    rows = (terms >> np.uint64(49)).astype(np.int64)
-    out = single[rows]
-    heavy = np.flatnonzero(weights > 1)
-    if len(heavy):
-        r, b = rate[rows[heavy]], offset[rows[heavy]]
-        level = np.floor(np.log(weights[heavy]).astype(np.float32)[:, None] / r + b)
-        out[heavy] = scale[rows[heavy]] - r * (level - b + 1)
+def _draws(terms: np.ndarray) -> np.ndarray:
+    """64 random bits for every term and sample, one row a term."""
+    out = terms[:, None] * _KEYS
+    out ^= out >> np.uint64(32)
+    out *= _STEP
     return out
 
 
+def _exponential(bits: np.ndarray) -> np.ndarray:
+    """Exponential variables that grow with the bits."""
+    return -np.log1p(-((bits >> np.uint64(12)) + 0.5) * 2.0**-52)
+
+
+def _arrivals(draws: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log arrival times and weight levels, one row a term.
+
+    A gamma variable of shape two is a sum of two exponential ones, which a
+    uniform variable splits. So ``rate``, ``offset`` and ``scale`` can be built
+    such that a term of weight one arrives at ``_exponential(draws)``.
+    """
+    more = mix(draws + _STEP)
+    single = _exponential(draws)
+    scale = single + _exponential(more)
+    below = _exponential(more << np.uint64(32))
+    rate = below + np.log(scale / single)
+    offset = below / rate
+    level = np.floor(np.log(weights)[:, None] / rate + offset)
+    return np.log(scale) - rate * (level - offset + 1), level
+
+
+def _samples(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """64 bits for each sample that name the earliest term and its weight level."""
+    once, heavy = terms[weights == 1], weights > 1
+    first = np.full(SAMPLES, np.iinfo(np.uint64).max)
+    for k in range(0, len(once), _TERMS_AT_ONCE):
+        np.minimum(first, _draws(once[k : k + _TERMS_AT_ONCE]).min(axis=0), out=first)
+    least = np.log(_exponential(first)) if len(once) else np.full(SAMPLES, np.inf)
+    terms, weights = terms[heavy], weights[heavy]
+    for k in range(0, len(terms), _TERMS_AT_ONCE):
+        draws = _draws(terms[k : k + _TERMS_AT_ONCE])
+        times, levels = _arrivals(draws, weights[k : k + _TERMS_AT_ONCE])
+        at = times.argmin(axis=0), np.arange(SAMPLES)
+        named = draws[at] + levels[at].astype(np.uint64) * _STEP
+        first = np.where(times[at] < least, named, first)
+        least = np.minimum(least, times[at])
+    return first
+
+
 def sample_codes(column: pa.Array) -> np.ndarray:
     """One byte for each sample, one row for each text."""
     hashes, at = shingle_hashes(*word_hashes(column), SHINGLE_WORDS)
-    least = np.full((len(at) - 1, SAMPLES), np.inf, np.float32)
+    first = np.zeros((len(at) - 1, SAMPLES), np.uint64)
     for row in np.flatnonzero(np.diff(at)):
-        terms, weights = np.unique(hashes[at[row] : at[row + 1]], return_counts=True)
-        for k in range(0, len(terms), _TERMS_AT_ONCE):
-            times = _arrivals(terms[k : k + _TERMS_AT_ONCE], weights[k : k + _TERMS_AT_ONCE])
-            np.minimum(least[row], times.min(axis=0), out=least[row])
-    bits = least.view(np.uint32) * np.uint32(0x9E3779B1)
-    return ((bits ^ (bits >> np.uint32(15))) * np.uint32(0x85EBCA77) >> np.uint32(24)).astype(np.uint8)
+        first[row] = _samples(*np.unique(hashes[at[row] : at[row + 1]], return_counts=True))
+    return (mix(first) >> np.uint64(56)).astype(np.uint8)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -1,12 +1,15 @@
 """Near duplicates, repeated lines, benchmark copies and fingerprints against brute force."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from listkeeper.llm.components import connected_components
 from listkeeper.llm.decontamination import find_contamination, without_contamination
-from listkeeper.llm.fingerprints import fingerprint_edits, fingerprint_texts
+from listkeeper.llm.fingerprints import fingerprint_edits, fingerprint_texts, likeness, sample_codes
 from listkeeper.llm.near_duplicates import near_duplicates
 from listkeeper.llm.repeated_lines import drop_repeated_lines
 
@@ -111,3 +114,22 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     a, b, c = (r.fingerprint for r in sorted(twice.collect()))
     assert a == b != c
     assert fingerprint_edits(docs.limit(0)).count() == 0
+
+
+def test_fingerprints_of_long_unrelated_texts_differ():
+    texts = [" ".join(f"{side}{i}" for i in range(100_000)) for side in "ab"]
+    codes = sample_codes(pa.array([*texts, texts[0] + " " + texts[1]]))
+    assert likeness(codes[0], codes[1]) < 0.05
+    assert 0.35 < likeness(codes[0], codes[2]) < 0.65
+
+
+def test_fingerprints_weigh_repeated_terms():
+    rng = np.random.default_rng(10)
+    near, true = [], []
+    for k in range(60):
+        counts = rng.integers(0, 9, (2, 80))
+        texts = [" . ".join(f"x{k}_{i} y" for i in np.repeat(np.arange(80), c)) for c in counts]
+        pairs = [Counter(pairwise(t.split())) for t in texts]
+        true.append((pairs[0] & pairs[1]).total() / (pairs[0] | pairs[1]).total())
+        near.append(likeness(*sample_codes(pa.array(texts))))
+    assert abs(np.mean(near) - np.mean(true)) < 0.03
