@@ -1,9 +1,11 @@
 """Removal of passages that repeat within and across documents.
 
-A text is laid out in lines: a line ends at a line break, after a sentence end,
-or after twelve words. Every three consecutive lines form a window; a window
-that occurs again later in the corpus marks its three lines there, and marked
-lines are dropped. Windows overlap, so a repeated passage is covered whole.
+A text is laid out in lines: a line ends at a line break, after a word that ends
+in one of ``LINE_ENDS``, or after twelve words. The words themselves thus say
+where lines end, and copies fall into step wherever they start. Every three
+consecutive lines form a window; a window that occurs again later in the corpus
+marks its three lines there, and marked lines are dropped. Windows overlap, so
+a repeated passage is covered but for the words before its first common line end.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
 LINE_WORDS = 12
+#: Marks, and a few letters and a digit for texts without marks.
+LINE_ENDS = ".!?,;:gklmyGKLMY7йм"
 #: Shorter windows repeat by chance and mark nothing.
 WINDOW_CHARS = 60
 
-_LINE = (r"[^\S\n]*+(?:\S++(?<![.!?])[^\S\n]++){0," + str(LINE_WORDS - 1) + r"}\S++[^\S\n]*+\n?+"
+_LINE = (r"[^\S\n]*+(?:\S++(?<![" + LINE_ENDS + r"])[^\S\n]++){0," + str(LINE_WORDS - 1) + r"}\S++[^\S\n]*+\n?+"
          r"|\n|[^\S\n]++")
 
 
@@ -52,7 +56,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                         F.col(id_col).alias("doc"), F.col(text_col).alias("body"))
     lines = keyed.where("doc is not null and body is not null").select("doc", laid_out(F.col("body")).alias("lines"))
-    windows = _windows(lines)
+    # Dealt by window once, for the grouping and for the join.
+    windows = _windows(lines).repartition("window")
     repeated = (windows.groupBy("window")
                 .agg(F.count("*").alias("uses"), F.min(F.struct("doc", "place")).alias("first"))
                 .where("uses > 1").select("window", "first"))

@@ -73,6 +73,16 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert drop_repeated_lines(docs.limit(0)).columns == docs.columns
 
 
+def test_repeated_passages_without_marks_are_found_at_any_offset(spark):
+    rng = random.Random(11)
+    passage = words(rng, 80)
+    texts = [" ".join(words(rng, 30 + k) + passage + words(rng, 30)) for k in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got[0] == texts[0]
+    assert all(len(texts[k]) - len(got[k]) > 0.5 * len(" ".join(passage)) for k in range(1, 6))
+
+
 def test_benchmark_copies_are_found_even_when_edited(spark):
     rng = random.Random(7)
     items = [words(rng, 40) for _ in range(6)]
