@@ -38,7 +38,9 @@ ALPHABETS = (
 )
 #: The share of random tokens tolerated among those set aside.
 FALSE_DISCOVERIES = 0.01
-_GRID = 1000
+#: Steps for each factor of e in ``p``, and the smallest ``p`` told apart.
+_GRID = 20
+_LEAST_P = 1e-30
 
 
 def _matches(pattern: str, hint: Column | None = None) -> Column:
@@ -103,17 +105,17 @@ def _randomness(tokens: DataFrame) -> DataFrame:
 def _set_aside(tested: DataFrame) -> DataFrame:
     """Per encoding and length class, the largest ``p`` at which a token counts as ordinary.
 
-    Benjamini and Hochberg's rule on a grid of a thousand steps, which only a
-    count per step has to be shuffled for.
+    Benjamini and Hochberg's rule on a logarithmic grid, which only a count per
+    step has to be shuffled for and which keeps tiny values apart.
     """
-    steps = (tested.groupBy("encoding", "size_class", F.ceil(F.col("p") * _GRID).alias("step"))
+    steps = (tested.groupBy("encoding", "size_class", F.ceil(F.log(F.greatest("p", F.lit(_LEAST_P))) * _GRID).alias("step"))
              .agg(F.count("*").alias("tokens")))
     one = steps.alias("one").join(steps.alias("other"), ["encoding", "size_class"])
     ranked = one.groupBy("encoding", "size_class", F.col("one.step").alias("step")).agg(
         F.sum(F.when(F.col("other.step") <= F.col("one.step"), F.col("other.tokens")).otherwise(0)).alias("rank"),
         F.sum("other.tokens").alias("all"))
-    passed = F.col("step") / _GRID <= FALSE_DISCOVERIES * F.col("rank") / F.col("all")
-    return ranked.where(passed).groupBy("encoding", "size_class").agg((F.max("step") / _GRID).alias("cut"))
+    passed = F.exp(F.col("step") / _GRID) <= FALSE_DISCOVERIES * F.col("rank") / F.col("all")
+    return ranked.where(passed).groupBy("encoding", "size_class").agg(F.exp(F.max("step") / _GRID).alias("cut"))
 
 
 def _ranked(spans: Column, rank: int) -> Column:

@@ -5,6 +5,7 @@ All credentials, insults and sentences here are made up for the tests.
 
 import random
 import re
+import string
 
 from listkeeper.llm.importance import importance_sample
 from listkeeper.llm.languages import fit_languages, identify_languages
@@ -35,6 +36,16 @@ def test_secrets_are_placed_by_code_point(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_ordinary_tokens_stay_ordinary_among_many_keys(spark):
+    # The keys are made up for the test.
+    rng = random.Random(12)
+    keys = ["".join(rng.choice(string.ascii_letters + string.digits) for _ in range(39)) + "7" for _ in range(95)]
+    plain = [c * 38 + "Z1" for c in "ghijk"]
+    docs = spark.createDataFrame(list(enumerate(keys + plain)), "doc_id long, text string")
+    found = {r.doc_id for r in find_secrets(docs).collect() if r.secrets}
+    assert len(found & set(range(95))) >= 90 and not found & set(range(95, 100))
+
+
 def test_languages_back_off_to_parts_of_words(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, ENGLISH if i % 2 else SPANISH), "en" if i % 2 else "es") for i in range(80)]
