@@ -1,10 +1,12 @@
 """Secrets in texts: known forms, and strings that pass for random.
 
-Known forms are found by pattern. Any other long token with a digit in it is put
-to three tests of randomness under the encoding its characters suggest: are the
+Known forms are found by pattern. Any other long token is put to three tests of
+randomness under the encoding its characters suggest: are the
 characters of the alphabet used evenly (chi-squared), do high and low ones take
 turns as often as chance has it (runs), and does a character say nothing about
-the next (serial correlation)? Ordinary text, numbers and identifiers fail. Where
+the next (serial correlation)? Tokens of letters alone take a fourth test, which
+tells long words from keys: are letters that are common in words no more common
+here than rare ones? Ordinary text, numbers and identifiers fail. Where
 the line lies is set by false-discovery control within each encoding and length
 class, so that short tokens, on which the tests say less, do not blur it for
 long ones: of the tokens set aside as ordinary, only the given share is expected
@@ -23,17 +25,22 @@ ASSIGNMENT = r"""(?i)((?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGNED_VALUE = r"""(?i)^(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 ACCESS_KEY = r"(AKIA[A-Z0-9]{16,})"
 HEX_RUN = r"([0-9a-f]{24,})"
-#: Long tokens of the characters that encodings use, with a digit among them.
-TOKEN = r"((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,})"
+#: Long tokens of the characters that encodings use.
+TOKEN = r"((?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,})"
 #: Order of kinds that start at the same place.
 KINDS = ("assign", "access", "hex", "random")
+#: Letters from the most to the least common in words.
+_BY_USE = "etaoinsrhldcumfpgwybvkxjqz"
 #: Encodings by the characters a token consists of, narrowest first.
 ALPHABETS = (
     ("decimal", "0123456789"),
     ("hex", "0123456789abcdef"),
     ("hex_upper", "0123456789ABCDEF"),
+    ("lower", _BY_USE),
+    ("upper", _BY_USE.upper()),
     ("base32", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("base36", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("letters", "".join(x + x.upper() for x in _BY_USE)),
     ("base64", "+/-0123456789=ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"),
 )
 #: The share of random tokens tolerated among those set aside.
@@ -69,7 +76,7 @@ def _upper_tail(z: Column) -> Column:
 def _randomness(tokens: DataFrame) -> DataFrame:
     """Adds ``encoding`` and ``p``, how likely a random token would look this uneven.
 
-    The three tests count together as three tries at once (Bonferroni).
+    The tests count together as so many tries at once (Bonferroni).
     """
     alphabet = F.coalesce(*[F.when(F.translate("token", letters, "") == "", F.struct(
         F.lit(name).alias("name"), F.lit(letters).alias("letters"))) for name, letters in ALPHABETS])
@@ -98,7 +105,10 @@ def _randomness(tokens: DataFrame) -> DataFrame:
     variance = (expected - 1) * (expected - 2) / (F.col("n") - 1)
     turns = F.when(variance > 0, F.abs(F.col("runs") - expected) / F.sqrt(variance)).otherwise(F.lit(8.0))
     serial = F.when(F.col("spread") > 0, F.abs(F.col("lagged") / F.col("spread") * F.sqrt("n"))).otherwise(F.lit(8.0))
-    p = F.least(F.lit(1.0), 3 * F.least(_upper_tail(uneven), 2 * _upper_tail(turns), 2 * _upper_tail(serial)))
+    three = F.least(_upper_tail(uneven), 2 * _upper_tail(turns), 2 * _upper_tail(serial))
+    common = _upper_tail((low - F.col("high")) / F.sqrt("n"))
+    p = F.least(F.lit(1.0), F.when(F.col("alphabet.name").isin("lower", "upper", "letters"), 4 * F.least(three, common))
+                .otherwise(3 * three))
     return measured.select(*tokens.columns, F.col("alphabet.name").alias("encoding"), p.alias("p"))
 
 

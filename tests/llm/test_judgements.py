@@ -46,6 +46,18 @@ def test_ordinary_tokens_stay_ordinary_among_many_keys(spark):
     assert len(found & set(range(95))) >= 90 and not found & set(range(95, 100))
 
 
+def test_keys_of_letters_are_told_from_long_words(spark):
+    # The keys are made up for the test.
+    rng = random.Random(13)
+    keys = ["".join(rng.choice(letters) for _ in range(40))
+            for letters in (string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters) for _ in range(10)]
+    long_words = ["internationalization", "counterrevolutionaries", "Donaudampfschifffahrtsgesellschaft",
+                  "anticonstitutionnellement", "-" * 30]
+    docs = spark.createDataFrame(list(enumerate(keys + long_words)), "doc_id long, text string")
+    found = {r.doc_id for r in find_secrets(docs).collect() if r.secrets}
+    assert len(found & set(range(30))) >= 28 and not found & set(range(30, 35))
+
+
 def test_languages_back_off_to_parts_of_words(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, ENGLISH if i % 2 else SPANISH), "en" if i % 2 else "es") for i in range(80)]
