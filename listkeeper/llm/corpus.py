@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus tables: ``documents``, ``labels`` or ``benchmark``."""
+    """One of the corpus tables: ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -1,6 +1,7 @@
 """Jobs over a folder of corpus tables, each ``(spark, folder) -> DataFrame``.
 
-The folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``embeddings`` as Parquet.
 Vocabulary files come from ``tokenizers``, a folder that defaults to the
 environment variable ``TOKENIZER_DIR``.
 """
@@ -13,16 +14,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listkeeper.llm.byte_bpe import round_trip_digests
+from listkeeper.llm.centroids import cluster_vectors
 from listkeeper.llm.corpus import read_table
 from listkeeper.llm.decontamination import find_contamination
 from listkeeper.llm.fingerprints import fingerprint_edits
 from listkeeper.llm.importance import importance_sample
 from listkeeper.llm.languages import fit_languages, identify_languages
+from listkeeper.llm.manifest import audit_copies
 from listkeeper.llm.near_duplicates import near_duplicates
 from listkeeper.llm.repeated_lines import drop_repeated_lines
 from listkeeper.llm.secret_scan import secret_digests
 from listkeeper.llm.token_counts import count_tokens
 from listkeeper.llm.toxicity import fit_toxicity, score_toxicity
+from listkeeper.llm.url_filters import ALLOW, BLOCK, judge_urls
+
+#: Which sites and parts of sites may be crawled; the longest rule that fits decides.
+URL_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
 
 
 def vocabulary(name: str, tokenizers: str | None = None) -> str:
@@ -90,3 +103,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels").where(_fold(3) != 1)))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def manifest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks every document against the dataset's manifest after some were tampered with.
+
+    A seventh of the documents, chosen by their ids, arrive with one more character counted.
+    """
+    tampered = F.when(_fold(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    return audit_copies(read_table(spark, folder, "documents"), {"n_chars": tampered})
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url may be crawled, and by which rule."""
+    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, with how tight they are."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"))
