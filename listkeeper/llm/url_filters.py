@@ -49,7 +49,7 @@ class BloomFilter:
 
     def places(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Bit numbers of keys given by two 64-bit hashes, one row for each hash function."""
-    X
+        turn = np.uint64((2 * self.salt + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
         start, step = mix(a.view(np.uint64) ^ turn), mix(b.view(np.uint64) + turn) | np.uint64(1)
         rounds = np.arange(self.hashes, dtype=np.uint64)[:, None]
         return mix(start + rounds * step) % np.uint64(64 * len(self.bits))
