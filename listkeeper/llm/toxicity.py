@@ -6,10 +6,15 @@ they are spread out. An insult with a character inserted, left out or appended
 thus stays close to the plain one. The kernel is approximated from a few hundred
 landmark words, and the support vector machine on top of them folds back into
 one weight per three characters, so that scoring a text is a table lookup.
-
-Labels belong to whole documents, so training looks for the words that make a
-document toxic: it alternates between fitting the machine and choosing, in each
-toxic document, the word that the machine finds worst.
+Digits and signs that stand for a letter count as that letter, and letters
+written apart as one word.
+
+Labels belong to whole documents and some are wrong, so training looks for words
+that are much likelier in toxic documents than in clean ones: it alternates
+between fitting the machine and choosing, in each toxic document, the words that
+the machine finds worst. The machine and the final score also learn from altered
+spellings of these words, and of clean ones, so that a disguise neither hides an
+insult nor gives one away.
 """
 
 from __future__ import annotations
@@ -38,6 +43,14 @@ _LENGTH_POWER = 0.3
 _WORST = 4
 _ROWS_AT_ONCE = 256
 _BLANK = re.compile(r"[ \t-\r]+")
+#: Characters that are read as a letter; ``l`` shares its sign with ``i``.
+_LOOK_ALIKES = {"0": "o", "1": "i", "l": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "|": "i"}
+#: Of these, those that are punctuation unless a letter follows them.
+_SIGNS = "@$!|"
+#: A word is suspect if it is this many times likelier in toxic texts (natural logarithm).
+_SUSPECT = 1.4
+#: Words seen in fewer texts than about this many are too rare to be told likelier.
+_RARE = 2.5
 #: Places of the second and third character after the first, within five places.
 _SPREADS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 
@@ -49,11 +62,15 @@ def _character_classes() -> np.ndarray:
         classes[[65 + i, 97 + i]] = 1 + i
     classes[48:58] = 27
     classes[128:] = 28 + np.arange(128) % 35
+    for sign, letter in _LOOK_ALIKES.items():
+        classes[[ord(sign), ord(sign.upper())]] = classes[ord(letter)]
     classes[[0x20, *range(0x09, 0x0E)]] = _EDGE
     return classes
 
 
 _CLASS_OF = _character_classes()
+_IS_SIGN = np.zeros(256, bool)
+_IS_SIGN[[ord(c) for c in _SIGNS]] = True
 
 
 @dataclass
@@ -70,11 +87,23 @@ class _Words:
         data, offsets = text_bytes(column)
         starts, _, rows = word_spans(data, offsets)
         classes = _CLASS_OF[data]
-        kept = np.flatnonzero((classes > 0) & (classes < _EDGE))
+        letter = (classes > 0) & (classes < _EDGE)
+        followed = np.zeros(len(data), bool)
+        followed[:-1] = letter[1:]
+        kept = np.flatnonzero(letter & (followed | ~_IS_SIGN[data]))
         flags = np.zeros(len(data), np.int32)
         flags[starts] = 1
         word = np.cumsum(flags, dtype=np.int32)[kept] - 1
         lengths = np.bincount(word, minlength=len(starts))
+        # Single letters in a row are one word written apart.
+        goes_on = np.zeros(len(starts), bool)
+        goes_on[1:] = (lengths[1:] == 1) & (lengths[:-1] == 1)
+        goes_on[rows[:-1][rows[:-1] < len(starts)]] = False
+        number = np.cumsum(~goes_on) - 1
+        word = number[word].astype(np.int32)
+        rows = np.concatenate([[0], np.cumsum(~goes_on)])[rows]
+        starts = starts[~goes_on]
+        lengths = np.bincount(word, minlength=len(starts))
         owner = np.concatenate([np.repeat(np.arange(len(starts), dtype=np.int32), lengths + 2), np.full(4, -1, np.int32)])
         line = np.full(len(owner), _EDGE, np.int32)
         line[np.arange(len(kept)) + 2 * word + 1] = classes[kept]
@@ -188,42 +217,92 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_
 
 
 def _fit_texts(texts: list[list[str]], kinds: np.ndarray, landmarks: int, rounds: int) -> ToxicityModel:
-    clean = Counter(w for t, bad in zip(texts, kinds, strict=True) if not bad for w in t)
-    toxic_texts = {frozenset(w for w in t if w not in clean) for t, bad in zip(texts, kinds, strict=True) if bad}
-    seen = Counter(w for t in toxic_texts for w in t)
-    # A first guess: of the words that no clean text has, those that most toxic texts share.
-    chosen = _worst_words(toxic_texts, {w: n - 2.5 for w, n in seen.items()}) or set(seen)
     rng = np.random.default_rng(11)
-    common, fresh = sorted(clean), sorted(seen)
-    others = set(rng.choice(common, min(len(common), 8000), replace=False).tolist())
+    lifts, fresh = _likelier(texts, kinds)
+    toxic_texts = sorted({frozenset(fresh.intersection(t)) for t, bad in zip(texts, kinds, strict=True) if bad}, key=sorted)
+    seen = Counter(w for t in toxic_texts for w in t)
+    # A first guess: the suspect words that most toxic texts share.
+    chosen = _worst_words(toxic_texts, {w: n * lifts[w] - _RARE for w, n in seen.items()}) or set(seen) or set(lifts)
+    common, fresh = sorted(lifts.keys() - fresh), sorted(seen)
+    others = set(rng.choice(common, min(len(common), 8000), replace=False).tolist()) if common else set()
     for _ in range(rounds):
         bad, good = sorted(chosen), sorted(others)
-        marks = [*rng.permutation(bad)[: landmarks // 2], *rng.permutation(good)[: landmarks // 2]]
+        # Words of many toxic texts are surer insults than those of one, so they are drawn more often.
+        share = np.array([seen[w] or 1 for w in bad], float)
+        share /= share.sum()
+        marks = [*rng.choice(bad, min(len(bad), landmarks // 2), replace=False, p=share),
+                 *rng.permutation(good)[: landmarks // 2]]
+        bad += [_respelt(w, rng) for w in rng.choice(bad, 3000, p=share)]
+        good += [_respelt(w, rng) for w in rng.choice(good, 3000)] if good else []
         weights, bias = _fit_machine(bad + good, np.arange(len(bad) + len(good)) < len(bad), marks)
-        others |= {common[i] for i in np.argsort(-_word_scores(common, weights))[:3000]}
+        others |= {common[i] for i in np.argsort(-_word_scores(common, weights))[:3000]} if common else set()
         margins = dict(zip(fresh, _word_scores(fresh, weights) + bias, strict=True))
         chosen = _worst_words(toxic_texts, margins) or chosen
     model = ToxicityModel(weights, bias, np.zeros(_WORST), 0.0)
+    altered = [_disguised(t, chosen if bad else set(t), rng) for t, bad in zip(texts, kinds, strict=True)]
+    texts = texts + altered
     worst = [model.worst(pa.array(map(" ".join, texts[at : at + _ROWS_AT_ONCE]), pa.large_string()))
              for at in range(0, len(texts), _ROWS_AT_ONCE)]
-    model.places, model.middle = _weigh(np.concatenate(worst), kinds)
+    model.places, model.middle = _weigh(np.concatenate(worst), np.concatenate([kinds, kinds]))
     return model
 
 
-def _worst_words(texts: set[frozenset[str]], badness: dict[str, float]) -> set[str]:
+def _likelier(texts: list[list[str]], kinds: np.ndarray) -> tuple[dict[str, float], set[str]]:
+    """How much likelier each word is in toxic texts (logarithm), and the words that may be insults.
+
+    A word that a few clean texts hold may still be one, since labels can be
+    wrong; one that no clean text holds may be a rare spelling.
+    """
+    counts = [Counter(w for t, bad in zip(texts, kinds, strict=True) if bad == kind for w in t) for kind in (False, True)]
+    clean, toxic = (~kinds).sum(), kinds.sum()
+    least = _RARE / toxic
+    lifts = {w: float(np.log((counts[1][w] / toxic + least) / (counts[0][w] / clean + least)))
+             for w in counts[0].keys() | counts[1].keys()}
+    return lifts, {w for w, lift in lifts.items() if lift > _SUSPECT or w not in counts[0]}
+
+
+def _respelt(word: str, rng: np.random.Generator) -> str:
+    """``word`` with one letter doubled, inserted, left out or starred; short words stay."""
+    if len(word) < 4:
+        return word
+    at = int(rng.integers(len(word)))
+    middle = (word[at] * 2, word[at] + "abcdefghijklmnopqrstuvwxyz"[rng.integers(26)], "", "*")[rng.integers(4)]
+    return word[:at] + middle + word[at + 1 :]
+
+
+def _disguised(text: list[str], insults: set[str], rng: np.random.Generator) -> list[str]:
+    """``text`` with up to three of the ``insults`` in it respelt, and without its others."""
+    found = [w for w in text if w in insults]
+    taken = rng.permutation(found)[: rng.integers(1, _WORST)].tolist() if found else []
+    rest = text if len(found) == len(text) else [w for w in text if w not in insults]
+    return [*rest, *(_respelt(w, rng) for w in taken)]
+
+
+def _worst_words(texts: list[frozenset[str]], badness: dict[str, float]) -> set[str]:
     """The few words of each text with the highest positive badness."""
     return {w for t in texts for w in sorted(t, key=lambda w: (-badness[w], w))[: _WORST - 1] if badness[w] > 0}
 
 
 def _weigh(worst: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression of the labels on the worst words' margins."""
+    """Logistic regression of the labels on the worst words' margins, both labels weighing the same.
+
+    A worse word never makes a text milder: places whose weight would be
+    negative are left out.
+    """
     x, y = np.column_stack([worst, np.ones(len(worst))]), kinds.astype(float)
-    w = np.zeros(x.shape[1])
-    ridge = np.diag([0.1] * (len(w) - 1) + [1e-3])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + ridge, x.T @ (y - p) - ridge @ w)
-    return w[:-1], float(w[-1])
+    cost = np.where(kinds, (~kinds).sum() / kinds.sum(), 1.0)
+    used = np.ones(x.shape[1], bool)
+    while True:
+        own, w = x[:, used], np.zeros(used.sum())
+        ridge = np.diag([0.1] * (len(w) - 1) + [1e-3])
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-np.clip(own @ w, -30, 30)))
+            w += np.linalg.solve(own.T @ (own * (cost * p * (1 - p))[:, None]) + ridge, own.T @ (cost * (y - p)) - ridge @ w)
+        if (w[:-1] >= 0).all():
+            weights = np.zeros(x.shape[1])
+            weights[used] = w
+            return weights[:-1], float(weights[-1])
+        used[np.flatnonzero(used)[w[:-1].argmin()]] = False
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",

@@ -94,6 +94,43 @@ def test_toxicity_holds_out_and_tolerates_inserted_characters(spark):
     assert without_toxic(docs, untrained).count() == len(rows)
 
 
+DISGUISES = {
+    "plain": lambda w, rng: w,
+    "doubled": lambda w, rng: w[:4] + w[3:],
+    "inserted": lambda w, rng: w[:3] + rng.choice("aeiou") + w[3:],
+    "starred": lambda w, rng: w[:3] + "*" + w[4:],
+    "digits": lambda w, rng: w.translate(str.maketrans("oiea", "0134")),
+    "apart": lambda w, rng: " ".join(w),
+}
+
+
+def test_disguised_insults_are_caught_though_labels_are_wrong(spark):
+    # Texts and insults are made up for the test; a tenth of the toxic texts are labelled clean.
+    rng = random.Random(6)
+    rows = [(i, text, toxic if rng.random() > 0.1 else 0) for i, text, toxic in toxic_rows(rng, 600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    clean = [text for _, text, toxic in toxic_rows(rng, 300) if not toxic]
+
+    def flagged(texts):
+        scored = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+        return scored.where("score >= 0.7").count() / len(texts)
+
+    assert flagged(clean) <= 0.05
+    for name, disguise in DISGUISES.items():
+        insults = [" ".join(disguise(w, rng) for w in rng.sample(INSULTS, 3)) for _ in clean]
+        assert flagged([f"{text} {insult} the end" for text, insult in zip(clean, insults, strict=True)]) >= 0.8, name
+
+
+def test_toxicity_takes_very_long_texts(spark):
+    rows = toxic_rows(random.Random(7), 200)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    long_texts = spark.createDataFrame([(1, "the water " * 100_000), (2, "a " * 100_000), (2, "x" * 1_000_000), (None, "@ $ !")],
+                                       "doc_id long, text string")
+    assert score_toxicity(long_texts, model).count() == 4
+
+
 def test_sampling_prefers_text_like_the_good(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, ENGLISH) if i % 5 else re.sub("[aeiou]", "!", sentence(rng, SPANISH))) for i in range(500)]
