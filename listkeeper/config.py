@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -152,22 +152,58 @@ EXTRACT_RUN = RunContext.at("2024-01-31T08:20:00Z")
 EXTRACT_SETTINGS = JobSettings(run=EXTRACT_RUN)
 
 
+def _built(kind: type, given: object, name: str, start: object | None = None) -> object:
+    """``kind`` from a JSON object, starting from ``start``; every value must be of the field's kind."""
+    if not isinstance(given, dict):
+        raise ValueError(f"{name}: expected an object, got {given!r}")
+    known = {f.name: f for f in fields(kind)}
+    values = {}
+    for key, value in given.items():
+        if key not in known:
+            raise ValueError(f"{name}: unknown setting {key!r}")
+        if key == "person_types" and isinstance(value, list) and all(isinstance(v, str) for v in value):
+            value = tuple(value)
+        wanted = {"bool": bool, "str": str, "int": int}.get(known[key].type, tuple)
+        if type(value) is not wanted:
+            raise ValueError(f"{name}.{key}: expected {known[key].type}, got {value!r}")
+        values[key] = value
+    try:
+        return replace(start, **values) if start is not None else kind(**values)
+    except TypeError as error:
+        raise ValueError(f"{name}: {error}") from None
+
+
 def with_file(spark: SparkSession, settings: JobSettings, path: str) -> JobSettings:
     """``settings`` with what a JSON file states; the file may lie wherever Spark can read.
 
-    Keys: ``catalog`` (a list of newsletters), ``products`` and ``codes`` (only
-    the values that differ), ``hardbounce_since`` (a wall-clock time) and any
-    true-or-false setting. An unknown key is an error.
+    Keys: ``catalog`` (a list of newsletters), ``editorial``, ``banners``,
+    ``products`` and ``codes`` (only the values that differ), the wall-clock times
+    ``hardbounce_since``, ``hardbounce_until`` and ``unsubscribe_until``, the names
+    and numbers of ``JobSettings`` and any true-or-false setting. An unknown key or
+    a value of another kind is a ``ValueError``, so nothing runs on half a file.
     """
     given = json.loads(spark.read.text(path, wholetext=True).first()["value"])
-    if "catalog" in given:
-        given["catalog"] = tuple(Newsletter(**item) for item in given["catalog"])
-    for name in ("products", "codes"):
-        if name in given:
-            given[name] = replace(getattr(settings, name), **given[name])
-    if "hardbounce_since" in given:
-        given["hardbounce_since"] = datetime.fromisoformat(given["hardbounce_since"])
-    return replace(settings, **given)
+    if not isinstance(given, dict):
+        raise ValueError("a settings file holds one JSON object")
+    changed, plain = {}, {}
+    for name, value in given.items():
+        if name == "run":
+            raise ValueError("run: the time of the run is not a setting")
+        if name == "catalog":
+            if not isinstance(value, list):
+                raise ValueError(f"catalog: expected a list, got {value!r}")
+            changed[name] = tuple(_built(Newsletter, item, "catalog") for item in value)
+        elif name in ("editorial", "banners", "products", "codes"):
+            start = getattr(settings, name)
+            changed[name] = _built(type(start), value, name, start)
+        elif name in ("hardbounce_since", "hardbounce_until", "unsubscribe_until"):
+            try:
+                changed[name] = datetime.fromisoformat(value)
+            except (TypeError, ValueError):
+                raise ValueError(f"{name}: expected a time, got {value!r}") from None
+        else:
+            plain[name] = value
+    return replace(_built(JobSettings, plain, "settings", settings), **changed)
 
 
 def only_newsletters(settings: JobSettings, names: Sequence[str]) -> JobSettings:

@@ -264,3 +264,10 @@ def duplicate_keys(segments: DataFrame) -> DataFrame:
 def drop_columns_like(df: DataFrame, text: str) -> DataFrame:
     """All columns except those whose name contains ``text``, order kept."""
     return df.select(*[F.col(c) for c in df.columns if text not in c])
+
+
+def opt_out(segments: DataFrame, left: DataFrame, flag: str) -> DataFrame:
+    """``segments`` with ``flag`` false for every address in ``left`` (column ``email``); nothing else changes."""
+    gone = left.where("email is not null").select("email", F.lit(True).alias("_gone")).distinct()
+    return segments.join(gone, "email", "left").withColumn(
+        flag, F.when(F.col("_gone"), F.lit(False)).otherwise(F.col(flag))).select(segments.columns)

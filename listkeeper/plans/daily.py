@@ -31,7 +31,7 @@ from listkeeper.operators.registry import gate_verdict, record_run
 from listkeeper.operators.segments import FLAG_COLUMNS
 from listkeeper.plans.audience_jobs import sizes
 from listkeeper.plans.export_jobs import publish
-from listkeeper.plans.segment_jobs import refresh_and_store
+from listkeeper.plans.segment_jobs import refresh_and_store, run_tag
 from listkeeper.plans.state import (
     DEFINITIONS,
     ENDPOINTS,
@@ -77,7 +77,10 @@ def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
     if lacking := [n.name for n in settings.catalog if n.flag not in known]:
         raise ValueError(f"the segment table has no flag for: {', '.join(lacking)}")
     before = {name: stored_ledger(store, name) for name in LEDGERS}
-    segments_before = store.versions(SEGMENTS)[-1]
+    # A retry is compared with the table as it was before the attempt that it continues.
+    tags = store.tags(SEGMENTS)
+    others = [v for v in store.versions(SEGMENTS) if tags.get(v) != run_tag(settings)]
+    segments_before = max(others, default=store.versions(SEGMENTS)[0])
 
     # The subscriber audiences are written once and reused by the refresh and the exports.
     audiences = Audiences.from_sources(src, settings.run, settings.codes, settings.products)
@@ -91,10 +94,9 @@ def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
 
     if not settings.test:
         finished = settings.run.run_ts + timedelta(seconds=time.monotonic() - started)
-        # Re-read the registry: other jobs may have recorded their runs meanwhile.
-        updated = record_run(store.read_snapshot(REGISTRY), settings.job_name, settings.run.run_ts,
-                             finished, settings.run.tz, settings.next_run_hour)
-        store.write_snapshot(REGISTRY, updated)
+        # Other jobs may record their runs at the same time.
+        store.change_snapshot(REGISTRY, lambda now: record_run(
+            now, settings.job_name, settings.run.run_ts, finished, settings.run.tz, settings.next_run_hour))
     return DailyRun(True, gate["reason"], version, before, segments_before)
 
 

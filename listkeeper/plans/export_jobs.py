@@ -58,9 +58,10 @@ def publish(store: TableStore, segments: DataFrame, subscribers: DataFrame,
     spark = segments.sparkSession
     fresh = segment_definitions(spark, settings.sent, settings.editorial, settings.run, settings.test)
     if sink.has_snapshot(DEFINITIONS):
-        fresh = upsert_by_key(sink.read_snapshot(DEFINITIONS), fresh, ["app_id", "segment_id"],
-                              ["include_id", "name"])
-    sink.write_snapshot(DEFINITIONS, fresh)
+        sink.change_snapshot(DEFINITIONS, lambda now: upsert_by_key(
+            now, fresh, ["app_id", "segment_id"], ["include_id", "name"]))
+    else:
+        sink.write_snapshot(DEFINITIONS, fresh)
 
 
 def resolved(store: TableStore, test: bool = False) -> DataFrame:
@@ -80,6 +81,23 @@ def exported(store: TableStore, settings: JobSettings) -> DataFrame:
         "newsletter", F.col("Address").alias("address"), F.col("newsletter_attribute").alias("attribute"), "md5")
 
 
+def campaign(store: TableStore, settings: JobSettings) -> DataFrame:
+    """Every list's members as last published, the editorial list included.
+
+    ``list, app_id, address, include_id, image, link``: the batch that the list's
+    segment points at and the banner shown; the editorial list has no banner.
+    """
+    sink = store.for_test() if settings.test else store
+    lists = store.spark.createDataFrame(
+        [(n.app_id, n.segment_id, n.name) for n in (*settings.sent, settings.editorial)],
+        "app_id string, segment_id string, list string")
+    current = sink.read_snapshot(DEFINITIONS).join(lists, ["app_id", "segment_id"]).select(
+        "app_id", F.col("include_id").alias("batch"), "list")
+    return read_endpoints(store.spark, sink.path(ENDPOINTS)).join(current, ["app_id", "batch"]).select(
+        "list", "app_id", F.col("Address").alias("address"), F.col("batch").alias("include_id"),
+        F.col("user_type_img").alias("image"), F.col("user_type_url").alias("link"))
+
+
 def resolve_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the batches and definitions, then list each campaign segment's members."""
     aud = audiences_for(spark, tables_dir)

@@ -7,9 +7,10 @@ from datetime import date
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from listkeeper.config import EXTRACT_SETTINGS, JobSettings
-from listkeeper.functions.emails import email_md5
+from listkeeper.config import EXTRACT_SETTINGS, JobSettings, Newsletter
+from listkeeper.functions.emails import email_md5, normalize_email
 from listkeeper.operators.audiences import Audiences
 from listkeeper.operators.ledgers import DNC, HARDBOUNCE, LEDGERS, UNSUBSCRIBE
 from listkeeper.operators.registry import run_status
@@ -25,6 +26,7 @@ from listkeeper.operators.segments import (
     flag_changes,
     flags_to_int,
     mirror_rule,
+    opt_out,
 )
 from listkeeper.plans.ledger_jobs import (
     DNC_LEDGER_UPDATE_SQL,
@@ -84,7 +86,8 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
     apply the rules a second time (rows admitted late in the first pass would
     be re-evaluated by the earlier rules); it still grows the ledgers and
     latches what they list by now. A test run starts from a fresh copy of the
-    live tables and always applies the rules.
+    live tables and always applies the rules. If another job stores the table
+    meanwhile, the rules are applied again, to what that job left.
     """
     sink = store.for_test() if settings.test else store
     tag = run_tag(settings)
@@ -92,25 +95,41 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
         copy_live_to_twins(store)
     elif (latest := sink.latest_tag(SEGMENTS)) is not None and latest[1] == tag:
         listed = {n: u.result for n, u in update_ledgers(sink, src, settings, LEDGERS, sheet).items()}
-        latched = apply_suppression(sink.read_snapshot(SEGMENTS, latest[0]), listed[HARDBOUNCE], listed[DNC],
-                                    listed[UNSUBSCRIBE] if settings.unsubscribes_suppress else None)
-        return sink.write_snapshot(SEGMENTS, latched, tag)
+        return sink.change_snapshot(SEGMENTS, lambda stored: apply_suppression(
+            stored, listed[HARDBOUNCE], listed[DNC], listed[UNSUBSCRIBE] if settings.unsubscribes_suppress else None))
     if first_run is None:
         registry = store.read_snapshot(REGISTRY) if registry is None else registry
         first_run = is_first_run(registry, settings)
-    prior = sink.read_snapshot(SEGMENTS)
-    aud = Audiences.from_sources(src, settings.run, settings.codes, settings.products,
-                                 prior_segments=prior)
-    if facts is not None:
-        aud.facts = facts
+
+    def audiences(prior: DataFrame) -> Audiences:
+        found = Audiences.from_sources(src, settings.run, settings.codes, settings.products, prior_segments=prior)
+        if facts is not None:
+            found.facts = facts
+        return found
+
     # Writing the live lines and updating the ledgers are independent, so they run side by side.
     done = run_together({
         "ledgers": lambda: update_ledgers(sink, src, settings, LEDGERS, sheet),
-        "live": lambda: write_live_lines(sink, aud),
+        "live": lambda: write_live_lines(sink, audiences(sink.read_snapshot(SEGMENTS))),
     })
     after = {name: u.result for name, u in done["ledgers"].items()}
-    aud.live_any = done["live"]
-    return sink.write_snapshot(SEGMENTS, refreshed_segments(prior, aud, after, settings, first_run), tag)
+
+    def refreshed(prior: DataFrame) -> DataFrame:
+        aud = audiences(prior)
+        aud.live_any = done["live"]
+        return refreshed_segments(prior, aud, after, settings, first_run)
+
+    return sink.change_snapshot(SEGMENTS, refreshed, tag)
+
+
+def record_opt_outs(store: TableStore, events: DataFrame, newsletter: Newsletter) -> int:
+    """Take everyone who unsubscribed from one newsletter off it in the stored segment table.
+
+    ``events`` are unsubscribe events. Only the newsletter's flag changes; other
+    jobs may write the table at the same time. Returns the new version.
+    """
+    left = events.where(F.col("app_id") == newsletter.app_id).select(normalize_email("destination").alias("email"))
+    return store.change_snapshot(SEGMENTS, lambda segments: opt_out(segments, left, newsletter.flag))
 
 
 def run_refresh(spark: SparkSession, tables_dir: str, settings: JobSettings = EXTRACT_SETTINGS,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listkeeper.operators.audiences import Audiences
-from listkeeper.operators.ledgers import LEDGER_SCHEMA, LEDGERS, ledger_table, seed_tasks, update_ledger
+from listkeeper.operators.ledgers import LEDGER_SCHEMA, LEDGERS, ledger_table, seed_tasks
 from listkeeper.plans.concurrency import run_together
 from listkeeper.session import fresh_run_dir
 from listkeeper.sinks.store import TableStore
@@ -44,12 +44,11 @@ def write_live_lines(store: TableStore, aud: Audiences) -> DataFrame:
 
 
 def copy_live_to_twins(store: TableStore) -> None:
-    """Bring the ``_test`` twins up to date with the live ledgers and segment table.
+    """Make the ``_test`` twins of the ledgers and the segment table copies of the live tables.
 
-    The twin of the segment table becomes a copy of the live one, whatever an
-    earlier test left there; the ledgers' twins gain the addresses they lack.
+    What earlier tests left in them is gone, so no test depends on the ones before.
     """
     test = store.for_test()
     for name in LEDGERS:
-        update_ledger(test, name, store.read_all(ledger_table(name), LEDGER_SCHEMA))
+        test.replace_all(ledger_table(name), LEDGER_SCHEMA, store.read_all(ledger_table(name), LEDGER_SCHEMA))
     test.write_snapshot(SEGMENTS, store.read_snapshot(SEGMENTS))

@@ -8,10 +8,16 @@ Two kinds of table live under one root folder:
   Compaction writes the merged rows as one more batch and a ``merged-*`` list
   of the batches it stands for, which readers then leave out.
 * **snapshot** tables (segments, registry, segment definitions): each
-  replacement is a new ``v00000001``-style folder, optionally suffixed with
-  the tag of the run that wrote it; readers take the highest committed
-  version, so a failed replacement leaves the previous one readable and
-  nothing is ever deleted before its successor exists.
+  replacement is a new ``v00000001``-style folder, with the tag of the run that
+  wrote it; readers take the highest committed version, so a failed replacement
+  leaves the previous one readable and nothing is ever deleted before its
+  successor exists. A version is written under a name of its own and then
+  renamed, which only one of several writers can do; a writer that names the
+  version it started from is refused if another one came first.
+
+Renaming a folder must be atomic and must fail if the new name exists, as in
+HDFS and in local folders. Object stores without such a rename are safe for one
+writer at a time only.
 
 In test mode every table name is redirected to a ``<name>_test`` twin.
 """
@@ -23,12 +29,18 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
-_VERSION = re.compile(r"^v(\d{8})(?:\.([A-Za-z0-9_.-]+))?$")
+TAG = "_tag."
+_VERSION = re.compile(r"^v(\d{8})$")
+
+
+class OutdatedSnapshotError(RuntimeError):
+    """Another writer replaced the table since the version that a change was worked out from."""
 
 
 class TableStore:
@@ -135,6 +147,11 @@ class TableStore:
         merged.write.mode("errorifexists").parquet(f"{self.path(name)}/batch-{token}")
         return True
 
+    def replace_all(self, name: str, schema: StructType | str, df: DataFrame) -> None:
+        """Let the table hold exactly ``df``, whatever its batches held; readers see one or the other."""
+        if not self.compact(name, schema, lambda _: df):
+            self.append(name, df)
+
     def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
         """Materialise ``df`` in this store's staging area; returns it read back, and its rows.
 
@@ -148,45 +165,87 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(folder), rows
 
     # -- snapshot tables --
-    def _snapshot_folders(self, name: str, committed: bool = True) -> dict[int, tuple[str, str | None]]:
-        """Version -> (folder name, run tag) of each snapshot folder."""
-        base = self.path(name)
-        names = self._committed_children(base, "v") if committed else self._children(base)
-        found = {}
-        for c in names:
-            m = _VERSION.match(c)
-            if m:
-                found[int(m.group(1))] = (c, m.group(2))
-        return found
-
     def versions(self, name: str) -> list[int]:
-        return sorted(self._snapshot_folders(name))
+        """Numbers of the committed versions, ascending."""
+        found = (_VERSION.match(c) for c in self._committed_children(self.path(name), "v"))
+        return sorted(int(m.group(1)) for m in found if m)
+
+    def tags(self, name: str) -> dict[int, str]:
+        """The tag of every version that has one."""
+        fs, pattern = self._fs_path(f"{self.path(name)}/v*/{TAG}*")
+        found = fs.globStatus(pattern) or []
+        return {int(s.getPath().getParent().getName()[1:]): s.getPath().getName()[len(TAG):] for s in found}
 
     def latest_tag(self, name: str) -> tuple[int, str | None] | None:
         """The latest committed version and the run tag it was written with."""
-        found = self._snapshot_folders(name)
-        if not found:
-            return None
-        v = max(found)
-        return v, found[v][1]
+        versions = self.versions(name)
+        return (versions[-1], self.tags(name).get(versions[-1])) if versions else None
 
-    def write_snapshot(self, name: str, df: DataFrame, tag: str | None = None) -> int:
+    def write_snapshot(self, name: str, df: DataFrame, tag: str | None = None, base: int | None = None) -> int:
         """Store ``df`` as the next version; readers switch only once it is committed.
 
         ``tag`` records which run wrote the snapshot, so a retried run can
-        tell that its own step already completed.
+        tell that its own step already completed. ``base`` is the version that
+        ``df`` was worked out from: if it is no longer the latest one, nothing is
+        committed and ``OutdatedSnapshotError`` is raised. Without ``base`` the
+        rows replace whatever is there.
+        """
+        root = self.path(name)
+        draft = f"{root}/draft-{self._new_token()}"
+        df.write.mode("errorifexists").parquet(draft)
+        if tag:
+            fs, mark = self._fs_path(f"{draft}/{TAG}{tag}")
+            fs.create(mark, False).close()
+        while True:
+            latest = max(self.versions(name), default=None)
+            if base is not None and latest != base:
+                fs, path = self._fs_path(draft)
+                fs.delete(path, True)
+                raise OutdatedSnapshotError(f"{root}: worked out from version {base}, but {latest} is the latest")
+            taken = (_VERSION.match(c) for c in self._children(root))
+            version = max((int(m.group(1)) for m in taken if m), default=0) + 1
+            if self._renamed(draft, f"{root}/v{version:08d}"):
+                return version
+
+    def _renamed(self, source: str, target: str) -> bool:
+        """Rename a folder; False if another writer has taken the new name."""
+        jvm = self.spark.sparkContext._jvm
+        _, old = self._fs_path(source)
+        fs, new = self._fs_path(target)
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        try:
+            files.rename(old, new, self.spark.sparkContext._gateway.new_array(option, 0))
+        except Py4JJavaError:
+            if fs.exists(new):
+                return False
+            raise
+        return True
+
+    def change_snapshot(self, name: str, change: Callable[[DataFrame], DataFrame], tag: str | None = None,
+                        attempts: int = 10) -> int:
+        """Replace the table by ``change`` of its latest version, and lose no other writer's change.
+
+        If another version was committed meanwhile, ``change`` is applied again,
+        to that one. Without ``tag`` the version keeps the tag of the one before,
+        so that a job in between doesn't hide that a run has done its step.
         """
-        version = max(self._snapshot_folders(name, committed=False), default=0) + 1
-        suffix = f".{tag}" if tag else ""
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/v{version:08d}{suffix}")
-        return version
+        for left in range(attempts - 1, -1, -1):
+            base, kept = self.latest_tag(name) or (None, None)
+            if base is None:
+                raise FileNotFoundError(f"no committed snapshot of {self.path(name)}")
+            try:
+                return self.write_snapshot(name, change(self.read_snapshot(name, base)), tag or kept, base)
+            except OutdatedSnapshotError:
+                if not left:
+                    raise
 
     def snapshot_path(self, name: str, version: int | None = None) -> str:
-        found = self._snapshot_folders(name)
-        if not found:
+        versions = self.versions(name)
+        if not versions:
             raise FileNotFoundError(f"no committed snapshot of {self.path(name)}")
-        v = max(found) if version is None else version
-        return f"{self.path(name)}/{found[v][0]}"
+        return f"{self.path(name)}/v{versions[-1] if version is None else version:08d}"
 
     def read_snapshot(self, name: str, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.snapshot_path(name, version))

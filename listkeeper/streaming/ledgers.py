@@ -74,14 +74,14 @@ def ledger_with_news(store: TableStore, ledger: str, prior: DataFrame) -> DataFr
         "email", F.col("_old").isNull().alias("is_new"))
 
 
-def latched_segments(store: TableStore) -> DataFrame:
-    """The segment table now: the latest snapshot with every hard-bounce ledger entry latched.
+def latched_segments(store: TableStore, segments: DataFrame | None = None) -> DataFrame:
+    """The segment table (the latest snapshot, if none is given) with every hard-bounce ledger entry latched.
 
     Latching is idempotent, so applying the whole ledger on read is always
     right; compaction only bounds how much of it a read has to join.
     """
-    return apply_steps(store.read_snapshot(SEGMENTS), {"hb": stored_ledger(store, HARDBOUNCE)},
-                       [Latch("hardbounce", ("hb",))])
+    segments = store.read_snapshot(SEGMENTS) if segments is None else segments
+    return apply_steps(segments, {"hb": stored_ledger(store, HARDBOUNCE)}, [Latch("hardbounce", ("hb",))])
 
 
 def latch_sink(store: TableStore, since: datetime,
@@ -90,13 +90,13 @@ def latch_sink(store: TableStore, since: datetime,
 
     A micro-batch costs one small append; every ``compact_every`` micro-batches
     the latched table is written as a new snapshot. A replayed micro-batch
-    appends nothing twice and a replayed compaction writes the same rows.
+    appends nothing twice and a replayed compaction writes the same rows. What
+    other jobs do to the segment table meanwhile is kept.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         update_ledger(store, HARDBOUNCE, hardbounce_candidates(batch, since))
         if (batch_id + 1) % compact_every == 0:
-            version, tag = store.latest_tag(SEGMENTS)
-            store.write_snapshot(SEGMENTS, latched_segments(store), tag)
+            store.change_snapshot(SEGMENTS, lambda segments: latched_segments(store, segments))
     return handle
 
 
