@@ -140,6 +140,7 @@ class JobSettings:
     admit_secondary: bool = False
     unsubscribes_suppress: bool = False
     suppress_editorial: bool = False
+    suppress_persons: bool = False
 
     @property
     def sent(self) -> tuple[Newsletter, ...]:

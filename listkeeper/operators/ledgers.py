@@ -27,6 +27,8 @@ from listkeeper.functions.times import wall_clock
 from listkeeper.sinks.store import TableStore
 
 LEDGER_SCHEMA = "email string"
+#: The same with the time of the run that added an address; null for imported ones.
+LEDGER_TIMES = "email string, added_at timestamp"
 UNSUBSCRIBE = "unsubscribe"
 HARDBOUNCE = "hardbounce"
 DNC = "dnc"
@@ -91,14 +93,17 @@ class LedgerUpdate:
             self.added.select("email", F.lit(True).alias("is_new")))
 
 
-def update_ledger(store: TableStore, ledger: str, candidates: DataFrame) -> LedgerUpdate:
+def update_ledger(store: TableStore, ledger: str, candidates: DataFrame, added_at: datetime | None = None,
+                  mark: str | None = None) -> LedgerUpdate:
     """Append the candidates not yet listed; skip the write when nothing is new.
 
     The delta is computed against the ledger as committed right now and
     staged (written and counted in one job) before the append, so the prior
     state and the delta both stay fixed while the ledger grows, and an empty
     delta costs no write to the ledger. Rerunning with
-    the same input adds nothing.
+    the same input adds nothing. ``added_at`` is stored with the addresses;
+    ``mark`` says how far the source was read and is committed with them, also
+    if there are none.
     """
     table = ledger_table(ledger)
     store.ensure(table, LEDGER_SCHEMA)
@@ -106,10 +111,11 @@ def update_ledger(store: TableStore, ledger: str, candidates: DataFrame) -> Ledg
     delta = candidates.select("email").join(prior, "email", "left_anti")
     added, rows = store.stage(table, delta)
     wrote = rows > 0
-    if wrote:
+    if wrote or mark:
         # One file per ROWS_PER_FILE addresses: a day's delta is small, so do not
         # spread it over every shuffle partition as a crowd of tiny files.
-        store.append(table, added.coalesce(rows // ROWS_PER_FILE + 1))
+        timed = added.withColumn("added_at", F.lit(added_at).cast("timestamp"))
+        store.append(table, timed.coalesce(rows // ROWS_PER_FILE + 1), mark)
     return LedgerUpdate(ledger, prior, added, wrote)
 
 
@@ -117,9 +123,18 @@ def stored_ledger(store: TableStore, ledger: str) -> DataFrame:
     return store.read_all(ledger_table(ledger), LEDGER_SCHEMA)
 
 
+def ledger_times(store: TableStore, ledger: str) -> DataFrame:
+    """``email`` and ``added_at`` of every listed address."""
+    return store.read_all(ledger_table(ledger), LEDGER_TIMES)
+
+
 def compact_ledger(store: TableStore, ledger: str) -> bool:
-    """Merge the ledger's batches into one that lists every address once."""
-    return store.compact(ledger_table(ledger), LEDGER_SCHEMA, lambda listed: listed.distinct())
+    """Merge the ledger's batches into one that lists every address once, with the time it joined.
+
+    An address that an import without times holds has none.
+    """
+    joined = F.when(F.count("*") == F.count("added_at"), F.min("added_at")).alias("added_at")
+    return store.compact(ledger_table(ledger), LEDGER_TIMES, lambda listed: listed.groupBy("email").agg(joined))
 
 
 def ensure_ledgers(store: TableStore, ledgers: tuple[str, ...] = LEDGERS) -> dict[str, bool]:

@@ -23,6 +23,7 @@ from listkeeper.operators.ledgers import (
     grown_ledger,
     hardbounce_candidates,
     ledger_counts,
+    ledger_table,
     seed_ledgers,
     unsubscribe_candidates,
     update_ledger,
@@ -31,6 +32,7 @@ from listkeeper.plans.concurrency import run_together
 from listkeeper.plans.state import new_store
 from listkeeper.session import use_utc
 from listkeeper.sinks.store import TableStore
+from listkeeper.sources.deliveries import delivery_label, new_deliveries
 from listkeeper.sources.tables import SourceTables
 
 
@@ -55,7 +57,31 @@ def update_ledgers(store: TableStore, src: SourceTables, settings: JobSettings,
                    sheet: DataFrame | None = None) -> dict[str, LedgerUpdate]:
     """Update the named ledgers; each is its own table, so the updates run side by side."""
     found = candidates(src, settings, sheet, ledgers)
-    return run_together({name: (lambda n=name: update_ledger(store, n, found[n])) for name in ledgers})
+    return run_together({name: (
+        lambda n=name: update_ledger(store, n, found[n], settings.run.run_ts)) for name in ledgers})
+
+
+def take_deliveries(store: TableStore, events_dir: str, settings: JobSettings,
+                    ledgers: tuple[str, ...] = (UNSUBSCRIBE, HARDBOUNCE)) -> dict[str, LedgerUpdate]:
+    """Grow the event-fed ledgers from deliveries that no committed run has taken, up to the run's time.
+
+    ``events_dir`` has one folder for each ledger's log, as ``deliveries.write_deliveries``
+    lays it out. A run's addresses and how far it read are committed
+    together: a run that stops before that leaves its deliveries to the next.
+    """
+    until = delivery_label(settings.run.run_ts)
+    rules = {
+        UNSUBSCRIBE: lambda e: unsubscribe_candidates(e, settings.trim_ledgers, settings.unsubscribe_until),
+        HARDBOUNCE: lambda e: hardbounce_candidates(e, settings.hardbounce_since, settings.trim_ledgers,
+                                                    settings.hardbounce_until),
+    }
+
+    def take(ledger: str) -> LedgerUpdate:
+        taken = store.latest_mark(ledger_table(ledger))
+        news = new_deliveries(store.spark, f"{events_dir}/{ledger}", taken, until)
+        return update_ledger(store, ledger, rules[ledger](news), settings.run.run_ts, max(until, taken or ""))
+
+    return run_together({name: (lambda n=name: take(n)) for name in ledgers})
 
 
 def grown_ledgers(src: SourceTables, settings: JobSettings,

@@ -13,6 +13,7 @@ from listkeeper.config import EXTRACT_SETTINGS, JobSettings, Newsletter
 from listkeeper.functions.emails import email_md5, normalize_email
 from listkeeper.operators.audiences import Audiences
 from listkeeper.operators.ledgers import DNC, HARDBOUNCE, LEDGERS, UNSUBSCRIBE
+from listkeeper.operators.persons import personal_keys, persons_of
 from listkeeper.operators.registry import run_status
 from listkeeper.operators.segments import (
     Admit,
@@ -113,6 +114,8 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
         "live": lambda: write_live_lines(sink, audiences(sink.read_snapshot(SEGMENTS))),
     })
     after = {name: u.result for name, u in done["ledgers"].items()}
+    if settings.suppress_persons:
+        after[DNC] = with_other_addresses(sink, src, after[DNC])
 
     def refreshed(prior: DataFrame) -> DataFrame:
         aud = audiences(prior)
@@ -122,6 +125,13 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
     return sink.change_snapshot(SEGMENTS, refreshed, tag)
 
 
+def with_other_addresses(store: TableStore, src: SourceTables, requests: DataFrame) -> DataFrame:
+    """``requests`` (column ``email``) and all other addresses of the same persons."""
+    linked = persons_of(personal_keys(src.contacts, src.partners), requests.select("email"))
+    others = store.stage("persons", linked.select(F.col("address").alias("email")))[0]
+    return requests.select("email").unionByName(others).distinct()
+
+
 def record_opt_outs(store: TableStore, events: DataFrame, newsletter: Newsletter) -> int:
     """Take everyone who unsubscribed from one newsletter off it in the stored segment table.
 

@@ -6,7 +6,8 @@ Two kinds of table live under one root folder:
   is a new ``batch-*`` folder; only folders holding ``_SUCCESS`` are read, so
   a write that died half-way is invisible and a rerun simply appends again.
   Compaction writes the merged rows as one more batch and a ``merged-*`` list
-  of the batches it stands for, which readers then leave out.
+  of the batches it stands for, which readers then leave out. A batch can carry
+  a mark that says how far its source was read; both are committed at once.
 * **snapshot** tables (segments, registry, segment definitions): each
   replacement is a new ``v00000001``-style folder, with the tag of the run that
   wrote it; readers take the highest committed version, so a failed replacement
@@ -36,6 +37,7 @@ from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
 TAG = "_tag."
+MARK = "_read."
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
@@ -113,17 +115,31 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*dirs)
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def append(self, name: str, df: DataFrame, mark: str | None = None) -> str:
         """Write ``df`` as one new committed batch and return its folder.
 
         Every append has a folder of its own, so no writer can replace what
         another one committed. An attempt that fails leaves no commit marker
-        and is never read.
+        and is never read. With ``mark`` the batch is written under another
+        name first, so that its rows and the mark appear together.
         """
         folder = f"{self.path(name)}/batch-{self._new_token()}"
-        df.write.mode("errorifexists").parquet(folder)
+        if mark is None:
+            df.write.mode("errorifexists").parquet(folder)
+            return folder
+        draft = folder.replace("/batch-", "/draft-")
+        df.write.mode("errorifexists").parquet(draft)
+        fs, file = self._fs_path(f"{draft}/{MARK}{mark}")
+        fs.create(file, False).close()
+        if not self._renamed(draft, folder):
+            raise FileExistsError(folder)
         return folder
 
+    def latest_mark(self, name: str) -> str | None:
+        """The greatest mark of any committed batch, compacted ones included."""
+        fs, pattern = self._fs_path(f"{self.path(name)}/batch-*/{MARK}*")
+        return max((s.getPath().getName()[len(MARK):] for s in fs.globStatus(pattern) or []), default=None)
+
     @staticmethod
     def _new_token() -> str:
         return f"{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex}"
