@@ -141,6 +141,7 @@ class JobSettings:
     unsubscribes_suppress: bool = False
     suppress_editorial: bool = False
     suppress_persons: bool = False
+    hold_out: bool = False
 
     @property
     def sent(self) -> tuple[Newsletter, ...]:

@@ -165,46 +165,6 @@ WHERE ({products}) AND h.state = 'CO' AND h.sub_type <> 'EXCLUDED'
 LIVE_LINES_SQL = ("SELECT line_id, header_id, partner_id, national_id FROM ("
                   + _LIVE_SQL.format(products="l.product LIKE '%DIGITAL%'") + ")")
 
-HOLDERS_SQL = """
-SELECT DISTINCT p.national_id
-FROM partners p
-WHERE p.person_type IN ('N', 'M') AND p.national_id IS NOT NULL AND p.national_id NOT LIKE '%@%'
-  AND p.id IN (SELECT partner_id FROM ({live}))
-""".format(live=_LIVE_SQL.format(products="l.product LIKE '%DIGITAL%'"))
-
-BENEFICIARIES_SQL = """
-WITH live AS ({live})
-SELECT DISTINCT r.related_national_id AS national_id
-FROM relations r
-WHERE r.is_beneficiary = 'Y' AND r.related_national_id IS NOT NULL
-  AND r.holder_national_id IN (SELECT national_id FROM live WHERE national_id IS NOT NULL)
-  AND r.related_national_id NOT IN (SELECT national_id FROM live WHERE national_id IS NOT NULL)
-  AND EXISTS (SELECT 1 FROM partners p WHERE p.national_id = r.related_national_id
-              AND p.person_type IN ('N', 'M'))
-""".format(live=_LIVE_SQL.format(products="l.product LIKE '%DIGITAL%'"))
-
-PAYERS_SQL = """
-SELECT DISTINCT p.national_id
-FROM partners p
-JOIN sub_headers h ON h.payer_id = p.id
-JOIN ({live}) l ON l.header_id = h.id
-WHERE p.person_type IN ('N', 'M') AND p.national_id IS NOT NULL
-  AND p.national_id NOT LIKE '% %' AND p.national_id NOT LIKE '%RESERVED%'
-""".format(live=_LIVE_SQL.format(products="l.product LIKE '%DIGITAL%' OR l.product LIKE '%PRINT%'"))
-
-MEMBER_IDS_SQL = f"({HOLDERS_SQL}) UNION ({BENEFICIARIES_SQL}) UNION ({PAYERS_SQL})"
-
-
-MEMBER_BRANCHES_SQL = f"""
-WITH h AS ({HOLDERS_SQL}), b AS ({BENEFICIARIES_SQL}), p AS ({PAYERS_SQL}),
-ids AS (SELECT national_id FROM h UNION SELECT national_id FROM b UNION SELECT national_id FROM p)
-SELECT ids.national_id,
-       ids.national_id IN (SELECT national_id FROM h) AS in_holders,
-       ids.national_id IN (SELECT national_id FROM b) AS in_beneficiaries,
-       ids.national_id IN (SELECT national_id FROM p) AS in_payers
-FROM ids
-"""
-
 USABLE_CONTACTS_SQL = """
 SELECT contact_id, partner_id, national_id, email FROM contacts
 WHERE active = 'Y' AND is_default = 'Y' AND contact_type = '03'

@@ -14,11 +14,12 @@ from listkeeper.operators.exports import (
     resolve_segments,
     segment_definitions,
 )
+from listkeeper.operators.holdouts import held_out
 from listkeeper.operators.ledgers import UNSUBSCRIBE
 from listkeeper.operators.registry import upsert_by_key
 from listkeeper.plans.audience_jobs import audiences_for
 from listkeeper.plans.ledger_jobs import UNSUBSCRIBE_LEDGER_UPDATE_SQL, grown_ledgers
-from listkeeper.plans.state import DEFINITIONS, ENDPOINTS, new_store
+from listkeeper.plans.state import DEFINITIONS, ENDPOINTS, HOLDOUT, new_store
 from listkeeper.sinks.endpoints import publish_endpoints, read_endpoints
 from listkeeper.sinks.store import TableStore
 from listkeeper.sources.tables import SourceTables
@@ -43,15 +44,26 @@ def editorial_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return editorial_endpoints(aud.active_subscribers, EXTRACT_SETTINGS.run, EXTRACT_SETTINGS.editorial)
 
 
+def renew_holdout(store: TableStore, segments: DataFrame, settings: JobSettings) -> DataFrame:
+    """Store and return the control groups for the audiences in ``segments``, starting from the last ones."""
+    before = store.read_snapshot(HOLDOUT) if store.has_snapshot(HOLDOUT) else None
+    version = store.write_snapshot(HOLDOUT, held_out(newsletter_audience(segments, settings.catalog), before))
+    return store.read_snapshot(HOLDOUT, version)
+
+
 def publish(store: TableStore, segments: DataFrame, subscribers: DataFrame,
             settings: JobSettings) -> None:
     """Publish this run's endpoint batches, then repoint every segment at its new batch.
 
     Definitions are upserted by ``(app_id, segment_id)`` only after the
     endpoints are written, so a segment never points at a batch that is missing.
+    With ``hold_out`` a tenth of each newsletter's audience is not sent to.
     """
     sink = store.for_test() if settings.test else store
     rows = newsletter_endpoints(segments, subscribers, settings.sent, settings.run, settings.banners)
+    if settings.hold_out:
+        group = renew_holdout(sink, segments, settings).select("newsletter", F.col("email").alias("address"))
+        rows = rows.join(group, ["newsletter", "address"], "left_anti")
     editorial = editorial_endpoints(subscribers, settings.run, settings.editorial,
                                     segments if settings.suppress_editorial else None)
     publish_endpoints(rows, editorial, sink.path(ENDPOINTS))

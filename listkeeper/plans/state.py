@@ -16,6 +16,7 @@ REGISTRY = "job_registry"
 DEFINITIONS = "segment_definitions"
 ENDPOINTS = "endpoints"
 SUBSCRIBERS = "active_subscribers"
+HOLDOUT = "holdout"
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:

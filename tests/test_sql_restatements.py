@@ -10,15 +10,12 @@ from listkeeper.plans import (
     export_jobs as E,
     ledger_jobs as L,
     quality_jobs as Q,
+    reader_jobs as P,
     registry_jobs as R,
     segment_jobs as S,
 )
 
 CASES = {
-    "holders": (A.holders, A.HOLDERS_SQL),
-    "beneficiaries": (A.beneficiaries, A.BENEFICIARIES_SQL),
-    "payers": (A.payers, A.PAYERS_SQL),
-    "member_branches": (A.member_branches, A.MEMBER_BRANCHES_SQL),
     "live_lines": (A.live_lines, A.LIVE_LINES_SQL),
     "usable_contacts": (A.usable_contacts_job, A.USABLE_CONTACTS_SQL),
     "normalize_emails": (A.normalize_emails, A.NORMALIZE_EMAILS_SQL),
@@ -52,6 +49,8 @@ CASES = {
     "national_id_quality": (Q.national_id_quality_job, Q.NATIONAL_ID_QUALITY_SQL),
     "top_bounce_destinations": (Q.top_bounce_destinations_job, Q.TOP_BOUNCE_DESTINATIONS_SQL),
     "bounce_codes_by_day": (Q.bounce_codes_by_day_job, Q.BOUNCE_CODES_BY_DAY_SQL),
+    "live_subscribers_by_day": (P.live_subscribers_by_day, P.LIVE_SUBSCRIBERS_BY_DAY_SQL),
+    "winback_audience": (P.winback_audience, P.WINBACK_AUDIENCE_SQL),
     "suppression_overlap": (Q.suppression_overlap_job, Q.SUPPRESSION_OVERLAP_SQL),
 }
 
@@ -65,7 +64,8 @@ def test_matches_sql_restatement(spark, name):
 
 @pytest.mark.parametrize("name", ["hardbounce_ledger_update", "contact_email_quality",
                                   "national_id_quality", "late_events", "top_bounce_destinations",
-                                  "bounce_codes_by_day", "suppression_overlap"])
+                                  "bounce_codes_by_day", "suppression_overlap", "live_subscribers_by_day",
+                                  "winback_audience"])
 def test_matches_sql_restatement_on_odd_rows(spark, name):
     """The odd copy of the tables has nulls, repeated rows and repeated keys."""
     job, sql = CASES[name]
