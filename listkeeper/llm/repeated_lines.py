@@ -1,11 +1,13 @@
 """Removal of passages that repeat within and across documents.
 
 A text is laid out in lines: a line ends at a line break, after a word that ends
-in one of ``LINE_ENDS``, or after twelve words. The words themselves thus say
-where lines end, and copies fall into step wherever they start. Every three
-consecutive lines form a window; a window that occurs again later in the corpus
-marks its three lines there, and marked lines are dropped. Windows overlap, so
-a repeated passage is covered but for the words before its first common line end.
+in one of certain letters or marks, or after twelve words. The words themselves
+thus say where lines end, and copies fall into step wherever they start. Every
+script has such letters; Chinese and Japanese characters count as words of their
+own. Every three consecutive lines form a window; a window that occurs again
+later in the corpus marks its three lines there, and marked lines are dropped.
+Windows overlap, so a repeated passage is covered but for the words before its
+first common line end.
 """
 
 from __future__ import annotations
@@ -16,17 +18,35 @@ from pyspark.sql import functions as F
 WINDOW_LINES = 3
 LINE_WORDS = 12
 #: Marks, and a few letters and a digit for texts without marks.
-LINE_ENDS = ".!?,;:gklmyGKLMY7йм"
-#: Shorter windows repeat by chance and mark nothing.
-WINDOW_CHARS = 60
+LINE_ENDS = ".!?,;:gklmyGKLMY7"
+#: Shorter windows (in UTF-8 bytes) repeat by chance and mark nothing.
+WINDOW_BYTES = 60
+#: The last character that ``LINE_ENDS`` decides on.
+_LATIN = 0x36F
+_IDEOGRAPHS = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 
-_LINE = (r"[^\S\n]*+(?:\S++(?<![" + LINE_ENDS + r"])[^\S\n]++){0," + str(LINE_WORDS - 1) + r"}\S++[^\S\n]*+\n?+"
-         r"|\n|[^\S\n]++")
+
+def _every(first: int, last: int, step: int, width: int) -> str:
+    """A part of a character class: of every ``step`` characters the first ``width``."""
+    return "".join(rf"\x{{{c:X}}}-\x{{{c + width - 1:X}}}" for c in range(first, last, step))
+
+
+# A fifth of the characters of alphabets, a sixteenth of those that are words themselves, and their marks.
+_OTHER_ENDS = (_every(0x380, 0x2000, 32, 6) + _every(0x3040, 0x3100, 32, 2) + _every(0x3400, 0xA000, 512, 32)
+               + r"\x{3001}\x{3002}\x{FF01}\x{FF0C}\x{FF1A}\x{FF1B}\x{FF1F}\x{6D4}\x{60C}\x{964}")
+_GOES_ON = rf"(?<![{LINE_ENDS}])(?:(?<=[\x00-\x{{{_LATIN:X}}}])|(?<![{_OTHER_ENDS}]))"
+
+
+def _line(word: str) -> str:
+    return (rf"([^\S\n]*+(?:{word}{_GOES_ON}[^\S\n]*+){{0,{LINE_WORDS - 1}}}{word}[^\S\n]*+\n?+"
+            r"|\n|[^\S\n]++)")
 
 
 def laid_out(text: Column) -> Column:
     """The text's lines; joined again they give the text."""
-    return F.regexp_extract_all(text, F.lit(f"({_LINE})"), F.lit(1))
+    spaced = F.regexp_extract_all(text, F.lit(_line(r"\S++")), F.lit(1))
+    mixed = F.regexp_extract_all(text, F.lit(_line(rf"(?:[^\s{_IDEOGRAPHS}]++|[{_IDEOGRAPHS}])")), F.lit(1))
+    return F.when(text.rlike(f"[{_IDEOGRAPHS}]"), mixed).otherwise(spaced)
 
 
 def _windows(lines: DataFrame) -> DataFrame:
@@ -35,7 +55,7 @@ def _windows(lines: DataFrame) -> DataFrame:
 
     def window(i: Column) -> Column:
         three = [F.get("bare", i + k) for k in range(WINDOW_LINES)]
-        long_enough = sum((F.length(x) for x in three[1:]), F.length(three[0])) >= WINDOW_CHARS
+        long_enough = sum((F.octet_length(x) for x in three[1:]), F.octet_length(three[0])) >= WINDOW_BYTES
         return F.when(long_enough, F.xxhash64(*three))
 
     starts = F.when(F.size("bare") >= WINDOW_LINES, F.sequence(F.lit(0), F.size("bare") - WINDOW_LINES))

@@ -15,6 +15,8 @@ to be random after all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,22 +52,54 @@ _GRID = 20
 _LEAST_P = 1e-30
 
 
+def _running(values: Column, steps: Column, field: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """``values`` (structs) with ``field`` combined with that of all elements before.
+
+    Every step reaches twice as far back, so that long arrays take time in
+    proportion to their length and its logarithm; ``2 ** steps`` must reach it.
+    """
+    def reach(array: Column, k: Column) -> Column:
+        def one(x: Column, i: Column) -> Column:
+            earlier = F.get(array, i - F.pow(F.lit(2), k).cast("int"))[field]
+            return x.withField(field, F.coalesce(combine(earlier, x[field]), x[field]))
+        return F.transform(array, one)
+
+    return F.aggregate(F.sequence(F.lit(0), steps), values, reach)
+
+
 def _matches(pattern: str, hint: Column | None = None) -> Column:
     """``start``, ``end`` (code points, end exclusive) and ``found`` of every match in ``text``."""
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(1))
     gaps = F.split("text", pattern, -1)
     pairs = F.zip_with(gaps, found, lambda gap, match: F.struct(
-        F.length(gap).alias("gap"), F.length(match).alias("size"), match.alias("found")))
+        (F.length(gap) + F.length(match)).alias("end"), F.length(match).alias("size"), match.alias("found")))
     real = F.filter(pairs, lambda x: x["found"].isNotNull())
     none = F.expr("cast(array() as array<struct<start: int, end: int, found: string>>)")
+    # Every match has at least eight characters.
+    steps = F.ceil(F.log2(F.length("text") / 8 + 2)).cast("int")
+    spans = F.transform(_running(real, steps, "end", lambda a, b: a + b), lambda x: F.struct(
+        (x["end"] - x["size"]).alias("start"), x["end"].alias("end"), x["found"].alias("found")))
+    return F.when(F.coalesce(hint if hint is not None else F.col("text").rlike(pattern), F.lit(False)), spans).otherwise(none)
 
-    def place(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        span = F.struct(start.alias("start"), (start + x["size"]).alias("end"), x["found"].alias("found"))
-        return F.struct((start + x["size"]).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(real, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda s: s["spans"])
-    return F.when(F.coalesce(hint if hint is not None else F.col("text").rlike(pattern), F.lit(False)), spans).otherwise(none)
+def _apart(found: DataFrame) -> DataFrame:
+    """``row``, ``doc_id``, ``known`` and ``other``: the tokens that overlap no known span.
+
+    Both kinds are sorted together. A token then overlaps a known span before it
+    if the farthest end so far lies beyond its start, or the one right after it.
+    """
+    def marked(spans: str, token: bool) -> Column:
+        return F.transform(spans, lambda x: F.struct(
+            x["start"].alias("start"), F.lit(token).alias("token"), x["end"].alias("end"),
+            (F.lit(0) if token else x["end"]).alias("far"), x["found"].alias("found")))
+
+    steps = F.ceil(F.log2(F.size("known") + F.size("token") + 1.0)).cast("int")
+    merged = found.withColumn("merged", F.when(F.size("token") > 0, _running(
+        F.sort_array(F.concat(marked("known", False), marked("token", True))), steps, "far", F.greatest)))
+    free = F.filter("merged", lambda x, i: x["token"] & (x["far"] <= x["start"]) & F.coalesce(
+        F.get("merged", i + 1)["token"] | (F.get("merged", i + 1)["start"] >= x["end"]), F.lit(True)))
+    other = F.transform(free, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["found"].alias("found")))
+    return merged.select(F.expr("uuid()").alias("row"), "doc_id", "known", other.alias("other"))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -155,8 +189,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     assigned = F.filter("assign", lambda x: F.length(F.regexp_extract(x["found"], ASSIGNED_VALUE, 1)) >= 6)
     ranked = [_ranked(c, k) for k, c in enumerate((assigned, F.col("access"), F.col("hex")))]
     known = found.select("doc_id", F.concat(*ranked).alias("known"), "token")
-    other = F.filter("token", lambda t: ~F.exists("known", lambda x: (x["start"] < t["end"]) & (t["start"] < x["end"])))
-    scanned = known.select(F.expr("uuid()").alias("row"), "doc_id", "known", other.alias("other")).checkpoint()
+    scanned = _apart(known).checkpoint()
 
     tokens = scanned.select("row", F.explode("other").alias("at")).select("row", "at", F.col("at.found").alias("token"))
     tested = _randomness(tokens).withColumn(

@@ -6,12 +6,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from listkeeper.llm.components import connected_components
 from listkeeper.llm.decontamination import find_contamination, without_contamination
 from listkeeper.llm.fingerprints import fingerprint_edits, fingerprint_texts, likeness, sample_codes
 from listkeeper.llm.near_duplicates import near_duplicates
-from listkeeper.llm.repeated_lines import drop_repeated_lines
+from listkeeper.llm.repeated_lines import drop_repeated_lines, laid_out
 
 
 def words(rng, n):
@@ -83,6 +84,50 @@ def test_repeated_passages_without_marks_are_found_at_any_offset(spark):
     assert all(len(texts[k]) - len(got[k]) > 0.5 * len(" ".join(passage)) for k in range(1, 6))
 
 
+SCRIPTS = {
+    "latin": range(0x61, 0x7B), "greek": range(0x3B1, 0x3CA), "cyrillic": range(0x430, 0x450), "arabic": [*range(0x627, 0x63B), *range(0x641, 0x64B)],
+    "hindi": range(0x915, 0x93A), "hebrew": range(0x5D0, 0x5EB), "chinese": range(0x4E00, 0x9FA5)}
+
+
+@pytest.mark.parametrize("script", SCRIPTS)
+def test_passages_repeat_at_any_offset_in_every_script(spark, script):
+    # Words of random letters, made up for the test; the Chinese text has no spaces.
+    rng = random.Random(script)
+    gap, lengths = ("", [1]) if script == "chinese" else (" ", range(2, 9))
+
+    def text(n):
+        return gap.join("".join(chr(rng.choice(SCRIPTS[script])) for _ in range(rng.choice(lengths))) for _ in range(n))
+
+    passage = text(150)
+    texts = [gap.join([text(20 + 7 * k), passage, text(40)]) for k in range(6)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[0] == texts[0]
+    assert all(0.5 * len(passage) < len(texts[k]) - len(got[k]) <= len(passage) + 60 for k in range(1, 6))
+
+
+def test_repeated_lines_equal_a_plain_search(spark):
+    rng = random.Random(11)
+    stock = [" ".join(words(rng, rng.randrange(1, 20))) + rng.choice([".", "\n", ", ", "\n\n"]) for _ in range(40)]
+    rows = []
+    for i in range(60):
+        start = rng.randrange(30)
+        rows.append((i, "".join(stock[start : start + rng.randrange(1, 9)]) + "".join(rng.choices(stock, k=3))))
+    docs = spark.createDataFrame([*rows, (70, ""), (71, None), (None, rows[0][1])], "doc_id long, text string")
+    lines = {r.doc_id: r.lines for r in docs.select("doc_id", laid_out(docs["text"]).alias("lines")).collect()}
+    seen, want = set(), {None: rows[0][1], 71: None, 70: ""}
+    for i, text in rows:
+        assert "".join(lines[i]) == text
+        covered = set()
+        for at in range(len(lines[i]) - 2):
+            window = tuple(line.rstrip().strip(" ") for line in lines[i][at : at + 3])
+            if sum(len(line.encode()) for line in window) >= 60:
+                covered |= {at, at + 1, at + 2} if window in seen else set()
+                seen.add(window)
+        want[i] = "".join(line for k, line in enumerate(lines[i]) if k not in covered)
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == want
+
+
 def test_benchmark_copies_are_found_even_when_edited(spark):
     rng = random.Random(7)
     items = [words(rng, 40) for _ in range(6)]

@@ -3,13 +3,14 @@
 All credentials, insults and sentences here are made up for the tests.
 """
 
+import hashlib
 import random
 import re
 import string
 
 from listkeeper.llm.importance import importance_sample
 from listkeeper.llm.languages import fit_languages, identify_languages
-from listkeeper.llm.secret_scan import find_secrets
+from listkeeper.llm.secret_scan import find_secrets, secret_digests
 from listkeeper.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 
 ENGLISH = "the and of to with that this from have when which other people water house under letter morning".split()
@@ -36,6 +37,29 @@ def test_secrets_are_placed_by_code_point(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def plain_spans(text):
+    """Known forms by Python's ``re``, by start and then by kind."""
+    assign = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+    found = [(m.start(), 0, "assign", m.end()) for m in assign.finditer(text) if len(m[1]) >= 6]
+    found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m.end() - m.start() >= 20]
+    found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if m.end() - m.start() >= 24]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))
+
+
+def test_known_forms_equal_regular_expressions(spark):
+    # Random pieces of credentials, made up for the test.
+    rng = random.Random(14)
+    pieces = ["password", "Token", "api_key", "APIKEY", "=", ": ", "'", '"', " ", "ñ🙂", "AKIA", "Q7X" * 6, "0a9f" * 7, "abcdef12", "-", "x", "\n"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(40))) for _ in range(400)]
+    texts += [texts[0], " ".join(f"{rng.getrandbits(160):040x}" for _ in range(16_000))]
+    got = secret_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        known = plain_spans(texts[row.doc_id])
+        assert row.base_sha256 == hashlib.sha256(known.encode()).hexdigest(), texts[row.doc_id][:300]
+        assert ",".join(s for s in row.spans.split(",") if not s.startswith("random")) == known
+
+
 def test_ordinary_tokens_stay_ordinary_among_many_keys(spark):
     # The keys are made up for the test.
     rng = random.Random(12)
