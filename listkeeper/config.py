@@ -142,6 +142,8 @@ class JobSettings:
     suppress_editorial: bool = False
     suppress_persons: bool = False
     hold_out: bool = False
+    #: Folder with the event logs in deliveries; without it the extract's whole logs are read.
+    deliveries: str | None = None
 
     @property
     def sent(self) -> tuple[Newsletter, ...]:
@@ -165,7 +167,7 @@ def _built(kind: type, given: object, name: str, start: object | None = None) ->
             raise ValueError(f"{name}: unknown setting {key!r}")
         if key == "person_types" and isinstance(value, list) and all(isinstance(v, str) for v in value):
             value = tuple(value)
-        wanted = {"bool": bool, "str": str, "int": int}.get(known[key].type, tuple)
+        wanted = {"bool": bool, "str": str, "str | None": str, "int": int}.get(known[key].type, tuple)
         if type(value) is not wanted:
             raise ValueError(f"{name}.{key}: expected {known[key].type}, got {value!r}")
         values[key] = value

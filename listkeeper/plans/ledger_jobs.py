@@ -55,10 +55,18 @@ def candidates(src: SourceTables, settings: JobSettings, sheet: DataFrame | None
 def update_ledgers(store: TableStore, src: SourceTables, settings: JobSettings,
                    ledgers: tuple[str, ...] = LEDGERS,
                    sheet: DataFrame | None = None) -> dict[str, LedgerUpdate]:
-    """Update the named ledgers; each is its own table, so the updates run side by side."""
-    found = candidates(src, settings, sheet, ledgers)
-    return run_together({name: (
-        lambda n=name: update_ledger(store, n, found[n], settings.run.run_ts)) for name in ledgers})
+    """Update the named ledgers; each is its own table, so the updates run side by side.
+
+    With ``settings.deliveries`` the event-fed ones read only what no run has taken yet.
+    """
+    taken = {}
+    if settings.deliveries:
+        fed = tuple(n for n in ledgers if n != DNC)
+        taken = take_deliveries(store, settings.deliveries, settings, fed)
+    rest = tuple(n for n in ledgers if n not in taken)
+    found = candidates(src, settings, sheet, rest)
+    return taken | run_together({name: (
+        lambda n=name: update_ledger(store, n, found[n], settings.run.run_ts)) for name in rest})
 
 
 def take_deliveries(store: TableStore, events_dir: str, settings: JobSettings,
@@ -77,7 +85,8 @@ def take_deliveries(store: TableStore, events_dir: str, settings: JobSettings,
     }
 
     def take(ledger: str) -> LedgerUpdate:
-        taken = store.latest_mark(ledger_table(ledger))
+        # A test run's ledgers are copies of the live ones, so it goes on from where those are.
+        taken = TableStore(store.spark, store.root).latest_mark(ledger_table(ledger))
         news = new_deliveries(store.spark, f"{events_dir}/{ledger}", taken, until)
         return update_ledger(store, ledger, rules[ledger](news), settings.run.run_ts, max(until, taken or ""))
 

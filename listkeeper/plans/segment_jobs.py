@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession

@@ -19,7 +19,7 @@ from listkeeper.config import EXTRACT_SETTINGS, RunContext
 from listkeeper.operators.ledgers import compact_ledger, ledger_table, ledger_times, stored_ledger
 from listkeeper.operators.links import connected_components
 from listkeeper.operators.persons import personal_keys, persons_of
-from listkeeper.plans.ledger_jobs import take_deliveries
+from listkeeper.plans.ledger_jobs import take_deliveries, update_ledgers
 from listkeeper.sinks.store import TableStore
 from listkeeper.sources.deliveries import write_deliveries
 
@@ -103,3 +103,16 @@ def test_deliveries_are_taken_once_and_old_files_stay_unread(spark):
     joined = {r.email: r.added_at for r in ledger_times(store, "unsubscribe").collect()}
     assert len(joined) == stored_ledger(store, "unsubscribe").count() == 4
     assert joined["p3@x.org"] - joined["p0@x.org"] == timedelta(days=2)
+
+
+def test_the_daily_update_can_read_deliveries(spark):
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    events = [(i, f"p{i}@x.org", datetime(2024, 1, 24), DAY + timedelta(days=i), "app") for i in range(2)]
+    write_deliveries(spark.createDataFrame(events, EVENTS), f"{folder}/unsubscribe", DAY)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="intake-"))
+    for day in range(2):
+        settings = replace(EXTRACT_SETTINGS, run=RunContext(DAY + timedelta(days=day)), deliveries=folder)
+        for target in (store.for_test(), store.for_test(), store):
+            done = update_ledgers(target, None, settings, ("unsubscribe",))["unsubscribe"]
+        assert [r.email for r in done.added.collect()] == [f"p{day}@x.org"]
+    assert stored_ledger(store.for_test(), "unsubscribe").count() == 2
