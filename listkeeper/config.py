@@ -142,6 +142,7 @@ class JobSettings:
     suppress_editorial: bool = False
     suppress_persons: bool = False
     hold_out: bool = False
+    keep_history: bool = False
     #: Folder with the event logs in deliveries; without it the extract's whole logs are read.
     deliveries: str | None = None
 

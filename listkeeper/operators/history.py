@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listkeeper.config import TEST_SEGMENT_PREFIX
@@ -94,24 +94,30 @@ def update_verdicts(updates: DataFrame, day: date, tz: str) -> DataFrame:
     return last.select(*SEGMENT_KEY, "_u._last.include_id", "_u._last.updated_at", verdict.alias("verdict"))
 
 
-def value_periods(snapshots: Mapping[date, DataFrame], key: str = "email") -> DataFrame:
-    """One row per key and longest run of days on which all its other columns kept their values.
+def changed_rows(before: DataFrame | None, after: DataFrame, key: str = "email") -> DataFrame:
+    """The rows of ``after`` that ``before`` lacks or holds with other values, and the keys that are gone.
 
-    ``snapshots`` are the table's daily states, one row per key. ``valid_to`` is
-    null for a period that reaches the last day. Null equals null.
+    Both have one row per key. ``gone`` marks the latter; their other columns
+    are null. A column that ``before`` lacks counts as null there. Null equals null.
     """
-    columns = [c for c in next(iter(snapshots.values())).columns if c != key]
-    days = reduce(DataFrame.unionByName, [
-        df.select(key, F.lit(day).alias("_day"), F.struct(*columns).alias("_values")) for day, df in snapshots.items()])
-    order = Window.partitionBy(key).orderBy("_day")
-
-    def before(c: str) -> Column:
-        return F.lag(c).over(order)
-
-    goes_on = (before("_day") == F.date_sub("_day", 1)) & F.col("_values").eqNullSafe(before("_values"))
-    runs = (days.withColumn("_starts", F.when(goes_on, 0).otherwise(1))
-            .withColumn("_run", F.sum("_starts").over(order))
-            .groupBy(key, "_run").agg(F.min("_day").alias("valid_from"), F.max("_day").alias("_last"),
-                                      F.first("_values").alias("_values")))
-    until = F.when(F.col("_last") < F.lit(max(snapshots)), F.col("_last"))
-    return runs.select(key, "valid_from", until.alias("valid_to"), *[F.col("_values")[c].alias(c) for c in columns])
+    columns = [c for c in after.columns if c != key]
+    if before is None:
+        return after.withColumn("gone", F.lit(False))
+    old = before.select(key, F.struct(*[
+        (F.col(c) if c in before.columns else F.lit(None)).cast(after.schema[c].dataType).alias(c)
+        for c in columns]).alias("_old"))
+    new = after.select(key, F.struct(*columns).alias("_new"))
+    return (old.join(new, key, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+            .select(key, *[F.col("_new")[c].alias(c) for c in columns], F.col("_new").isNull().alias("gone")))
+
+
+def value_periods(changes: DataFrame, key: str = "email") -> DataFrame:
+    """One row per key and period in which all its other columns kept their values.
+
+    ``changes`` are the ``changed_rows`` of successive days, with their ``day``.
+    ``valid_to`` is null for a period that hasn't ended.
+    """
+    following = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
+    values = [c for c in changes.columns if c not in (key, "day", "gone")]
+    return (changes.withColumn("valid_to", F.date_sub(following, 1)).where("not gone")
+            .select(key, F.col("day").alias("valid_from"), "valid_to", *values))

@@ -31,6 +31,7 @@ from listkeeper.operators.registry import gate_verdict, record_run
 from listkeeper.operators.segments import FLAG_COLUMNS
 from listkeeper.plans.audience_jobs import sizes
 from listkeeper.plans.export_jobs import publish
+from listkeeper.plans.flag_history import record_day
 from listkeeper.plans.segment_jobs import refresh_and_store, run_tag
 from listkeeper.plans.state import (
     DEFINITIONS,
@@ -90,6 +91,8 @@ def run_daily(store: TableStore, src: SourceTables, settings: JobSettings,
 
     version = refresh_and_store(store, src, settings, registry, sheet, facts,
                                 first_run=gate["status"] == "first_run")
+    if settings.keep_history and not settings.test:
+        record_day(store, settings.run.as_of, version)
     publish(store, sink.read_snapshot(SEGMENTS, version), subscribers, settings)
 
     if not settings.test:

@@ -14,11 +14,11 @@ from listkeeper.operators.history import (
     pointing_periods,
     suppression_delay,
     update_verdicts,
-    value_periods,
 )
 from listkeeper.operators.ledgers import HARDBOUNCE, UNSUBSCRIBE
 from listkeeper.plans.daily import replay_days
-from listkeeper.plans.state import bootstrap, new_store
+from listkeeper.plans.flag_history import flag_periods, record_day
+from listkeeper.plans.state import SEGMENTS, bootstrap, new_store
 from listkeeper.session import use_utc
 from listkeeper.sources.tables import SourceTables
 
@@ -71,10 +71,10 @@ def segment_history(spark: SparkSession, tables_dir: str, first: date = date(202
     src = SourceTables(spark, tables_dir)
     store = new_store(spark, "segment-history")
     bootstrap(store, src)
-    snapshots = {first - timedelta(days=1): src.segments}
+    record_day(store, first - timedelta(days=1), store.versions(SEGMENTS)[-1])
     for number, version in enumerate(replay_days(store, src, EXTRACT_SETTINGS, first, last)):
-        snapshots[first + timedelta(days=number)] = store.read_snapshot("segments", version)
-    return value_periods(snapshots)
+        record_day(store, first + timedelta(days=number), version)
+    return flag_periods(store)
 
 
 # --- The same results restated in plain SQL (DuckDB) -------------------------

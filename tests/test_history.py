@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import contact, df, header, line, segment
 from listkeeper.config import EXTRACT_SETTINGS, Newsletter, with_file
 from listkeeper.operators.audiences import unreachable_subscribers
-from listkeeper.operators.history import ledger_growth, pointing_periods, suppression_delay, update_verdicts, value_periods
+from listkeeper.operators.history import ledger_growth, pointing_periods, suppression_delay, update_verdicts
 from listkeeper.operators.ledgers import LEDGER_SCHEMA, compact_ledger, ledger_table, stored_ledger
 from listkeeper.operators.segments import Latch, apply_steps
 from listkeeper.plans import audience_jobs, history_jobs
 from listkeeper.plans.daily import run_daily
 from listkeeper.plans.export_jobs import exported
+from listkeeper.plans.flag_history import CHANGES, flag_periods, record_day
 from listkeeper.plans.state import DEFINITIONS, SEGMENTS, bootstrap, new_store
 from listkeeper.sources.tables import SourceTables
 from table_rows import assert_same_rows, tables_dir
@@ -111,14 +114,29 @@ def test_segment_pointers(spark):
     assert verdicts == {"A": "old_batch", "B": "test", "C": "stale", "D": "ok"}
 
 
-def test_value_periods(spark):
-    days = {date(2024, 1, 1): [segment("a@x.test", True), segment("b@x.test")],
-            date(2024, 1, 2): [segment("a@x.test", True), segment("b@x.test", False)],
-            date(2024, 1, 3): [segment("a@x.test", None), segment("b@x.test", False), segment("c@x.test")]}
-    got = value_periods({day: df(spark, "segments", rows) for day, rows in days.items()})
-    assert Counter((r.email, r.valid_from.day, r.valid_to and r.valid_to.day, r.nl_optin) for r in got.collect()) == Counter([
-        ("a@x.test", 1, 2, True), ("a@x.test", 3, None, None), ("b@x.test", 1, 1, None),
-        ("b@x.test", 2, None, False), ("c@x.test", 3, None, None)])
+def test_flag_periods(spark):
+    """Five days of made-up tables: values change and return, addresses come, go and come back, a flag is added."""
+    draw = random.Random(3)
+    store = new_store(spark, "flags")
+    days = {}
+    for day in range(1, 6):
+        flags = {f"{i}@x.test": draw.choice([True, False, None]) for i in range(40) if draw.random() < 0.8}
+        if day == 4:
+            flags = days[3]
+        days[day] = flags
+        table = df(spark, "segments", [segment(email, flag) for email, flag in flags.items()])
+        version = store.write_snapshot(SEGMENTS, table if day < 3 else table.withColumn("nl_new", F.lit(None).cast("boolean")))
+        assert record_day(store, date(2024, 1, day), version)
+        assert not record_day(store, date(2024, 1, day), version)
+    assert spark.read.parquet(store.batches(CHANGES)[3]).count() == 0
+    periods = flag_periods(store).collect()
+    for day, flags in days.items():
+        valid = [r for r in periods if r.valid_from.day <= day and (r.valid_to is None or r.valid_to.day >= day)]
+        assert Counter((r.email, r.nl_optin) for r in valid) == Counter(flags.items())
+    by_address = sorted(periods, key=lambda r: (r.email, r.valid_from))
+    for one, other in zip(by_address, by_address[1:]):
+        if one.email == other.email and (other.valid_from - one.valid_to).days == 1:
+            assert one.nl_optin is not other.nl_optin
 
 
 def test_unreachable_reasons(spark):
