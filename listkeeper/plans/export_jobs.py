@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listkeeper.config import EXTRACT_SETTINGS, JobSettings
+from listkeeper.operators.erasure import without_erased
 from listkeeper.operators.exports import (
     editorial_endpoints,
     export_sizes,
@@ -58,6 +59,7 @@ def publish(store: TableStore, segments: DataFrame, subscribers: DataFrame,
     Definitions are upserted by ``(app_id, segment_id)`` only after the
     endpoints are written, so a segment never points at a batch that is missing.
     With ``hold_out`` a tenth of each newsletter's audience is not sent to.
+    Addresses whose erasure was demanded are on no list.
     """
     sink = store.for_test() if settings.test else store
     rows = newsletter_endpoints(segments, subscribers, settings.sent, settings.run, settings.banners)
@@ -66,6 +68,7 @@ def publish(store: TableStore, segments: DataFrame, subscribers: DataFrame,
         rows = rows.join(group, ["newsletter", "address"], "left_anti")
     editorial = editorial_endpoints(subscribers, settings.run, settings.editorial,
                                     segments if settings.suppress_editorial else None)
+    rows, editorial = (without_erased(store, part, "address") for part in (rows, editorial))
     publish_endpoints(rows, editorial, sink.path(ENDPOINTS))
     spark = segments.sparkSession
     fresh = segment_definitions(spark, settings.sent, settings.editorial, settings.run, settings.test)
