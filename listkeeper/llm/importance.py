@@ -21,8 +21,6 @@ from listkeeper.llm.samples import labelled_sample
 from listkeeper.session import shared_dir
 
 BUCKETS = 10_000
-#: Log ratios are taken per n-gram and scaled to a text with this many.
-TYPICAL_LENGTH = 100
 
 
 def _buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,9 +54,10 @@ def importance_sample(docs: DataFrame, labels: DataFrame, share: float = 0.8, ta
     most ``target_docs`` documents of quality 1, the corpus model on all
     documents. The sample holds the given ``share`` of the rows (to within a
     ten-thousandth, and all rows tied at its edge). One row per input row:
-    ``doc_id``, ``log_weight``, ``noisy_weight`` and ``kept``. Texts without
-    words, and null texts, weigh as much as the average text. Without good
-    documents all weights are equal.
+    ``doc_id``, ``log_weight``, ``noisy_weight`` and ``kept``. ``log_weight`` is
+    the whole text's log ratio, so a long text is judged more firmly than a
+    short one. Texts without words, and null texts, have 0: both models are as
+    likely to write them. Without good documents all weights are equal.
     """
     shared_dir(docs.sparkSession)
     docs = id_and_text(docs, id_col, text_col)
@@ -70,10 +69,8 @@ def importance_sample(docs: DataFrame, labels: DataFrame, share: float = 0.8, ta
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, owner = _buckets(batch.column(1))
-            sums = np.bincount(owner, ratio[grams], batch.num_rows)
-            sizes = np.maximum(1, np.bincount(owner, minlength=batch.num_rows))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums / sizes * TYPICAL_LENGTH)],
-                                             ["doc_id", "log_weight"])
+            weights = np.bincount(owner, ratio[grams], batch.num_rows).astype(float)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights)], ["doc_id", "log_weight"])
 
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = (docs.mapInArrow(weigh, "doc_id long, log_weight double")

@@ -8,7 +8,9 @@ import random
 import re
 import string
 
-from listkeeper.llm.importance import importance_sample
+import numpy as np
+
+from listkeeper.llm.importance import bucket_counts, importance_sample
 from listkeeper.llm.languages import fit_languages, identify_languages
 from listkeeper.llm.secret_scan import find_secrets, secret_digests
 from listkeeper.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
@@ -165,3 +167,30 @@ def test_sampling_prefers_text_like_the_good(spark):
     assert len(got) == 501 and 395 <= len(kept) <= 406
     assert sum(1 for i in kept if i is not None and i % 5) > 385
     assert importance_sample(docs.limit(0), labels).count() == 0
+
+
+def test_the_sample_moves_towards_the_good_text(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(600):
+        good = rng.random()
+        words = [rng.choice(ENGLISH if rng.random() < good else SPANISH) for _ in range(rng.choice([5, 40, 400]))]
+        rows.append((i, " ".join(words), int(good > 0.8)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+
+    def shares(frame):
+        counts = bucket_counts(frame) + 0.5
+        return counts / counts.sum()
+
+    def distance(frame):
+        return (target * np.log(target / shares(frame))).sum()
+
+    target = shares(docs.where("quality = 1"))
+    apart = [distance(docs)]
+    for share in (0.8, 0.5):
+        sample = importance_sample(docs, docs.where("doc_id < 300").select("doc_id", "quality"), share).where("kept")
+        apart.append(distance(docs.join(sample.select("doc_id"), "doc_id")))
+    assert apart[0] > 1.5 * apart[1] > 2 * apart[2]
+    long_text = spark.createDataFrame([(1, "the water " * 200_000), (2, ""), (2, None)], "doc_id long, text string")
+    weights = {r.doc_id: r.log_weight for r in importance_sample(long_text, docs.select("doc_id", "quality")).collect()}
+    assert weights[2] == 0.0
