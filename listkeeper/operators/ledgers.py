@@ -65,6 +65,17 @@ def hardbounce_candidates(events: DataFrame, since: datetime, trim: bool = False
     return _addresses(events.where(cond), "destination", trim)
 
 
+def first_events(events: DataFrame, since: datetime | None = None) -> DataFrame:
+    """``destination, event_ts``: each lower-cased destination's first event, at or after ``since`` if given.
+
+    For every ``until``, the log and this much smaller one have the same candidates.
+    """
+    if since is not None:
+        events = events.where(F.col("event_ts") >= wall_clock(since))
+    return (events.where(F.col("destination").isNotNull())
+            .groupBy(lower_email("destination").alias("destination")).agg(F.min("event_ts").alias("event_ts")))
+
+
 def dnc_candidates(sheet: DataFrame, column: str = "correo", trim: bool = False) -> DataFrame:
     """Distinct sheet addresses, lower-cased *before* de-duplication so case twins collapse."""
     return _addresses(sheet, column, trim)

@@ -30,6 +30,7 @@ from listkeeper.operators.ledgers import LEDGERS, stored_ledger
 from listkeeper.operators.registry import gate_verdict, record_run
 from listkeeper.operators.segments import FLAG_COLUMNS
 from listkeeper.plans.audience_jobs import sizes
+from listkeeper.plans.backfill import DAYS_AT_ONCE, SharedInputs
 from listkeeper.plans.export_jobs import publish
 from listkeeper.plans.flag_history import record_day
 from listkeeper.plans.segment_jobs import refresh_and_store, run_tag
@@ -212,14 +213,18 @@ def replay_days(store: TableStore, src: SourceTables, settings: JobSettings,
     """Run the segment refresh for each day in ``[first, last]``, each feeding the next.
 
     Each day stores its own snapshot, so the chain's lineage is cut at every
-    day and any day can be inspected afterwards.
+    day and any day can be inspected afterwards. The source tables are read
+    once for many days, not for each.
     """
     versions = []
     registry = store.read_snapshot(REGISTRY)
-    day = first
-    while day <= last:
-        versions.append(refresh_and_store(store, src, day_settings(settings, day), registry))
-        day += timedelta(days=1)
+    days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+    for start in range(0, len(days), DAYS_AT_ONCE):
+        some = [day_settings(settings, day) for day in days[start:start + DAYS_AT_ONCE]]
+        shared = SharedInputs.write(store, src, some)
+        for i, day in enumerate(some):
+            versions.append(refresh_and_store(store, shared.sources_on(i), day, registry, facts=shared.facts_on(i),
+                                              all_members=shared.members_on(i)))
     return versions
 
 

@@ -77,7 +77,8 @@ def refreshed_segments(prior: DataFrame, aud: Audiences, ledgers: Mapping[str, D
 
 def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSettings,
                       registry: DataFrame | None = None, sheet: DataFrame | None = None,
-                      facts: DataFrame | None = None, first_run: bool | None = None) -> int:
+                      facts: DataFrame | None = None, first_run: bool | None = None,
+                      all_members: DataFrame | None = None) -> int:
     """Update the three ledgers, then store the refreshed segment table as a new snapshot.
 
     The prior snapshot stays readable until the new one is committed, and the
@@ -87,7 +88,8 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
     be re-evaluated by the earlier rules); it still grows the ledgers and
     latches what they list by now. A test run starts from a fresh copy of the
     live tables and always applies the rules. If another job stores the table
-    meanwhile, the rules are applied again, to what that job left.
+    meanwhile, the rules are applied again, to what that job left. ``facts`` and
+    ``all_members`` (before opt-outs) pass in audiences already worked out.
     """
     sink = store.for_test() if settings.test else store
     tag = run_tag(settings)
@@ -103,22 +105,24 @@ def refresh_and_store(store: TableStore, src: SourceTables, settings: JobSetting
 
     def audiences(prior: DataFrame) -> Audiences:
         found = Audiences.from_sources(src, settings.run, settings.codes, settings.products, prior_segments=prior)
+        found.all_members = all_members
         if facts is not None:
             found.facts = facts
         return found
 
     # Writing the live lines and updating the ledgers are independent, so they run side by side.
-    done = run_together({
-        "ledgers": lambda: update_ledgers(sink, src, settings, LEDGERS, sheet),
-        "live": lambda: write_live_lines(sink, audiences(sink.read_snapshot(SEGMENTS))),
-    })
+    tasks = {"ledgers": lambda: update_ledgers(sink, src, settings, LEDGERS, sheet)}
+    if all_members is None:
+        tasks["live"] = lambda: write_live_lines(sink, audiences(sink.read_snapshot(SEGMENTS)))
+    done = run_together(tasks)
     after = {name: u.result for name, u in done["ledgers"].items()}
     if settings.suppress_persons:
         after[DNC] = with_other_addresses(sink, src, after[DNC])
 
     def refreshed(prior: DataFrame) -> DataFrame:
         aud = audiences(prior)
-        aud.live_any = done["live"]
+        if "live" in done:
+            aud.live_any = done["live"]
         return refreshed_segments(prior, aud, after, settings, first_run)
 
     return sink.change_snapshot(SEGMENTS, refreshed, tag)
