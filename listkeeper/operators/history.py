@@ -6,7 +6,7 @@ per key stays small; whatever can be folded first is aggregated before it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -94,27 +94,44 @@ def update_verdicts(updates: DataFrame, day: date, tz: str) -> DataFrame:
     return last.select(*SEGMENT_KEY, "_u._last.include_id", "_u._last.updated_at", verdict.alias("verdict"))
 
 
-def changed_rows(before: DataFrame | None, after: DataFrame, key: str = "email") -> DataFrame:
-    """The rows of ``after`` that ``before`` lacks or holds with other values, and the keys that are gone.
+def daily_changes(tables: Sequence[tuple[date, DataFrame]], before: DataFrame | None = None,
+                  key: str = "email") -> DataFrame:
+    """What each day's table changed since the one before it, the first one since ``before``.
 
-    Both have one row per key. ``gone`` marks the latter; their other columns
-    are null. A column that ``before`` lacks counts as null there. Null equals null.
+    All have one row per key. The result has the rows that are new or hold other
+    values, and the keys that are gone, with their ``day``. ``gone`` marks the
+    latter; their other columns are null. A column of the last table that others
+    lack counts as null there. Null equals null. Every table is shuffled once.
     """
-    columns = [c for c in after.columns if c != key]
-    if before is None:
-        return after.withColumn("gone", F.lit(False))
-    old = before.select(key, F.struct(*[
-        (F.col(c) if c in before.columns else F.lit(None)).cast(after.schema[c].dataType).alias(c)
-        for c in columns]).alias("_old"))
-    new = after.select(key, F.struct(*columns).alias("_new"))
-    return (old.join(new, key, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
-            .select(key, *[F.col("_new")[c].alias(c) for c in columns], F.col("_new").isNull().alias("gone")))
+    last = tables[-1][1]
+    columns = [c for c in last.columns if c != key]
+    if before is None and len(tables) == 1:
+        return last.withColumns({"gone": F.lit(False), "day": F.lit(tables[0][0])})
+    known = [] if before is None else [before]
+    states = known + [table for _, table in tables]
+    rows = reduce(DataFrame.unionByName, [state.select(key, F.lit(i).alias("_i"), F.struct(*[
+        (F.col(c) if c in state.columns else F.lit(None)).cast(last.schema[c].dataType).alias(c)
+        for c in columns]).alias("_row")) for i, state in enumerate(states)])
+    order = Window.partitionBy(key).orderBy("_i")
+    marked = rows.withColumns({
+        "_same": F.lag("_i").over(order).eqNullSafe(F.col("_i") - 1)
+                 & F.lag("_row").over(order).eqNullSafe(F.col("_row")),
+        "_stays": F.lead("_i").over(order).eqNullSafe(F.col("_i") + 1) | (F.col("_i") == len(states) - 1)})
+    nothing = F.lit(None).cast(rows.schema["_row"].dataType).alias("_row")
+    changes = F.array_compact(F.array(
+        F.when((F.col("_i") >= len(known)) & ~F.col("_same"), F.struct("_i", "_row")),
+        F.when(~F.col("_stays"), F.struct((F.col("_i") + 1).alias("_i"), nothing))))
+    days = F.array(*[F.lit(day) for day, _ in tables])
+    return (marked.select(key, F.explode(changes).alias("_change"))
+            .select(key, *[F.col("_change._row")[c].alias(c) for c in columns],
+                    F.col("_change._row").isNull().alias("gone"),
+                    days[F.col("_change._i") - len(known)].alias("day")))
 
 
 def value_periods(changes: DataFrame, key: str = "email") -> DataFrame:
     """One row per key and period in which all its other columns kept their values.
 
-    ``changes`` are the ``changed_rows`` of successive days, with their ``day``.
+    ``changes`` are the ``daily_changes`` of successive days.
     ``valid_to`` is null for a period that hasn't ended.
     """
     following = F.lead("day").over(Window.partitionBy(key).orderBy("day"))

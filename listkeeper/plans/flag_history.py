@@ -6,12 +6,12 @@ history grows with the changes and not with the table times the days.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from listkeeper.operators.history import changed_rows, value_periods
+from listkeeper.operators.history import daily_changes, value_periods
 from listkeeper.plans.state import SEGMENTS
 from listkeeper.sinks.store import TableStore
 
@@ -25,16 +25,22 @@ def record_day(store: TableStore, day: date, version: int) -> bool:
     a later one, is there already; changes made after that count from the next
     recorded day. The version recorded last has to be kept until then.
     """
+    return record_days(store, {day: version}) == 1
+
+
+def record_days(store: TableStore, versions: Mapping[date, int]) -> int:
+    """``record_day`` for several days in one pass, which are committed together; how many were new."""
     last = store.latest_mark(CHANGES)
     before = None
+    days = sorted(versions)
     if last is not None:
         last_day, last_version = last.split(".v")
-        if day <= date.fromisoformat(last_day):
-            return False
+        days = [day for day in days if day > date.fromisoformat(last_day)]
         before = store.read_snapshot(SEGMENTS, int(last_version))
-    changes = changed_rows(before, store.read_snapshot(SEGMENTS, version))
-    store.append(CHANGES, changes.withColumn("day", F.lit(day)), mark=f"{day.isoformat()}.v{version}")
-    return True
+    if days:
+        tables = [(day, store.read_snapshot(SEGMENTS, versions[day])) for day in days]
+        store.append(CHANGES, daily_changes(tables, before), mark=f"{days[-1].isoformat()}.v{versions[days[-1]]}")
+    return len(days)
 
 
 def flag_periods(store: TableStore) -> DataFrame:

@@ -17,7 +17,7 @@ from listkeeper.operators.history import (
 )
 from listkeeper.operators.ledgers import HARDBOUNCE, UNSUBSCRIBE
 from listkeeper.plans.daily import replay_days
-from listkeeper.plans.flag_history import flag_periods, record_day
+from listkeeper.plans.flag_history import flag_periods, record_days
 from listkeeper.plans.state import SEGMENTS, bootstrap, new_store
 from listkeeper.session import use_utc
 from listkeeper.sources.tables import SourceTables
@@ -71,9 +71,8 @@ def segment_history(spark: SparkSession, tables_dir: str, first: date = date(202
     src = SourceTables(spark, tables_dir)
     store = new_store(spark, "segment-history")
     bootstrap(store, src)
-    record_day(store, first - timedelta(days=1), store.versions(SEGMENTS)[-1])
-    for number, version in enumerate(replay_days(store, src, EXTRACT_SETTINGS, first, last)):
-        record_day(store, first + timedelta(days=number), version)
+    versions = [store.versions(SEGMENTS)[-1], *replay_days(store, src, EXTRACT_SETTINGS, first, last)]
+    record_days(store, {first + timedelta(days=number): version for number, version in enumerate(versions, -1)})
     return flag_periods(store)
 
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from builders import contact, df, header, line, segment
 from listkeeper.config import EXTRACT_SETTINGS, Newsletter, with_file
 from listkeeper.operators.audiences import unreachable_subscribers
-from listkeeper.operators.history import ledger_growth, pointing_periods, suppression_delay, update_verdicts
+from listkeeper.operators.history import daily_changes, ledger_growth, pointing_periods, suppression_delay, update_verdicts
 from listkeeper.operators.ledgers import LEDGER_SCHEMA, compact_ledger, ledger_table, stored_ledger
 from listkeeper.operators.segments import Latch, apply_steps
 from listkeeper.plans import audience_jobs, history_jobs
 from listkeeper.plans.daily import run_daily
 from listkeeper.plans.export_jobs import exported
-from listkeeper.plans.flag_history import CHANGES, flag_periods, record_day
+from listkeeper.plans.flag_history import CHANGES, flag_periods, record_day, record_days
 from listkeeper.plans.state import DEFINITIONS, SEGMENTS, bootstrap, new_store
 from listkeeper.sources.tables import SourceTables
 from table_rows import assert_same_rows, tables_dir
@@ -139,6 +139,24 @@ def test_flag_periods(spark):
             assert one.nl_optin is not other.nl_optin
 
 
+def test_days_recorded_together(spark):
+    """Made-up tables whose addresses come, go and change: one pass finds what single days find, shuffling each table once."""
+    draw = random.Random(5)
+    single, together = new_store(spark, "flags"), new_store(spark, "flags")
+    versions = {}
+    for day in range(1, 7):
+        table = df(spark, "segments", [segment(f"{i}@x.test", draw.choice([True, False, None]))
+                                       for i in range(40) if draw.random() < 0.7])
+        versions[date(2024, 1, day)] = together.write_snapshot(SEGMENTS, table)
+        record_day(single, date(2024, 1, day), single.write_snapshot(SEGMENTS, table))
+    early = {day: version for day, version in versions.items() if day.day < 4}
+    assert [record_days(together, some) for some in (early, versions, versions)] == [3, 3, 0]
+    assert Counter(flag_periods(together).collect()) == Counter(flag_periods(single).collect())
+    tables = [(day, together.read_snapshot(SEGMENTS, version)) for day, version in versions.items()]
+    plan = daily_changes(tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_unreachable_reasons(spark):
     people = range(1, 7)
     got = unreachable_subscribers(
